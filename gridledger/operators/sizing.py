@@ -1,0 +1,20 @@
+"""Size-checked broadcast of dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridledger import config
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The count is one cheap job over a dimension-sized input.  A larger input is returned
+    unchanged, so the join falls back to a shuffle join (which adaptive execution may still
+    turn into a broadcast once it has seen the real size).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
