@@ -96,6 +96,12 @@ QUARANTINE = struct(
     "feed string, file_id bigint, source_file_name string, interval_datetime timestamp_ntz, "
     "entity_id string, reject_reason string, bad_record string"
 )
+# Stored quarantine: partitioned by the rejected row's day (register rows and rows without a
+# timestamp in the NULL day), so a refresh rewrites only the days it touches.
+QUARANTINE_TABLE = struct(
+    "feed string, file_id bigint, source_file_name string, interval_datetime timestamp_ntz, "
+    "entity_id string, reject_reason string, bad_record string, interval_date date"
+)
 
 # Monthly layer.
 GOLD_PRICE_SUMMARY = struct(

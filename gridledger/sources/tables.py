@@ -37,7 +37,7 @@ BRONZE_REGISTER = Table("bronze.reference_generators", schemas.BRONZE_REGISTER)
 SILVER_PRICES = Table("silver.dispatch_intervals", schemas.SILVER_PRICES, "interval_date")
 SILVER_DISPATCH = Table("silver.unit_dispatch", schemas.SILVER_DISPATCH, "interval_date")
 SILVER_GENERATORS = Table("silver.reference_generators", schemas.SILVER_GENERATORS)
-QUARANTINE = Table("quarantine", schemas.QUARANTINE, "feed")
+QUARANTINE = Table("quarantine", schemas.QUARANTINE_TABLE, "interval_date")
 GOLD_PRICE_SUMMARY = Table("gold.regional_price_summary", schemas.GOLD_PRICE_SUMMARY, "report_month")
 GOLD_GENERATION_MIX = Table("gold.generation_mix", schemas.GOLD_GENERATION_MIX, "report_month")
 GOLD_TOP_GENERATORS = Table("gold.top_generators", schemas.GOLD_TOP_GENERATORS, "report_month")
@@ -80,7 +80,11 @@ def read_table(
             raise
         df = spark.createDataFrame([], table.schema)
     if partitions is not None:
-        df = df.where(F.col(table.partition).isin(list(partitions)))
+        values = list(partitions)
+        keep = F.col(table.partition).isin([v for v in values if v is not None])
+        if any(v is None for v in values):
+            keep = keep | F.col(table.partition).isNull()
+        df = df.where(keep)
     return df.select(*schemas.names(table.schema))
 
 
