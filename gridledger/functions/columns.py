@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from gridledger import config
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -102,13 +103,13 @@ def is_on_grid(ts: Column | str) -> Column:
 
 def ntz_seconds(ts: Column | str) -> Column:
     """Seconds since 1970-01-01 of a wall-clock timestamp, independent of the session zone."""
-    return F.timestamp_diff("SECOND", _EPOCH_NTZ, _col(ts))
+    return F.timestamp_diff("SECOND", _epoch_ntz(), _col(ts))
 
 
 def market_instant(ts: Column | str) -> Column:
     """The instant (zoned ``timestamp``) of a market wall-clock time, market time being UTC+10."""
     offset_us = config.MARKET_UTC_OFFSET_HOURS * 3600 * 1_000_000
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ts)) - F.lit(offset_us))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts)) - F.lit(offset_us))
 
 
 def market_deadline(day: Column | str, at: dt.time = config.DELIVERY_DEADLINE) -> Column:

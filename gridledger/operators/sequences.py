@@ -20,7 +20,8 @@ from gridledger import config
 from gridledger.functions import ntz_seconds, trading_day
 
 STEP_SECONDS = config.INTERVAL_MINUTES * 60
-_STEP = F.expr(f"INTERVAL {config.INTERVAL_MINUTES} MINUTES")
+def _step() -> Column:
+    return F.expr(f"INTERVAL {config.INTERVAL_MINUTES} MINUTES")
 
 
 def consecutive_runs(df: DataFrame, partition: Sequence[str], ts: str = "interval_datetime") -> DataFrame:
@@ -58,8 +59,8 @@ def interval_gaps(df: DataFrame, entity: str, ts: str = "interval_datetime") ->
         .where(gap_seconds > STEP_SECONDS)
         .select(
             entity,
-            (F.col("_prev") + _STEP).alias("gap_start"),
-            (F.col("_next") - _STEP).alias("gap_end"),
+            (F.col("_prev") + _step()).alias("gap_start"),
+            (F.col("_next") - _step()).alias("gap_end"),
             (gap_seconds / STEP_SECONDS - 1).cast("bigint").alias("missing_intervals"),
         )
     )
@@ -85,7 +86,7 @@ def steps_by_trading_day(
         "_prev_value", F.lag(value).over(w)
     )
     return with_prev.where(
-        F.col("_native") & (F.col("_prev_ts") == F.col(ts) - _STEP)
+        F.col("_native") & (F.col("_prev_ts") == F.col(ts) - _step())
     ).select(entity, "trading_day", (F.col(value) - F.col("_prev_value")).alias("change"))
 
 

@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) over the landing tables, used by tests to check the jobs."""
+
+ORACLE_SQL: dict[str, str] = {}

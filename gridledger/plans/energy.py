@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger import config
 from gridledger.functions import fuel_category, report_month, share_pct
 
-_FIVE_MINUTES = F.expr(f"INTERVAL {config.INTERVAL_MINUTES} MINUTES")
+def _five_minutes() -> Column:
+    return F.expr(f"INTERVAL {config.INTERVAL_MINUTES} MINUTES")
 
 
 def unit_daily_profile(silver_dispatch: DataFrame) -> DataFrame:
     """Average output by hour of day (of the interval start) per month, region and fuel."""
     rows = silver_dispatch.where(F.col("dispatch_mw").isNotNull())
-    hour = F.hour(F.col("interval_datetime") - _FIVE_MINUTES)
+    hour = F.hour(F.col("interval_datetime") - _five_minutes())
     return rows.groupBy(
         report_month("interval_date").alias("report_month"), "region_id", "fuel_type", hour.alias("hour_of_day")
     ).agg(

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 RunTime = Column | str | int | dt.datetime
 
@@ -27,7 +28,7 @@ def run_time(value: RunTime) -> Column:
     if isinstance(value, int):
         return F.timestamp_micros(F.lit(value))
     wall = F.lit(value).cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, wall))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), wall))
 
 
 def latest_arrival(feed_files: DataFrame) -> int:

@@ -165,17 +165,19 @@ def clear_partitions(spark: SparkSession, root: str, table: Table, values: list[
         f"CREATE TABLE {name} ({col_ddl}, `{part_field.name}` {part_field.dataType.simpleString()}) "
         f"USING parquet PARTITIONED BY (`{part_field.name}`) LOCATION '{path}'"
     )
+    empty = f"{name}_empty"
+    spark.createDataFrame([], T.StructType(data_cols)).createOrReplaceTempView(empty)
     try:
         spark.catalog.recoverPartitions(name)
-        select = ", ".join(f"`{f.name}`" for f in data_cols)
         literal = "DATE" if isinstance(part_field.dataType, T.DateType) else ""
         for value in values:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION (`{part_field.name}` = {literal}'{value}') "
-                f"SELECT {select} FROM {name} WHERE false"
+                f"SELECT * FROM {empty}"
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(empty)
 
 
 def overwrite_table(df: DataFrame, root: str, table: Table) -> int:
