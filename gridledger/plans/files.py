@@ -119,30 +119,44 @@ def file_load_summary(raw_prices: DataFrame, raw_dispatch: DataFrame, feed_files
     )
 
 
-def delivery_check(
-    feed_files: DataFrame,
+def daily_arrivals(files: DataFrame) -> DataFrame:
+    """Manifest rows reduced to (feed, source, delivery_date, landed_at).
+
+    ``delivery_date`` is set for daily files only (a correction ``_rN`` is not one); every
+    other file keeps a NULL date, so it still registers its landing folder.
+    """
+    daily = is_daily_file("file_name", "feed")
+    return files.select(
+        "feed",
+        landing_source("file_path").alias("source"),
+        F.when(daily, file_name_date("file_name", "feed")).alias("delivery_date"),
+        "landed_at",
+    )
+
+
+def delivery_status(
+    arrivals: DataFrame,
     start: dt.date = DEFAULT_DELIVERY_START,
     end: dt.date = DEFAULT_DELIVERY_END,
     as_of: RunTime = DEFAULT_AS_OF,
     deadline: dt.time = config.DELIVERY_DEADLINE,
     feeds: Iterable[str] = config.DAILY_FEEDS,
 ) -> DataFrame:
-    """Status of every expected daily file per feed, landing folder and delivery date.
+    """Status per (feed, folder, delivery date) from arrivals of :func:`daily_arrivals` shape.
 
-    The calendar is generated per (feed, folder) with ``explode(sequence(...))``; the
-    earliest arrival of each day's daily file is joined to it.  A correction (``_rN``) is
-    not a daily file; a re-sent file counts by its first arrival.
+    ``arrivals`` may already be reduced to the earliest ``landed_at`` per (feed, source,
+    delivery_date).  The calendar is generated per (feed, folder) with
+    ``explode(sequence(...))``; the earliest arrival of each day's daily file is joined
+    to it, so a re-sent file counts by its first arrival.
     """
-    files = feed_files.where(F.col("feed").isin(*feeds)).withColumn("source", landing_source("file_path"))
-    sources = files.select("feed", "source").distinct()
+    arrivals = arrivals.where(F.col("feed").isin(*feeds))
+    sources = arrivals.select("feed", "source").distinct()
     calendar = sources.withColumn(
         "delivery_date",
         F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))),
     )
-    arrivals = (
-        files.where(is_daily_file("file_name", "feed"))
-        .withColumn("delivery_date", file_name_date("file_name", "feed"))
-        .where(F.col("delivery_date").isNotNull())
+    first = (
+        arrivals.where(F.col("delivery_date").isNotNull())
         .groupBy("feed", "source", "delivery_date")
         .agg(F.min("landed_at").alias("first_landed_at"))
     )
@@ -153,7 +167,7 @@ def delivery_check(
         .when(run_time(as_of) > due, F.lit("missing"))
         .otherwise(F.lit("pending"))
     )
-    return calendar.join(arrivals, ["feed", "source", "delivery_date"], "left").select(
+    return calendar.join(first, ["feed", "source", "delivery_date"], "left").select(
         "feed",
         "source",
         "delivery_date",
@@ -163,6 +177,18 @@ def delivery_check(
     )
 
 
+def delivery_check(
+    feed_files: DataFrame,
+    start: dt.date = DEFAULT_DELIVERY_START,
+    end: dt.date = DEFAULT_DELIVERY_END,
+    as_of: RunTime = DEFAULT_AS_OF,
+    deadline: dt.time = config.DELIVERY_DEADLINE,
+    feeds: Iterable[str] = config.DAILY_FEEDS,
+) -> DataFrame:
+    """Status of every expected daily file per feed, landing folder and delivery date."""
+    return delivery_status(daily_arrivals(feed_files), start, end, as_of, deadline, feeds)
+
+
 def revision_changes(raw_dispatch: DataFrame, feed_files: DataFrame) -> DataFrame:
     """For each file that repeats keys delivered earlier, how many repeated values changed.
 
