@@ -119,6 +119,43 @@ def file_load_summary(raw_prices: DataFrame, raw_dispatch: DataFrame, feed_files
     )
 
 
+# Reference SQL (DuckDB, over the manifest registered as ``feed_files``) stating what
+# :func:`delivery_check` returns with its default parameters; tests compare the two.
+DELIVERY_CHECK_SQL = r"""
+WITH files AS (
+    SELECT feed, array_to_string(string_split(file_path, '/')[1:3], '/') AS source,
+           lower(file_name) AS name, landed_at
+    FROM feed_files
+    WHERE feed IN ('unit_dispatch', 'dispatch_intervals')
+),
+firsts AS (
+    SELECT feed, source,
+           CAST(try_strptime(substr(name, length(feed) + 2, 10), '%Y-%m-%d') AS DATE) AS delivery_date,
+           min(landed_at) AS first_landed_at
+    FROM files
+    WHERE regexp_matches(name, '^' || feed || '_[0-9]{4}-[0-9]{2}-[0-9]{2}[.]csv$')
+    GROUP BY ALL
+),
+calendar AS (
+    SELECT feed, source,
+           CAST(unnest(generate_series(DATE '2024-07-30', DATE '2024-09-09', INTERVAL 1 DAY)) AS DATE) AS delivery_date
+    FROM (SELECT DISTINCT feed, source FROM files)
+),
+due AS (
+    SELECT c.*, (CAST(c.delivery_date AS TIMESTAMP) + INTERVAL 9 HOUR - INTERVAL 10 HOUR) AT TIME ZONE 'UTC' AS deadline,
+           f.first_landed_at
+    FROM calendar c
+    LEFT JOIN firsts f USING (feed, source, delivery_date)
+)
+SELECT feed, source, delivery_date, delivery_date - 1 AS covered_date, first_landed_at,
+       CASE WHEN first_landed_at IS NOT NULL AND first_landed_at <= deadline THEN 'on_time'
+            WHEN first_landed_at IS NOT NULL THEN 'late'
+            WHEN TIMESTAMPTZ '2024-09-12 00:00:00+00' > deadline THEN 'missing'
+            ELSE 'pending' END AS status
+FROM due
+"""
+
+
 def daily_arrivals(files: DataFrame) -> DataFrame:
     """Manifest rows reduced to (feed, source, delivery_date, landed_at).
 

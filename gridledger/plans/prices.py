@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,46 @@ from gridledger import config
 from gridledger.functions import mw_to_mwh, report_month, round_half_up
 from gridledger.operators.sequences import consecutive_runs, trailing_day_window
 
+# Reference SQL (DuckDB, over the split landing tables registered as views) that states
+# what some of these analyses return; tests compare the DataFrame jobs with it.
+CLEAN_PRICES_SQL = (Path(__file__).with_name("clean_prices.sql")).read_text()
+
+PRICE_LIMIT_INTERVALS_SQL = CLEAN_PRICES_SQL + """
+SELECT region_id, interval_datetime, rrp, rrp >= 17500 AS at_cap, rrp <= -1000 AS at_floor
+FROM clean_prices
+WHERE rrp >= 17500 OR rrp <= -1000
+"""
+
+DAILY_REGION_PRICE_STATS_SQL = CLEAN_PRICES_SQL + """
+SELECT
+    region_id,
+    CAST(interval_datetime AS DATE) AS interval_date,
+    count(*) AS intervals,
+    count(rrp) AS priced_intervals,
+    round(avg(rrp), 2) AS avg_rrp,
+    min(rrp) AS min_rrp,
+    max(rrp) AS max_rrp,
+    count(*) FILTER (WHERE rrp < 0) AS negative_intervals,
+    count(*) FILTER (WHERE rrp >= 17500) AS cap_intervals,
+    count(*) FILTER (WHERE rrp <= -1000) AS floor_intervals
+FROM clean_prices
+GROUP BY 1, 2
+"""
+
+REGIONAL_PRICE_REPORT_SQL = CLEAN_PRICES_SQL + """
+SELECT
+    region_id,
+    round(avg(rrp), 2) AS avg_rrp,
+    min(rrp) AS min_rrp,
+    max(rrp) AS max_rrp,
+    count(*) FILTER (WHERE rrp >= 17500) AS intervals_count_above_price_cap,
+    count(*) FILTER (WHERE rrp <= -1000) AS intervals_count_below_floor_price
+FROM clean_prices
+WHERE strftime(interval_datetime, '%Y-%m') = '2024-08'
+GROUP BY region_id
+ORDER BY region_id
+"""
+
 # Price bands of the histogram: name and [lower, upper) bounds, NULL meaning unbounded.
 PRICE_BANDS = (
     ("negative", None, 0.0),
