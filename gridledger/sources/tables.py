@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +89,20 @@ def read_table(
     return df.select(*schemas.names(table.schema))
 
 
+def _observed(counter: Observation, empty: dict) -> dict:
+    """Metrics of an observed write, or ``empty`` when the write had no rows.
+
+    Adaptive execution replaces a plan it proves empty with an empty relation, dropping
+    the node that collects the metrics; Spark then has no metrics row to return.
+    """
+    try:
+        return counter.get
+    except Py4JJavaError as err:
+        if "toPyRow" not in str(err):
+            raise
+        return empty
+
+
 def _conform(df: DataFrame, table: Table) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields])
 
@@ -117,7 +132,7 @@ def append_new_files(spark: SparkSession, df: DataFrame, root: str, table: Table
     if table.partition:
         writer = writer.partitionBy(table.partition)
     writer.parquet(table_path(root, table))
-    return int(counter.get["rows"])
+    return int(_observed(counter, {"rows": 0})["rows"])
 
 
 def overwrite_partitions(
@@ -145,7 +160,7 @@ def overwrite_partitions(
         .partitionBy(table.partition)
         .parquet(table_path(root, table))
     )
-    result = counter.get
+    result = _observed(counter, {"rows": 0, "written": []})
     if partitions is not None:
         written = set(result["written"])
         empty = sorted({str(p) for p in partitions if p is not None} - written)
@@ -185,7 +200,7 @@ def overwrite_table(df: DataFrame, root: str, table: Table) -> int:
     counter = Observation()
     out = _conform(df, table).observe(counter, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").parquet(table_path(root, table))
-    return int(counter.get["rows"])
+    return int(_observed(counter, {"rows": 0})["rows"])
 
 
 def guard_not_null(df: DataFrame, columns: Iterable[str], what: str) -> DataFrame:

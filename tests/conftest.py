@@ -40,3 +40,8 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return f"{data_dir()}/odd"
+
+
+@pytest.fixture(scope="session")
+def tiny_dir() -> str:
+    return f"{data_dir()}/sf0.001"
