@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -132,27 +133,29 @@ def ingest_and_archive(
     )
 
 
-def read_archived(spark: SparkSession, archive: str, landing: str, table: str) -> DataFrame:
-    """All archived split lines of one feed, found recursively, with the declared schema."""
+def _read_or_empty(spark: SparkSession, table: str, path: str, recursive: bool) -> DataFrame:
+    reader = spark.read.schema(L.split_schema(table))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
     try:
-        return (
-            spark.read.schema(L.split_schema(table))
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet")
-            .parquet(L.archived_feed_folder(archive, landing, table))
-        )
-    except Exception as err:
+        return reader.parquet(path)
+    except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], L.split_schema(table))
 
 
+def read_archived(spark: SparkSession, archive: str, landing: str, table: str) -> DataFrame:
+    """All archived split lines of one feed, found recursively, with the declared schema."""
+    return _read_or_empty(spark, table, L.archived_feed_folder(archive, landing, table), recursive=True)
+
+
 def read_landed_or_archived(spark: SparkSession, archive: str, landing: str, table: str) -> DataFrame:
     """Every landed file's lines: those archived plus those still waiting in the landing area.
 
     A moved file leaves the landing area, so no file is read twice.
     """
-    still_landed = spark.read.schema(L.split_schema(table)).parquet(f"{L.feed_folder(landing, table)}/*")
+    still_landed = _read_or_empty(spark, table, f"{L.feed_folder(landing, table)}/*", recursive=False)
     return read_archived(spark, archive, landing, table).unionByName(still_landed)
 
 
@@ -160,8 +163,7 @@ def replay_archive(spark: SparkSession, archive: str, landing: str, root: str) -
     """Rebuild every layer table under ``root`` from the archived files.
 
     Files of the ingest streams' latest batches, not moved yet, are read from the landing
-    area, so the replay covers every landed file exactly once.
-    Each line joins its own file's manifest row, so its ingestion time is that file's
+    area, so the replay covers every landed file exactly once.  Each line joins its own file's manifest row, so its ingestion time is that file's
     arrival, not the replay time: register versions and duplicate winners come out as in
     the original loads.  The run time is the latest arrival, as in a batch load.
     """
