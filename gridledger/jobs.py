@@ -275,6 +275,10 @@ def price_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return prices.price_percentiles(layers(spark, folder).silver_prices)
 
 
+def intraday_price_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.intraday_price_volatility(layers(spark, folder).silver_prices)
+
+
 def region_price_spread(spark: SparkSession, folder: str) -> DataFrame:
     return prices.region_price_spread(layers(spark, folder).silver_prices)
 

@@ -51,6 +51,25 @@ GROUP BY region_id
 ORDER BY region_id
 """
 
+INTRADAY_PRICE_VOLATILITY_SQL = CLEAN_PRICES_SQL + """
+, steps AS (
+    SELECT region_id, CAST(interval_datetime AS DATE) AS interval_date, rrp,
+           CASE WHEN lag(interval_datetime) OVER w = interval_datetime - INTERVAL 5 MINUTE
+                THEN abs(rrp - lag(rrp) OVER w) END AS jump
+    FROM clean_prices
+    WINDOW w AS (PARTITION BY region_id, CAST(interval_datetime AS DATE) ORDER BY interval_datetime)
+)
+SELECT
+    region_id,
+    interval_date,
+    count(rrp) AS priced_intervals,
+    round(stddev_samp(rrp), 2) AS stddev_rrp,
+    count(*) FILTER (WHERE jump > 300) AS jumps,
+    max(jump) AS max_jump
+FROM steps
+GROUP BY 1, 2
+"""
+
 # Price bands of the histogram: name and [lower, upper) bounds, NULL meaning unbounded.
 PRICE_BANDS = (
     ("negative", None, 0.0),
@@ -232,3 +251,26 @@ def region_price_spread(silver_prices: DataFrame) -> DataFrame:
             "min_region",
         )
     )
+
+
+def intraday_price_volatility(silver_prices: DataFrame, jump: float = config.JUMP_THRESHOLD) -> DataFrame:
+    """Per region and day: price standard deviation and jumps between consecutive intervals.
+
+    A jump is the absolute price change between two clean intervals exactly five minutes
+    apart; ``jumps`` counts those above ``jump``.  The interval ending at midnight belongs
+    to the new day, so every consecutive pair falls inside one (region, day) window group
+    of at most 288 rows.
+    """
+    w = Window.partitionBy("region_id", "interval_date").orderBy("interval_datetime")
+    prev_ts = F.lag("interval_datetime").over(w)
+    step = F.when(
+        prev_ts == F.col("interval_datetime") - F.expr(f"INTERVAL {config.INTERVAL_MINUTES} MINUTES"),
+        F.abs(F.col("rrp") - F.lag("rrp").over(w)),
+    )
+    steps = silver_prices.select("region_id", "interval_date", "rrp", step.alias("_jump"))
+    return steps.groupBy("region_id", "interval_date").agg(
+        F.count("rrp").alias("priced_intervals"),
+        round_half_up(F.stddev_samp("rrp"), 2).alias("stddev_rrp"),
+        F.count_if(F.col("_jump") > F.lit(jump)).alias("jumps"),
+        F.max("_jump").alias("max_jump"),
+    )
