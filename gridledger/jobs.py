@@ -231,6 +231,11 @@ def unit_missing_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return units.unit_missing_gaps(layers(spark, folder).silver_dispatch)
 
 
+def unit_outage_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of zero output with zero availability per unit."""
+    return units.unit_outage_episodes(layers(spark, folder).silver_dispatch)
+
+
 def capacity_by_region_fuel(spark: SparkSession, folder: str) -> DataFrame:
     return checks.capacity_by_region_fuel(layers(spark, folder).silver_generators)
 

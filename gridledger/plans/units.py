@@ -16,7 +16,7 @@ from gridledger.functions import (
     trading_day,
 )
 from gridledger.operators.enrich import enrich_as_of
-from gridledger.operators.sequences import interval_gaps, steps_by_trading_day
+from gridledger.operators.sequences import consecutive_runs, interval_gaps, steps_by_trading_day
 from gridledger.operators.sizing import broadcast_if_small
 
 
@@ -183,6 +183,39 @@ def unit_missing_gaps(silver_dispatch: DataFrame) -> DataFrame:
     return interval_gaps(rows, "duid")
 
 
+def unit_outage_episodes(silver_dispatch: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive intervals in which a unit gives zero output with zero availability.
+
+    Runs are first found per (unit, day), so a unit holding a large share of all rows is
+    spread over its days; the day pieces (one row per piece, not per interval) are then
+    stitched per unit wherever a piece starts one interval after the previous one ends.
+    Returns ``duid, outage_start, outage_end, intervals``.
+    """
+    step = F.expr(f"INTERVAL {config.INTERVAL_MINUTES} MINUTES")
+    idle = silver_dispatch.where((F.col("dispatch_mw") == 0) & (F.col("availability_mw") == 0)).select(
+        "duid", "interval_datetime", F.to_date("interval_datetime").alias("_day")
+    )
+    pieces = (
+        consecutive_runs(idle, ["duid", "_day"])
+        .groupBy("duid", "_day", "_run")
+        .agg(
+            F.min("interval_datetime").alias("_start"),
+            F.max("interval_datetime").alias("_end"),
+            F.count(F.lit(1)).alias("_n"),
+        )
+    )
+    by_unit = Window.partitionBy("duid").orderBy("_start")
+    starts_episode = F.coalesce(F.lag("_end").over(by_unit) + step != F.col("_start"), F.lit(True))
+    episodes = pieces.withColumn(
+        "_episode", F.sum(starts_episode.cast("int")).over(by_unit.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return episodes.groupBy("duid", "_episode").agg(
+        F.min("_start").alias("outage_start"),
+        F.max("_end").alias("outage_end"),
+        F.sum("_n").alias("intervals"),
+    ).drop("_episode")
+
+
 def dispatch_as_of_enrichment(deduplicated_dispatch: DataFrame, generator_history: DataFrame) -> DataFrame:
     """Clean dispatch rows with the register version valid at each interval."""
     return enrich_as_of(deduplicated_dispatch, generator_history).select(
