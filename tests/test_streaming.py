@@ -128,3 +128,16 @@ def test_replay_of_archive_rebuilds_the_same_tables(spark, area, tiny_dir):
     stored = T.read_table(spark, area["root"] + "-replayed", T.GOLD_PRICE_SUMMARY).select("report_month", *report)
     expected = jobs.gold_price_summary(spark, tiny_dir).select("report_month", *report)
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_replayed_micro_batch_changes_nothing(spark, area):
+    # Spark re-runs the last uncommitted batch after a crash; the handlers must be idempotent.
+    land_files(spark, area["landing"], FIRST_WAVE)
+    lines = L.read_files(spark, area["landing"], "price_feed", [1])
+    ingest_batch = ingest._append_batch(area["landing"], area["root"], "price_feed")
+    alert_batch = alerts._alert_batch(area["landing"], area["root"], 17500.0, -1000.0)
+    for _ in range(2):
+        ingest_batch(lines, 0)
+        alert_batch(lines, 0)
+    assert T.read_table(spark, area["root"], T.BRONZE_PRICES).count() == sum(1 for r in PRICES if r[0] == 1)
+    assert T.read_table(spark, area["root"], alerts.PRICE_ALERTS).count() == 3
