@@ -147,7 +147,8 @@ due AS (
     FROM calendar c
     LEFT JOIN firsts f USING (feed, source, delivery_date)
 )
-SELECT feed, source, delivery_date, delivery_date - 1 AS covered_date, first_landed_at,
+SELECT feed, source, delivery_date, delivery_date - 1 AS covered_date,
+       timezone('UTC', first_landed_at) AS first_landed_at,
        CASE WHEN first_landed_at IS NOT NULL AND first_landed_at <= deadline THEN 'on_time'
             WHEN first_landed_at IS NOT NULL THEN 'late'
             WHEN TIMESTAMPTZ '2024-09-12 00:00:00+00' > deadline THEN 'missing'
