@@ -29,6 +29,25 @@ DEFAULT_DELIVERY_END = dt.date(2024, 9, 9)
 DEFAULT_AS_OF = "2024-09-12 00:00:00"
 
 
+# Reference SQL (DuckDB) stating what :func:`file_covered_days` returns.
+FILE_COVERED_DAYS_SQL = r"""
+WITH named AS (
+    SELECT file_id, feed, file_name,
+           regexp_matches(lower(file_name), '^' || feed || '_[0-9]{4}-[0-9]{2}-[0-9]{2}(_r[0-9]+)?[.]csv$') AS matches,
+           CAST(try_strptime(substr(lower(file_name), length(feed) + 2, 10), '%Y-%m-%d') AS DATE) AS parsed,
+           regexp_extract(lower(file_name), '_r([0-9]+)[.]csv$', 1) AS correction
+    FROM feed_files
+)
+SELECT file_id, feed, file_name,
+       CASE WHEN matches THEN parsed END AS name_date,
+       CASE WHEN NOT matches THEN NULL
+            WHEN feed IN ('unit_dispatch', 'dispatch_intervals') THEN parsed - 1
+            ELSE parsed END AS covered_date,
+       CASE WHEN NOT matches THEN NULL WHEN correction = '' THEN 1 ELSE CAST(correction AS INTEGER) END AS revision
+FROM named
+"""
+
+
 def file_covered_days(feed_files: DataFrame) -> DataFrame:
     """Delivery date, covered trading day and correction number read from each file name.
 

@@ -12,6 +12,7 @@ CASES = [
     ("daily_region_price_stats", jobs.daily_region_price_stats, prices.DAILY_REGION_PRICE_STATS_SQL),
     ("regional_price_report", jobs.regional_price_report, prices.REGIONAL_PRICE_REPORT_SQL),
     ("delivery_check", jobs.delivery_check, files.DELIVERY_CHECK_SQL),
+    ("file_covered_days", jobs.file_covered_days, files.FILE_COVERED_DAYS_SQL),
     ("intraday_price_volatility", jobs.intraday_price_volatility, prices.INTRADAY_PRICE_VOLATILITY_SQL),
 ]
 
