@@ -51,6 +51,52 @@ GROUP BY region_id
 ORDER BY region_id
 """
 
+ROLLING_24H_PRICE_SQL = CLEAN_PRICES_SQL + """
+SELECT region_id, interval_datetime, rrp,
+       count(rrp) OVER w AS window_intervals,
+       avg(rrp) OVER w AS rolling_avg_rrp,
+       max(rrp) OVER w AS rolling_max_rrp
+FROM clean_prices
+WINDOW w AS (
+    PARTITION BY region_id ORDER BY interval_datetime
+    RANGE BETWEEN INTERVAL 86399 SECOND PRECEDING AND CURRENT ROW
+)
+"""
+
+PRICE_SPIKE_EPISODES_SQL = CLEAN_PRICES_SQL + """
+, spiking AS (
+    SELECT region_id, interval_datetime, rrp,
+           epoch_us(interval_datetime) // 300000000
+             - row_number() OVER (PARTITION BY region_id ORDER BY interval_datetime) AS run
+    FROM clean_prices
+    WHERE rrp >= 300
+)
+SELECT region_id,
+       min(interval_datetime) AS episode_start,
+       max(interval_datetime) AS episode_end,
+       count(*) AS intervals,
+       max(rrp) AS max_rrp,
+       round(avg(rrp), 2) AS avg_rrp
+FROM spiking
+GROUP BY region_id, run
+"""
+
+REGION_PRICE_SPREAD_SQL = CLEAN_PRICES_SQL + """
+, priced AS (SELECT interval_datetime, region_id, rrp FROM clean_prices WHERE rrp IS NOT NULL),
+ends AS (
+    SELECT interval_datetime, count(*) AS regions_priced, max(rrp) AS max_rrp, min(rrp) AS min_rrp
+    FROM priced
+    GROUP BY interval_datetime
+    HAVING count(*) >= 2
+)
+SELECT e.interval_datetime, e.regions_priced, e.max_rrp, e.min_rrp, e.max_rrp - e.min_rrp AS spread,
+       (SELECT min(p.region_id) FROM priced p
+        WHERE p.interval_datetime = e.interval_datetime AND p.rrp = e.max_rrp) AS max_region,
+       (SELECT min(p.region_id) FROM priced p
+        WHERE p.interval_datetime = e.interval_datetime AND p.rrp = e.min_rrp) AS min_region
+FROM ends e
+"""
+
 INTRADAY_PRICE_VOLATILITY_SQL = CLEAN_PRICES_SQL + """
 , steps AS (
     SELECT region_id, CAST(interval_datetime AS DATE) AS interval_date, rrp,

@@ -27,6 +27,10 @@ from gridledger.sources.feeds import LandedBatch
 
 MANIFEST = "feed_files"
 
+# Landed files per micro-batch unless a job asks otherwise: a restart over a large backlog
+# then proceeds in bounded batches (the manifest-driven jobs list one folder per file).
+DEFAULT_MAX_FILES = 1000
+
 # Landing folder of each feed's split lines.
 FEED_TABLES = {
     config.FEED_PRICES: "price_feed",
@@ -77,9 +81,7 @@ def read_files(spark: SparkSession, landing: str, table: str, file_ids: Iterable
 
 def stream_manifest(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """New manifest rows as a stream; each micro-batch is a set of newly landed files."""
-    reader = spark.readStream.schema(schemas.FEED_FILES)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schemas.FEED_FILES).option("maxFilesPerTrigger", max_files or DEFAULT_MAX_FILES)
     return reader.parquet(manifest_folder(landing))
 
 
@@ -95,9 +97,7 @@ def stream_feed(
     With ``archive``, the file source moves each processed file there once its batch is
     committed (``cleanSource=archive``), keeping the file's full path below the archive.
     """
-    reader = spark.readStream.schema(split_schema(table))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(split_schema(table)).option("maxFilesPerTrigger", max_files or DEFAULT_MAX_FILES)
     if archive:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     return reader.parquet(f"{feed_folder(landing, table)}/*")
