@@ -27,8 +27,9 @@ from gridledger.sources.feeds import LandedBatch
 
 MANIFEST = "feed_files"
 
-# Landed files per micro-batch unless a job asks otherwise: a restart over a large backlog
-# then proceeds in bounded batches (the manifest-driven jobs list one folder per file).
+# Source files per micro-batch unless a job asks otherwise (line files of a feed stream,
+# manifest parts of a manifest stream), so a restart over a large backlog proceeds in
+# bounded batches and the broadcast of a batch's file ids stays small.
 DEFAULT_MAX_FILES = 1000
 
 # Landing folder of each feed's split lines.
