@@ -94,14 +94,18 @@ def _telling(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Hashes of the features whose share of toxic documents stands out most."""
     if not len(rows):
         return np.zeros(0, np.uint64)
-    every = np.concatenate(rows)
-    hashes, which, seen = np.unique(every, return_inverse=True, return_counts=True)
-    toxic = np.bincount(which, np.repeat(labels, [len(r) for r in rows]), len(hashes))
-    share = labels.mean()
-    strength = np.abs(toxic - share * seen) / np.sqrt(seen * share * (1 - share) + 1e-9)
-    strength[(seen < LEAST_DOCUMENTS) | (hashes == 0)] = 0
-    best = np.argsort(-strength, kind="stable")[:FEATURES]
-    return np.sort(hashes[best[strength[best] > 3]])
+    every, toxic = np.concatenate(rows), np.repeat(labels > 0, [len(r) for r in rows])
+    share, found = labels.mean(), []
+    # A sixteenth of all hashes at a time, which keeps the driver's memory low.
+    for part in range(16):
+        own = every >> np.uint64(60) == part
+        hashes, which, seen = np.unique(every[own], return_inverse=True, return_counts=True)
+        hits = np.bincount(which, toxic[own], len(hashes))
+        strength = np.abs(hits - share * seen) / np.sqrt(seen * share * (1 - share) + 1e-9)
+        good = (seen >= LEAST_DOCUMENTS) & (hashes > 0) & (strength > 3)
+        found.append((hashes[good], strength[good]))
+    hashes, strength = (np.concatenate(x) for x in zip(*found))
+    return np.sort(hashes[np.argsort(-strength, kind="stable")[:FEATURES]])
 
 
 def fit_toxic(rows: list[np.ndarray], labels: np.ndarray, places: np.ndarray, others: list[np.ndarray]) -> ToxicityModel:
@@ -150,7 +154,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, parts: int = 4, held_out: i
 
     sample = training_sample(docs, labels, "toxic", parts, held_out, rows).select(F.col("text").cast("binary"), "label")
     table = sample.mapInArrow(prepare, "own binary, other binary, label int").toArrow()
-    own = [np.frombuffer(x.as_py(), np.uint64) for x in table["own"]]
+    own = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["own"]]
     other = table["other"].to_pylist()
     places = np.array([i for i, x in enumerate(other) if x is not None], int)
     return fit_toxic(own, table["label"].to_numpy().astype(np.float32), places, [np.frombuffer(other[i], np.uint64) for i in places])
