@@ -57,6 +57,3 @@ SPIKE_THRESHOLD = 300.0
 # Price change between consecutive intervals, $/MWh, above which a step counts as a jump.
 JUMP_THRESHOLD = 300.0
 
-# Dimension tables at or below this many rows are broadcast to joins; larger ones are
-# shuffle-joined.  The register holds one row per generating unit or unit version.
-BROADCAST_MAX_ROWS = 2_000_000

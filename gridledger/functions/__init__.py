@@ -8,6 +8,7 @@ from gridledger.functions.columns import (
     file_revision,
     fuel_category,
     hours_in_month,
+    in_month,
     interval_date,
     is_blank,
     is_daily_file,
@@ -32,6 +33,7 @@ __all__ = [
     "file_revision",
     "fuel_category",
     "hours_in_month",
+    "in_month",
     "interval_date",
     "is_blank",
     "is_daily_file",

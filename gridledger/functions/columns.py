@@ -36,6 +36,12 @@ def report_month(day: Column | str) -> Column:
     return F.date_format(_col(day), "yyyy-MM")
 
 
+def in_month(ts: Column | str, month: str) -> Column:
+    """Whether an interval end lies in a ``yyyy-MM`` month, as a range that a scan can skip files by."""
+    first = F.lit(f"{month}-01 00:00:00").cast("timestamp_ntz")
+    return (_col(ts) >= first) & (_col(ts) < first + F.expr("INTERVAL 1 MONTH"))
+
+
 def mw_to_mwh(mw: Column | str, minutes: int = config.INTERVAL_MINUTES) -> Column:
     """Energy of one interval at an average power, sign kept, in double arithmetic."""
     return _col(mw) * F.lit(float(minutes)) / F.lit(60.0)
@@ -135,7 +141,7 @@ def file_revision(file_name: Column | str, feed: Column | str) -> Column:
     name = F.lower(_col(file_name))
     matches = F.regexp_extract(name, _FILE_NAME, 1) == F.lower(_col(feed))
     revision = F.regexp_extract(name, _FILE_NAME, 4)
-    return F.when(matches, F.when(revision == "", F.lit(1)).otherwise(revision.cast("int")))
+    return F.when(matches, F.when(revision == "", F.lit(1)).otherwise(revision.try_cast("int")))
 
 
 def is_daily_file(file_name: Column | str, feed: Column | str) -> Column:

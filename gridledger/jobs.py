@@ -10,6 +10,7 @@ All other jobs are lazy DataFrames over the same layer definitions (:class:`Laye
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridledger import config, schemas
 from gridledger.plans import checks, energy, files, pipeline, prices, reports, units
@@ -26,6 +27,12 @@ def layers(spark: SparkSession, folder: str) -> Layers:
 # Raw layer loads -------------------------------------------------------------------------
 
 
+def month_layers(spark: SparkSession, folder: str, month: str) -> Layers:
+    """Layers over the price and dispatch lines of one month."""
+    use_market_session(spark)
+    return Layers(feeds.only_month(feeds.read_split_landing(spark, folder), month))
+
+
 def _bronze_load(spark: SparkSession, folder: str, table: T.Table, rows) -> DataFrame:
     use_market_session(spark)
     batch = feeds.read_split_landing(spark, folder)
@@ -52,19 +59,29 @@ def bronze_load_register(spark: SparkSession, folder: str) -> DataFrame:
 # Clean layer -----------------------------------------------------------------------------
 
 
+def _written(spark: SparkSession, frame: DataFrame, table: T.Table) -> DataFrame:
+    """Write a layer table under a fresh root and read it back."""
+    root = new_run_root(spark, "layer")
+    if table.partition:
+        T.overwrite_partitions(spark, frame, root, table)
+    else:
+        T.overwrite_table(frame, root, table)
+    return T.read_table(spark, root, table).select(*frame.columns)
+
+
 def silver_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Validated prices, one newest row per region and interval."""
-    return layers(spark, folder).silver_prices
+    return _written(spark, layers(spark, folder).silver_prices, T.SILVER_PRICES)
 
 
 def silver_dispatch(spark: SparkSession, folder: str) -> DataFrame:
     """Validated, deduplicated unit dispatch enriched from the current register."""
-    return layers(spark, folder).silver_dispatch
+    return _written(spark, layers(spark, folder).silver_dispatch, T.SILVER_DISPATCH)
 
 
 def silver_generators(spark: SparkSession, folder: str) -> DataFrame:
     """The current register: one row per unit."""
-    return layers(spark, folder).silver_generators
+    return _written(spark, layers(spark, folder).silver_generators, T.SILVER_GENERATORS)
 
 
 def generator_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +91,9 @@ def generator_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row that fails validation, with its first failing rule."""
-    return layers(spark, folder).quarantine
+    rejects = layers(spark, folder).quarantine
+    dated = rejects.withColumn("interval_date", F.to_date("interval_datetime"))
+    return _written(spark, dated, T.QUARANTINE).select(*rejects.columns)
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,32 +105,32 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_price_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return layers(spark, folder).gold_price_summary
+    return _written(spark, layers(spark, folder).gold_price_summary, T.GOLD_PRICE_SUMMARY)
 
 
 def gold_generation_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return layers(spark, folder).gold_generation_mix
+    return _written(spark, layers(spark, folder).gold_generation_mix, T.GOLD_GENERATION_MIX)
 
 
 def gold_top_generators(spark: SparkSession, folder: str) -> DataFrame:
-    return layers(spark, folder).gold_top_generators
+    return _written(spark, layers(spark, folder).gold_top_generators, T.GOLD_TOP_GENERATORS)
 
 
 def regional_price_report(spark: SparkSession, folder: str, month: str = config.DEFAULT_REPORT_MONTH) -> DataFrame:
     """Report A: regional price statistics of one month."""
-    return reports.regional_price_report(layers(spark, folder).gold_price_summary, month)
+    return reports.regional_price_report(month_layers(spark, folder, month).gold_price_summary, month)
 
 
 def generation_mix_report(spark: SparkSession, folder: str, month: str = config.DEFAULT_REPORT_MONTH) -> DataFrame:
     """Report B: energy and share per region and fuel category of one month."""
-    return reports.generation_mix_report(layers(spark, folder).gold_generation_mix, month)
+    return reports.generation_mix_report(month_layers(spark, folder, month).gold_generation_mix, month)
 
 
 def top_generators_report(
     spark: SparkSession, folder: str, month: str = config.DEFAULT_REPORT_MONTH, n: int = config.DEFAULT_TOP_N
 ) -> DataFrame:
     """Report C: the units with the most energy in one month, with capacity factors."""
-    return reports.top_generators_report(layers(spark, folder).gold_top_generators, month, n)
+    return reports.top_generators_report(month_layers(spark, folder, month).gold_top_generators, month, n)
 
 
 # Table-maintaining runs ------------------------------------------------------------------
@@ -209,7 +228,7 @@ def unregistered_units(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silent_units(spark: SparkSession, folder: str, month: str = config.DEFAULT_REPORT_MONTH) -> DataFrame:
-    lay = layers(spark, folder)
+    lay = month_layers(spark, folder, month)
     return checks.silent_units(lay.silver_generators, lay.silver_dispatch, month)
 
 

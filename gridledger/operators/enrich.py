@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions import market_instant
-from gridledger.operators.sizing import broadcast_if_small
 
 
 def enrich_from_register(dispatch: DataFrame, generators: DataFrame) -> DataFrame:
@@ -24,7 +23,7 @@ def enrich_from_register(dispatch: DataFrame, generators: DataFrame) -> DataFram
         F.col("region_id").alias("_reg_region_id"),
         F.col("fuel_type").alias("_reg_fuel_type"),
     )
-    joined = dispatch.join(broadcast_if_small(reg), "duid", "left")
+    joined = dispatch.join(reg, "duid", "left")
     return (
         joined.withColumn("region_id", F.coalesce("region_id", "_reg_region_id"))
         .withColumn("fuel_type", F.coalesce("fuel_type", "_reg_fuel_type"))
@@ -60,7 +59,7 @@ def enrich_as_of(dispatch: DataFrame, history: DataFrame) -> DataFrame:
         & (versions["version_from"] <= facts["_instant"])
         & (versions["_v_until"].isNull() | (facts["_instant"] < versions["_v_until"]))
     )
-    joined = facts.join(broadcast_if_small(versions), cond, "left")
+    joined = facts.join(versions, cond, "left")
     return (
         joined.withColumn("region_id", F.coalesce("region_id", "_v_region_id"))
         .withColumn("fuel_type", F.coalesce("fuel_type", "_v_fuel_type"))

@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from gridledger import config
 from gridledger.functions import canonical_code, is_blank, landing_source, report_month, round_half_up, trading_day
 from gridledger.operators.history import ATTRIBUTES, register_snapshots
-from gridledger.operators.sizing import broadcast_if_small
 from gridledger.plans.silver import valid_dispatch, valid_prices
 
 DEFAULT_FIRST_DAY = dt.date(2024, 7, 29)
@@ -88,7 +87,7 @@ def duplicate_keys(raw_prices: DataFrame, raw_dispatch: DataFrame, raw_register:
 
 def unregistered_units(silver_dispatch: DataFrame, generator_history: DataFrame) -> DataFrame:
     """Units with clean dispatch that no register snapshot has ever listed, per month."""
-    known = broadcast_if_small(generator_history.select("duid").distinct())
+    known = generator_history.select("duid").distinct()
     rows = silver_dispatch.join(known, "duid", "left_anti")
     return rows.groupBy(report_month("interval_date").alias("report_month"), "duid").agg(
         F.max_by(F.struct("region_id", "fuel_type"), "interval_datetime").alias("_latest"),
@@ -116,7 +115,7 @@ def feed_register_mismatches(deduplicated_dispatch: DataFrame, silver_generators
     combination, not one per interval.
     """
     combos = deduplicated_dispatch.groupBy("duid", "region_id", "fuel_type").agg(F.count(F.lit(1)).alias("_rows"))
-    register = broadcast_if_small(
+    register = (
         silver_generators.select(
             "duid",
             canonical_code("region_id").alias("_reg_region"),
@@ -149,12 +148,12 @@ def register_snapshot_diff(bronze_register: DataFrame, feed_files: DataFrame) ->
         "landed_at", "file_name",
     )
     order = Window.partitionBy("_folder").orderBy("landed_at", "file_name", "source_file_path")
-    pairs = broadcast_if_small(
+    pairs = (
         snapshots.withColumn("previous_file_id", F.lag("file_id").over(order))
         .where(F.col("previous_file_id").isNotNull())
         .select("file_id", "previous_file_id")
     )
-    paths = broadcast_if_small(snapshots.select("file_id", "source_file_path"))
+    paths = snapshots.select("file_id", "source_file_path")
     units = register_snapshots(bronze_register).join(paths, "source_file_path", "inner").select(
         "file_id", "duid", *ATTRIBUTES
     )

@@ -19,7 +19,6 @@ from gridledger.functions import (
     trading_day,
 )
 from gridledger.operators.dedup import keep_first
-from gridledger.operators.sizing import broadcast_if_small
 from gridledger.operators.validation import MALFORMED, dispatch_reject_reason, price_reject_reason
 from gridledger.plans.runtime import RunTime, run_time
 from gridledger.plans.silver import valid_dispatch
@@ -80,7 +79,7 @@ def late_rows(raw_prices: DataFrame, raw_dispatch: DataFrame, feed_files: DataFr
         .groupBy("file_id", trading_day("interval_datetime").alias("trading_day"))
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-    covered = broadcast_if_small(
+    covered = (
         file_covered_days(feed_files).where(F.col("covered_date").isNotNull()).select("file_id", "feed", "covered_date")
     )
     return (
@@ -124,7 +123,7 @@ def file_load_summary(raw_prices: DataFrame, raw_dispatch: DataFrame, feed_files
             F.max(F.when(accepted, F.col("interval_datetime"))).alias("last_interval"),
         )
     )
-    files = broadcast_if_small(feed_files.select("file_id", "feed", "file_name"))
+    files = feed_files.select("file_id", "feed", "file_name")
     return summary.join(files, "file_id", "inner").select(
         "file_id",
         "feed",
@@ -271,7 +270,7 @@ def revision_changes(raw_dispatch: DataFrame, feed_files: DataFrame) -> DataFram
         F.count_if(changed).alias("keys_changed"),
         F.max(F.when(changed, F.abs(F.col("dispatch_mw") - F.col("_prior_mw")))).alias("max_abs_change_mw"),
     )
-    files = broadcast_if_small(feed_files.select("file_id", "file_name"))
+    files = feed_files.select("file_id", "file_name")
     return summary.join(files, "file_id", "inner").select(
         "file_id", "file_name", "keys_repeated", "keys_changed", "max_abs_change_mw"
     )
@@ -308,7 +307,7 @@ def column_null_rates(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    files = broadcast_if_small(feed_files.select("file_id", "feed"))
+    files = feed_files.select("file_id", "feed")
     return out.join(files, "file_id", "inner").select(
         "feed",
         "file_id",

@@ -129,21 +129,20 @@ def month_counts(spark: SparkSession, root: str, month: str) -> DataFrame:
 def daily_run(spark: SparkSession, batch: LandedBatch, root: str, run_ts: RunTime) -> DataFrame:
     """Raw load, quality gate, clean load, quarantine and monthly refresh of one landed batch.
 
-    Raises ``QualityGateFailed`` (after the raw load) when any gate check fails.  Running
+    Raises ``QualityGateFailed`` (after the raw load) when a feed that the batch delivers fails
+    its gate, which measures this batch's rows alone.  Running
     the same batch again leaves every table as it was.  Returns the row count of each table.
     """
     load_bronze(spark, batch, root)
+    T.append_manifest(spark, batch.feed_files, root)
     days = touched_days(batch)
-    checks = quality.quality_gate(
-        T.read_table(spark, root, T.BRONZE_PRICES),
-        T.read_table(spark, root, T.BRONZE_DISPATCH),
-        T.read_table(spark, root, T.BRONZE_REGISTER),
-    )
-    if not quality.gate_passed(checks):
+    checks = quality.quality_gate(bronze_price_rows(batch), bronze_dispatch_rows(batch), bronze_register_rows(batch))
+    delivered = [r["feed"] for r in batch.feed_files.select("feed").distinct().collect()]
+    if not quality.gate_passed(checks, delivered):
         raise QualityGateFailed(checks.collect())
     write_generators(spark, root, run_ts)
     reload_silver_days(spark, root, days, run_ts)
-    write_quarantine(spark, root, days + ([None] if None not in days else []), batch.feed_files)
+    write_quarantine(spark, root, days + ([None] if None not in days else []), T.read_table(spark, root, T.LANDED_FILES))
     refresh_gold_months(spark, root, months_of(days), run_ts)
     return table_counts(spark, root)
 

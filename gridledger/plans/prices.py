@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+import pkgutil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from gridledger.operators.sequences import consecutive_runs, trailing_day_window
 
 # Reference SQL (DuckDB, over the split landing tables registered as views) that states
 # what some of these analyses return; tests compare the DataFrame jobs with it.
-CLEAN_PRICES_SQL = (Path(__file__).with_name("clean_prices.sql")).read_text()
+CLEAN_PRICES_SQL = pkgutil.get_data(__package__, "clean_prices.sql").decode()
 
 PRICE_LIMIT_INTERVALS_SQL = CLEAN_PRICES_SQL + """
 SELECT region_id, interval_datetime, rrp, rrp >= 17500 AS at_cap, rrp <= -1000 AS at_floor
@@ -27,7 +27,7 @@ SELECT
     CAST(interval_datetime AS DATE) AS interval_date,
     count(*) AS intervals,
     count(rrp) AS priced_intervals,
-    round(avg(rrp), 2) AS avg_rrp,
+    CAST(round(CAST(avg(rrp) AS DECIMAL(28, 6)), 2) AS DOUBLE) AS avg_rrp,
     min(rrp) AS min_rrp,
     max(rrp) AS max_rrp,
     count(*) FILTER (WHERE rrp < 0) AS negative_intervals,
@@ -40,7 +40,7 @@ GROUP BY 1, 2
 REGIONAL_PRICE_REPORT_SQL = CLEAN_PRICES_SQL + """
 SELECT
     region_id,
-    round(avg(rrp), 2) AS avg_rrp,
+    CAST(round(CAST(avg(rrp) AS DECIMAL(28, 6)), 2) AS DOUBLE) AS avg_rrp,
     min(rrp) AS min_rrp,
     max(rrp) AS max_rrp,
     count(*) FILTER (WHERE rrp >= 17500) AS intervals_count_above_price_cap,
@@ -76,7 +76,7 @@ SELECT region_id,
        max(interval_datetime) AS episode_end,
        count(*) AS intervals,
        max(rrp) AS max_rrp,
-       round(avg(rrp), 2) AS avg_rrp
+       CAST(round(CAST(avg(rrp) AS DECIMAL(28, 6)), 2) AS DOUBLE) AS avg_rrp
 FROM spiking
 GROUP BY region_id, run
 """
@@ -103,7 +103,7 @@ INTRADAY_PRICE_VOLATILITY_SQL = CLEAN_PRICES_SQL + """
            CASE WHEN lag(interval_datetime) OVER w = interval_datetime - INTERVAL 5 MINUTE
                 THEN abs(rrp - lag(rrp) OVER w) END AS jump
     FROM clean_prices
-    WINDOW w AS (PARTITION BY region_id, CAST(interval_datetime AS DATE) ORDER BY interval_datetime)
+    WINDOW w AS (PARTITION BY region_id ORDER BY interval_datetime)
 )
 SELECT
     region_id,
@@ -155,16 +155,19 @@ def daily_region_price_stats(
 
 
 def demand_weighted_price(silver_prices: DataFrame) -> DataFrame:
-    """Monthly demand-weighted and simple mean price and demand energy per region."""
-    rows = silver_prices.where(F.col("rrp").isNotNull() & F.col("total_demand_mw").isNotNull())
-    demand = F.col("total_demand_mw")
-    return rows.groupBy(report_month("interval_date").alias("report_month"), "region_id").agg(
-        round_half_up(F.try_divide(F.sum(F.col("rrp") * demand), F.when(F.sum(demand) != 0, F.sum(demand))), 2).alias(
+    """Monthly demand-weighted and simple mean price and demand energy per region.
+
+    Only intervals with both a price and a demand count; a month without any has NULLs and 0 intervals.
+    """
+    usable = F.col("rrp").isNotNull() & F.col("total_demand_mw").isNotNull()
+    rrp, demand = F.when(usable, F.col("rrp")), F.when(usable, F.col("total_demand_mw"))
+    return silver_prices.groupBy(report_month("interval_date").alias("report_month"), "region_id").agg(
+        round_half_up(F.try_divide(F.sum(rrp * demand), F.when(F.sum(demand) != 0, F.sum(demand))), 2).alias(
             "weighted_rrp"
         ),
-        round_half_up(F.avg("rrp"), 2).alias("simple_avg_rrp"),
+        round_half_up(F.avg(rrp), 2).alias("simple_avg_rrp"),
         F.sum(mw_to_mwh(demand)).alias("demand_mwh"),
-        F.count(F.lit(1)).alias("intervals"),
+        F.count_if(usable).alias("intervals"),
     )
 
 
@@ -303,17 +306,14 @@ def intraday_price_volatility(silver_prices: DataFrame, jump: float = config.JUM
     """Per region and day: price standard deviation and jumps between consecutive intervals.
 
     A jump is the absolute price change between two clean intervals exactly five minutes
-    apart; ``jumps`` counts those above ``jump``.  The interval ending at midnight belongs
-    to the new day, so every consecutive pair falls inside one (region, day) window group
-    of at most 288 rows.
+    apart; ``jumps`` counts those above ``jump``.  Each interval is joined to the one before it,
+    so the step into midnight counts for the new day.
     """
-    w = Window.partitionBy("region_id", "interval_date").orderBy("interval_datetime")
-    prev_ts = F.lag("interval_datetime").over(w)
-    step = F.when(
-        prev_ts == F.col("interval_datetime") - F.expr(f"INTERVAL {config.INTERVAL_MINUTES} MINUTES"),
-        F.abs(F.col("rrp") - F.lag("rrp").over(w)),
+    later = F.col("interval_datetime") + F.expr(f"INTERVAL {config.INTERVAL_MINUTES} MINUTES")
+    before = silver_prices.select("region_id", later.alias("interval_datetime"), F.col("rrp").alias("_before"))
+    steps = silver_prices.join(before, ["region_id", "interval_datetime"], "left").select(
+        "region_id", "interval_date", "rrp", F.abs(F.col("rrp") - F.col("_before")).alias("_jump")
     )
-    steps = silver_prices.select("region_id", "interval_date", "rrp", step.alias("_jump"))
     return steps.groupBy("region_id", "interval_date").agg(
         F.count("rrp").alias("priced_intervals"),
         round_half_up(F.stddev_samp("rrp"), 2).alias("stddev_rrp"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger import config
-from gridledger.operators.sizing import broadcast_if_small
 from gridledger.operators.validation import (
     dispatch_reject_reason,
     price_reject_reason,
@@ -48,7 +47,7 @@ def quarantine_rows(
         .unionByName(_rejects(bronze_dispatch, dispatch_reject_reason(), "duid", True))
         .unionByName(_rejects(bronze_register, register_reject_reason(), "duid", False))
     )
-    files = broadcast_if_small(
+    files = (
         feed_files.select("file_id", "feed", F.col("file_path").alias("source_file_path"))
     )
     return rejects.join(files, "source_file_path", "inner").select(
@@ -57,34 +56,32 @@ def quarantine_rows(
 
 
 def _feed_checks(df: DataFrame, feed: str, min_rows: int, max_null_share: float) -> DataFrame:
+    """All checks of one feed and its gate row, from a single aggregate row."""
     columns = FEED_COLUMNS[feed]
     metrics = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in columns],
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in columns]
     )
-    stack = ", ".join(f"'{c}', nulls_{c}" for c in columns)
-    per_column = metrics.select(
-        "rows", F.expr(f"stack({len(columns)}, {stack}) AS (column_name, null_rows)")
-    )
-    row_count = metrics.select(
-        F.lit(feed).alias("feed"),
-        F.lit("row_count").alias("check_name"),
-        F.lit(None).cast("string").alias("column_name"),
-        F.col("rows").cast("double").alias("measured"),
-        F.lit(float(min_rows)).alias("threshold"),
-    )
-    null_rate = per_column.select(
-        F.lit(feed).alias("feed"),
-        F.lit("null_rate").alias("check_name"),
-        "column_name",
-        F.try_divide(F.col("null_rows").cast("double"), F.when(F.col("rows") > 0, F.col("rows"))).alias("measured"),
-        F.lit(float(max_null_share)).alias("threshold"),
-    )
-    checks = row_count.withColumn("passed", F.coalesce(F.col("measured") >= F.col("threshold"), F.lit(False)))
-    checks = checks.unionByName(
-        null_rate.withColumn("passed", F.coalesce(F.col("measured") <= F.col("threshold"), F.lit(False)))
-    )
-    return checks
+
+    def check(name: str, column: str | None, measured: F.Column, threshold: float | None, passed: F.Column) -> F.Column:
+        return F.struct(
+            F.lit(name).alias("check_name"),
+            F.lit(column).cast("string").alias("column_name"),
+            measured.cast("double").alias("measured"),
+            F.lit(threshold).cast("double").alias("threshold"),
+            F.coalesce(passed, F.lit(False)).alias("passed"),
+        )
+
+    shares = {c: F.try_divide(F.col(f"nulls_{c}").cast("double"), F.col("rows")) for c in columns}
+    enough = F.col("rows") >= min_rows
+    every = enough
+    for share in shares.values():
+        every = every & F.coalesce(share <= max_null_share, F.lit(False))
+    rows = [
+        check("row_count", None, F.col("rows"), min_rows, enough),
+        *[check("null_rate", c, share, max_null_share, share <= max_null_share) for c, share in shares.items()],
+        check("gate", None, F.lit(None), None, every),
+    ]
+    return metrics.select(F.lit(feed).alias("feed"), F.inline(F.array(*rows)))
 
 
 def quality_gate(
@@ -95,23 +92,14 @@ def quality_gate(
     max_null_share: float = config.MAX_NULL_SHARE,
 ) -> DataFrame:
     """Row-count and NULL-share checks per feed, plus one ``gate`` row per feed that passes
-    only when all of its checks pass.  Each feed is measured in a single aggregation."""
-    checks = (
+    only when all of its checks pass.  Each feed is scanned once."""
+    return (
         _feed_checks(bronze_prices, config.FEED_PRICES, min_rows, max_null_share)
         .unionByName(_feed_checks(bronze_dispatch, config.FEED_DISPATCH, min_rows, max_null_share))
         .unionByName(_feed_checks(bronze_register, config.FEED_REGISTER, min_rows, max_null_share))
     )
-    gate = checks.groupBy("feed").agg(F.bool_and("passed").alias("passed")).select(
-        "feed",
-        F.lit("gate").alias("check_name"),
-        F.lit(None).cast("string").alias("column_name"),
-        F.lit(None).cast("double").alias("measured"),
-        F.lit(None).cast("double").alias("threshold"),
-        "passed",
-    )
-    return checks.unionByName(gate)
 
 
-def gate_passed(checks: DataFrame) -> bool:
-    """True when every gate row passed; the only value collected from the checks."""
-    return bool(checks.where(F.col("check_name") == "gate").agg(F.bool_and("passed")).first()[0])
+def gate_passed(checks: DataFrame, delivered: list[str]) -> bool:
+    """True when the gate row of every delivered feed passed; the only value collected from the checks."""
+    return bool(checks.where((F.col("check_name") == "gate") & F.col("feed").isin(delivered)).agg(F.bool_and("passed")).first()[0])

@@ -17,7 +17,6 @@ from gridledger.functions import (
 )
 from gridledger.operators.enrich import enrich_as_of
 from gridledger.operators.sequences import consecutive_runs, interval_gaps, steps_by_trading_day
-from gridledger.operators.sizing import broadcast_if_small
 
 
 def _priced(silver_dispatch: DataFrame, silver_prices: DataFrame) -> DataFrame:
@@ -26,7 +25,7 @@ def _priced(silver_dispatch: DataFrame, silver_prices: DataFrame) -> DataFrame:
     The price table is small next to dispatch (five regions, one row per interval), so it
     is broadcast when its size allows; NULL-region rows never match.
     """
-    prices = broadcast_if_small(
+    prices = (
         silver_prices.where(F.col("rrp").isNotNull()).select("region_id", "interval_datetime", "rrp")
     )
     return silver_dispatch.join(prices, ["region_id", "interval_datetime"], "left").withColumn(

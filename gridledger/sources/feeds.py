@@ -12,15 +12,14 @@ Both produce raw-layer rows with the same columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridledger import config, schemas
-from gridledger.functions import interval_date
-from gridledger.operators.sizing import broadcast_if_small
+from gridledger.functions import in_month, interval_date
 
 SPLIT_TABLES = ("feed_files", "dispatch_feed", "price_feed", "register_feed")
 
@@ -48,6 +47,12 @@ def read_split_landing(spark: SparkSession, folder: str) -> LandedBatch:
     return LandedBatch(**tables)
 
 
+def only_month(batch: LandedBatch, month: str) -> LandedBatch:
+    """The batch with the price and dispatch lines of one ``yyyy-MM`` month alone."""
+    inside = in_month("interval_datetime", month)
+    return replace(batch, price_feed=batch.price_feed.where(inside), dispatch_feed=batch.dispatch_feed.where(inside))
+
+
 def files_of_feed(feed_files: DataFrame, feed: str) -> DataFrame:
     """Manifest rows of one feed with their lineage columns."""
     return feed_files.where(F.col("feed") == feed).select(
@@ -60,7 +65,7 @@ def files_of_feed(feed_files: DataFrame, feed: str) -> DataFrame:
 
 
 def _with_manifest(rows: DataFrame, feed_files: DataFrame, feed: str) -> DataFrame:
-    files = broadcast_if_small(files_of_feed(feed_files, feed))
+    files = files_of_feed(feed_files, feed)
     return rows.join(files, "file_id", "inner")
 
 
@@ -119,10 +124,6 @@ def bronze_register_rows(batch: LandedBatch) -> DataFrame:
     )
 
 
-def without_file_id(df: DataFrame) -> DataFrame:
-    return df.drop("file_id")
-
-
 _CORRUPT = T.StructField("_corrupt_record", T.StringType(), True)
 
 
@@ -130,7 +131,7 @@ def read_feed_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
-    glob: str = "*.csv",
+    glob: str = "*.[cC][sS][vV]",
     recursive: bool = True,
 ) -> DataFrame:
     """Read landed CSV files with their declared schema, keeping unparsable lines.
@@ -170,7 +171,3 @@ def csv_to_bronze(df: DataFrame, bronze_schema: T.StructType) -> DataFrame:
         else:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
     return df.select(*cols)
-
-
-def declared(schema: T.StructType) -> list[str]:
-    return schemas.names(schema)

@@ -32,6 +32,7 @@ class Table:
     partition: str | None = None
 
 
+LANDED_FILES = Table("bronze.feed_files", schemas.FEED_FILES)
 BRONZE_PRICES = Table("bronze.dispatch_intervals", schemas.BRONZE_PRICES, "interval_date")
 BRONZE_DISPATCH = Table("bronze.unit_dispatch", schemas.BRONZE_DISPATCH, "interval_date")
 BRONZE_REGISTER = Table("bronze.reference_generators", schemas.BRONZE_REGISTER)
@@ -116,14 +117,12 @@ def _writer(df: DataFrame, table: Table):
 def append_new_files(spark: SparkSession, df: DataFrame, root: str, table: Table) -> int:
     """Append raw rows of files whose ``source_file_path`` the table does not hold yet.
 
-    Only the partitions that the incoming rows fall on are consulted, so the check reads a
-    few day folders of one column, not the whole table.  Returns the number of rows added.
+    The days that the incoming rows fall on are collected, one value per day, so the check reads
+    one column of those day folders alone.  Returns the number of rows added.
     """
     incoming = _conform(df, table)
-    existing = read_table(spark, root, table)
-    if table.partition:
-        days = incoming.select(table.partition).distinct()
-        existing = existing.join(F.broadcast(days), existing[table.partition].eqNullSafe(days[table.partition]), "left_semi")
+    days = [r[0] for r in incoming.select(table.partition).distinct().collect()] if table.partition else None
+    existing = read_table(spark, root, table, days)
     loaded = existing.select("source_file_path").distinct()
     fresh = incoming.join(loaded, "source_file_path", "left_anti").select(*schemas.names(table.schema))
     counter = Observation()
@@ -135,6 +134,13 @@ def append_new_files(spark: SparkSession, df: DataFrame, root: str, table: Table
     return int(_observed(counter, {"rows": 0})["rows"])
 
 
+def append_manifest(spark: SparkSession, feed_files: DataFrame, root: str) -> None:
+    """Store the manifest rows of files whose path the stored manifest lacks."""
+    stored = read_table(spark, root, LANDED_FILES).select("file_path")
+    fresh = _conform(feed_files, LANDED_FILES).join(stored, "file_path", "left_anti")
+    _conform(fresh, LANDED_FILES).write.mode("append").parquet(table_path(root, LANDED_FILES))
+
+
 def overwrite_partitions(
     spark: SparkSession,
     df: DataFrame,

@@ -1,6 +1,6 @@
 """Price-limit alerts raised as price files land.
 
-Each micro-batch of new price lines is validated like the clean price table and every
+Each micro-batch of landed price files is validated like the clean price table and every
 valid row at or beyond the cap or floor becomes an alert; nothing is deduplicated, so a
 re-sent or corrected file alerts again.  Alerts of batch ``n`` are written to the sink's
 partition ``batch_id=n`` by overwrite, so a batch replayed after a crash replaces its own
@@ -50,11 +50,13 @@ def limit_alerts(raw_prices: DataFrame, cap: float = config.PRICE_CAP, floor: fl
     )
 
 
-def _alert_batch(landing: str, root: str, cap: float, floor: float) -> Callable[[DataFrame, int], None]:
-    def alert(lines: DataFrame, batch_id: int) -> None:
-        spark = lines.sparkSession
+def alert_batch(landing: str, root: str, cap: float, floor: float, archive: str | None = None) -> Callable[[DataFrame, int], None]:
+    """A micro-batch handler that writes the alerts of newly landed price files."""
+
+    def alert(files: DataFrame, batch_id: int) -> None:
+        spark = files.sparkSession
         use_market_session(spark)
-        batch = L.batch_of_lines(spark, landing, "price_feed", lines)
+        batch = L.batch_of_files(spark, landing, files.where(F.col("feed") == config.FEED_PRICES), archive)
         out = limit_alerts(feeds.bronze_price_rows(batch), cap, floor).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         T.overwrite_partitions(spark, out, root, PRICE_ALERTS, [batch_id])
 
@@ -70,17 +72,12 @@ def stream_price_limit_alerts(
     floor: float = config.PRICE_FLOOR,
     max_files: int | None = None,
     every: str | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
-    """Append alerts for newly landed price lines; returns every alert so far."""
-    use_market_session(spark)
-    writer = (
-        L.stream_feed(spark, landing, "price_feed", max_files)
-        .writeStream.foreachBatch(_alert_batch(landing, root, cap, floor))
-        .option("checkpointLocation", f"{checkpoint}/stream_price_limit_alerts")
-        .queryName("stream_price_limit_alerts")
-    )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.start()
-    if not every:
-        query.awaitTermination()
+    """Append alerts for newly landed price files; returns every alert so far.
+
+    ``archive`` names the archive to which another job moves loaded files, if one does.
+    """
+    handler = alert_batch(landing, root, cap, floor, archive)
+    L.follow_manifest(spark, landing, handler, checkpoint, "stream_price_limit_alerts", max_files, every)
     return T.read_table(spark, root, PRICE_ALERTS).drop("batch_id")

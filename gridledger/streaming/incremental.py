@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 
 from gridledger import config, schemas
 from gridledger.functions import canonical_code, interval_date, report_month
-from gridledger.operators.sizing import broadcast_if_small
 from gridledger.plans import pipeline, silver
 from gridledger.plans.runtime import latest_arrival
-from gridledger.session import shared_folder, use_market_session
+from gridledger.session import use_market_session
 from gridledger.sources import feeds
 from gridledger.sources import tables as T
 from gridledger.streaming import landing as L
@@ -58,10 +57,14 @@ def _has_register_files(files: DataFrame) -> bool:
     return bool(files.where(F.col("feed") == config.FEED_REGISTER).limit(1).count())
 
 
-def _register_before(spark: SparkSession, root: str) -> DataFrame:
-    """The stored current register, materialised before it is overwritten."""
-    shared_folder(spark)
-    return T.read_table(spark, root, T.SILVER_GENERATORS).select("duid", *_ENRICHING).checkpoint(eager=True)
+def _register_before(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """The current register as the stored snapshots give it without this batch's files.
+
+    It is the same when a batch is replayed after its files and register were stored.
+    """
+    paths = files.select(F.col("file_path").alias("source_file_path"))
+    others = T.read_table(spark, root, T.BRONZE_REGISTER).join(paths, "source_file_path", "left_anti")
+    return silver.silver_generators(others, 0).select("duid", *_ENRICHING)
 
 
 def _changed_unit_days(spark: SparkSession, root: str, before: DataFrame) -> list:
@@ -73,7 +76,7 @@ def _changed_unit_days(spark: SparkSession, root: str, before: DataFrame) -> lis
         same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
     changed = after.join(old, "duid", "full_outer").where(~same).select("duid").distinct()
     raw = T.read_table(spark, root, T.BRONZE_DISPATCH).select(canonical_code("duid").alias("duid"), "interval_date")
-    days = raw.join(broadcast_if_small(changed), "duid", "left_semi").select("interval_date").distinct().collect()
+    days = raw.join(changed, "duid", "left_semi").select("interval_date").distinct().collect()
     return [r["interval_date"] for r in days if r["interval_date"] is not None]
 
 
@@ -95,8 +98,8 @@ def _refresh_batch(landing: str, root: str) -> Callable[[DataFrame, int], None]:
         batch = L.batch_of_files(spark, landing, files)
         run_ts = latest_arrival(files)
         register_changed = _has_register_files(files)
-        before = _register_before(spark, root) if register_changed else None
         pipeline.load_bronze(spark, batch, root)
+        before = _register_before(spark, root, files) if register_changed else None
         days = pipeline.touched_days(batch)
         if register_changed:
             pipeline.write_generators(spark, root, run_ts)
@@ -117,29 +120,6 @@ def _refresh_batch(landing: str, root: str) -> Callable[[DataFrame, int], None]:
     return refresh
 
 
-def _run_manifest_stream(
-    spark: SparkSession,
-    landing: str,
-    handler: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    name: str,
-    max_files: int | None,
-    every: str | None,
-):
-    use_market_session(spark)
-    writer = (
-        L.stream_manifest(spark, landing, max_files)
-        .writeStream.foreachBatch(handler)
-        .option("checkpointLocation", f"{checkpoint}/{name}")
-        .queryName(name)
-    )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.start()
-    if not every:
-        query.awaitTermination()
-    return query
-
-
 def refresh_incremental(
     spark: SparkSession,
     landing: str,
@@ -152,7 +132,7 @@ def refresh_incremental(
 
     Returns the (file, day, month) rows every batch so far has touched.
     """
-    _run_manifest_stream(spark, landing, _refresh_batch(landing, root), checkpoint, "refresh_incremental", max_files, every)
+    L.follow_manifest(spark, landing, _refresh_batch(landing, root), checkpoint, "refresh_incremental", max_files, every)
     return T.read_table(spark, root, REFRESH_LOG).select("file_id", "interval_date", "report_month").distinct()
 
 
@@ -172,9 +152,9 @@ def _energy_batch(landing: str, root: str) -> Callable[[DataFrame, int], None]:
         batch = L.batch_of_files(spark, landing, files)
         run_ts = latest_arrival(files)
         register_changed = _has_register_files(files)
-        before = _register_before(spark, root) if register_changed else None
         T.append_new_files(spark, feeds.bronze_dispatch_rows(batch), root, T.BRONZE_DISPATCH)
         T.append_new_files(spark, feeds.bronze_register_rows(batch), root, T.BRONZE_REGISTER)
+        before = _register_before(spark, root, files) if register_changed else None
         if register_changed or not T.read_table(spark, root, T.SILVER_GENERATORS).limit(1).count():
             pipeline.write_generators(spark, root, run_ts)
         days = {
@@ -215,5 +195,5 @@ def stream_region_energy(
     A corrected or re-sent interval counts once, with the winning row of the clean
     dispatch rules, because every touched day is recomputed from all its raw rows.
     """
-    _run_manifest_stream(spark, landing, _energy_batch(landing, root), checkpoint, "stream_region_energy", max_files, every)
+    L.follow_manifest(spark, landing, _energy_batch(landing, root), checkpoint, "stream_region_energy", max_files, every)
     return region_energy_totals(spark, root)

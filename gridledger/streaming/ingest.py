@@ -1,17 +1,15 @@
 """Raw-layer ingestion of a growing landing area, archiving, and replay of the archive.
 
-Each feed is read by its own file-source stream and written with ``foreachBatch``.  A
-micro-batch is appended to its raw table by file path: paths already in the table are
-skipped, so a batch replayed after a crash (Spark re-runs the last uncommitted batch on
-restart) adds nothing.  The stream checkpoint records processed files, so a restart
-re-reads nothing already committed.
+One stream follows the manifest.  A micro-batch of landed files is appended to the raw tables by
+file path: paths already in a table are skipped, so a batch replayed after a crash (Spark
+re-runs the last uncommitted batch on restart) adds nothing.  With an archive, the files' folders
+are moved there once their rows are stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,24 +21,20 @@ from gridledger.sources import feeds
 from gridledger.sources import tables as T
 from gridledger.streaming import landing as L
 
-# Raw-row builder and raw table of each landing feed table.
-_RAW = {
-    "price_feed": (feeds.bronze_price_rows, T.BRONZE_PRICES),
-    "dispatch_feed": (feeds.bronze_dispatch_rows, T.BRONZE_DISPATCH),
-    "register_feed": (feeds.bronze_register_rows, T.BRONZE_REGISTER),
-}
+_RAW = (T.BRONZE_PRICES, T.BRONZE_DISPATCH, T.BRONZE_REGISTER)
 
 
-def _append_batch(landing: str, root: str, table: str) -> Callable[[DataFrame, int], None]:
-    rows_of, raw_table = _RAW[table]
+def load_files(landing: str, root: str, archive: str | None = None) -> Callable[[DataFrame, int], None]:
+    """A micro-batch handler that stores landed files in the raw tables, then archives them."""
 
-    def append(lines: DataFrame, batch_id: int) -> None:
-        spark = lines.sparkSession
+    def load(files: DataFrame, batch_id: int) -> None:
+        spark = files.sparkSession
         use_market_session(spark)
-        batch = L.batch_of_lines(spark, landing, table, lines)
-        T.append_new_files(spark, rows_of(batch), root, raw_table)
+        pipeline.load_bronze(spark, L.batch_of_files(spark, landing, files, archive), root)
+        if archive:
+            L.archive_files(spark, landing, archive, files)
 
-    return append
+    return load
 
 
 def start_ingest(
@@ -51,35 +45,15 @@ def start_ingest(
     max_files: int | None = None,
     archive: str | None = None,
     every: str | None = None,
-) -> list[StreamingQuery]:
-    """Start one ingest stream per feed.
-
-    ``every`` (for example ``"1 minute"``) keeps the streams running on that trigger;
-    without it they process everything landed so far and stop.
-    """
-    use_market_session(spark)
-    started = []
-    for table in _RAW:
-        writer = (
-            L.stream_feed(spark, landing, table, max_files=max_files, archive=archive)
-            .writeStream.foreachBatch(_append_batch(landing, root, table))
-            .option("checkpointLocation", f"{checkpoint}/ingest/{table}")
-            .queryName(f"ingest_{table}")
-        )
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        started.append(writer.start())
-    return started
-
-
-def await_all(queries: list[StreamingQuery]) -> None:
-    for query in queries:
-        query.awaitTermination()
+) -> StreamingQuery:
+    """Load landed files into the raw tables; see :func:`landing.follow_manifest` for ``every``."""
+    return L.follow_manifest(spark, landing, load_files(landing, root, archive), checkpoint, "ingest", max_files, every)
 
 
 def loaded_files(spark: SparkSession, landing: str, root: str) -> DataFrame:
     """Per landed file: its feed, id, path and the rows its raw table holds for it."""
     counts = None
-    for _, raw_table in _RAW.values():
+    for raw_table in _RAW:
         part = T.read_table(spark, root, raw_table).groupBy("source_file_path").agg(F.count(F.lit(1)).alias("n"))
         counts = part if counts is None else counts.unionByName(part)
     counts = counts.groupBy("source_file_path").agg(F.sum("n").alias("rows_loaded"))
@@ -96,20 +70,14 @@ def ingest_new_files(
     spark: SparkSession, landing: str, root: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Load every newly landed file into its raw table exactly once; rows loaded per file."""
-    await_all(start_ingest(spark, landing, root, checkpoint, max_files=max_files))
+    start_ingest(spark, landing, root, checkpoint, max_files=max_files)
     return loaded_files(spark, landing, root)
 
 
-def archived_rows(spark: SparkSession, archive: str, landing: str) -> DataFrame:
-    """Lines per file id found in the archive, read recursively with the declared schemas."""
-    parts = [
-        read_archived(spark, archive, landing, table).groupBy("file_id").agg(F.count(F.lit(1)).alias("archived_rows"))
-        for table in _RAW
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def archived_rows(spark: SparkSession, archive: str) -> DataFrame:
+    """Lines per file id found in the archive."""
+    tables = [read_archived(spark, archive, table).select("file_id") for table in L.FEED_TABLES.values()]
+    return tables[0].union(tables[1]).union(tables[2]).groupBy("file_id").agg(F.count(F.lit(1)).alias("archived_rows"))
 
 
 def ingest_and_archive(
@@ -122,58 +90,36 @@ def ingest_and_archive(
 ) -> DataFrame:
     """As :func:`ingest_new_files`, moving each processed file into ``archive``.
 
-    The file source moves a file when it plans the batch after the one that read it, so
-    the files of a stream's latest batch wait in the landing area until more files land.
-    Returns the ingest summary with the lines of each file the archive holds so far.
+    Returns the ingest summary with the lines of each file the archive holds.
     """
-    await_all(start_ingest(spark, landing, root, checkpoint, max_files=max_files, archive=archive))
+    start_ingest(spark, landing, root, checkpoint, max_files=max_files, archive=archive)
     loaded = loaded_files(spark, landing, root)
-    return loaded.join(archived_rows(spark, archive, landing), "file_id", "left").select(
+    return loaded.join(archived_rows(spark, archive), "file_id", "left").select(
         *loaded.columns, F.coalesce("archived_rows", F.lit(0)).cast("bigint").alias("archived_rows")
     )
 
 
-def _read_or_empty(spark: SparkSession, table: str, path: str, recursive: bool) -> DataFrame:
-    reader = spark.read.schema(L.split_schema(table))
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-    try:
-        return reader.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], L.split_schema(table))
-
+def read_archived(spark: SparkSession, archive: str, table: str) -> DataFrame:
+    """All archived split lines of one feed, with the declared schema.
 
-def read_archived(spark: SparkSession, archive: str, landing: str, table: str) -> DataFrame:
-    """All archived split lines of one feed, found recursively, with the declared schema."""
-    return _read_or_empty(spark, table, L.archived_feed_folder(archive, landing, table), recursive=True)
-
-
-def read_landed_or_archived(spark: SparkSession, archive: str, landing: str, table: str) -> DataFrame:
-    """Every landed file's lines: those archived plus those still waiting in the landing area.
-
-    A moved file leaves the landing area, so no file is read twice.
+    A feed of which nothing was archived is empty; a missing archive is an error.
     """
-    still_landed = _read_or_empty(spark, table, f"{L.feed_folder(landing, table)}/*", recursive=False)
-    return read_archived(spark, archive, landing, table).unionByName(still_landed)
+    if not L.exists(spark, archive):
+        raise FileNotFoundError(f"there is no archive at {archive}")
+    if not L.exists(spark, L.feed_folder(archive, table)):
+        return spark.createDataFrame([], L.split_schema(table))
+    reader = spark.read.schema(L.split_schema(table)).option("recursiveFileLookup", "true")
+    return reader.option("pathGlobFilter", "*.parquet").parquet(L.feed_folder(archive, table))
 
 
 def replay_archive(spark: SparkSession, archive: str, landing: str, root: str) -> DataFrame:
-    """Rebuild every layer table under ``root`` from the archived files.
+    """Rebuild every layer table under ``root`` from the archived files and the landing area's manifest.
 
-    Files of the ingest streams' latest batches, not moved yet, are read from the landing
-    area, so the replay covers every landed file exactly once.  Each line joins its own file's manifest row, so its ingestion time is that file's
+    Each line joins its own file's manifest row, so its ingestion time is that file's
     arrival, not the replay time: register versions and duplicate winners come out as in
     the original loads.  The run time is the latest arrival, as in a batch load.
     """
     use_market_session(spark)
     manifest = L.read_manifest(spark, landing)
-    batch = feeds.LandedBatch(
-        feed_files=manifest,
-        price_feed=read_landed_or_archived(spark, archive, landing, "price_feed"),
-        dispatch_feed=read_landed_or_archived(spark, archive, landing, "dispatch_feed"),
-        register_feed=read_landed_or_archived(spark, archive, landing, "register_feed"),
-    )
-    return pipeline.daily_run(spark, batch, root, latest_arrival(manifest))
-
+    lines = {table: read_archived(spark, archive, table) for table in L.FEED_TABLES.values()}
+    return pipeline.daily_run(spark, feeds.LandedBatch(feed_files=manifest, **lines), root, latest_arrival(manifest))

@@ -8,28 +8,28 @@ Layout (written by the landing system, read-only to this library)::
 The feed tables are ``price_feed``, ``dispatch_feed`` and ``register_feed`` with the same
 columns as a split landing (``file_id``, the CSV columns, ``bad_record``).  The landing
 system writes a file's lines first and its manifest row last, so a manifest row always
-names lines that are complete; a file without lines still gets an (empty) folder.
+names lines that are complete.  An archive has the same layout, without the manifest.
 
-Streams use Spark's file source: its checkpoint records which files were processed, so a
-restart on the same checkpoint never re-reads a committed file.
+Streams follow the manifest alone and then read whole files: lines that land before their
+manifest row wait for it.  The checkpoint records which manifest parts were processed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from gridledger import config, schemas
+from gridledger.session import use_market_session
 from gridledger.sources.feeds import LandedBatch
 
 MANIFEST = "feed_files"
 
-# Source files per micro-batch unless a job asks otherwise (line files of a feed stream,
-# manifest parts of a manifest stream), so a restart over a large backlog proceeds in
-# bounded batches and the broadcast of a batch's file ids stays small.
+# Manifest parts per micro-batch unless a job asks otherwise, so a restart over a large
+# backlog proceeds in bounded batches.
 DEFAULT_MAX_FILES = 1000
 
 # Landing folder of each feed's split lines.
@@ -71,13 +71,43 @@ def read_manifest(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.schema(schemas.FEED_FILES).parquet(manifest_folder(landing))
 
 
-def read_files(spark: SparkSession, landing: str, table: str, file_ids: Iterable[int]) -> DataFrame:
-    """Split lines of the listed files only: their folders are read, nothing else is listed."""
-    paths = [file_folder(landing, table, i) for i in file_ids]
+def _storage(spark: SparkSession, path: str):
+    """A path as Hadoop sees it, and the file system that it is on."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    place, system = _storage(spark, path)
+    return system.exists(place)
+
+
+def read_files(
+    spark: SparkSession, landing: str, table: str, file_ids: Iterable[int], archive: str | None = None
+) -> DataFrame:
+    """Split lines of the listed files only, each file's folder as a whole.
+
+    A file already moved is read from ``archive``; one without a folder has no lines.
+    """
+    places = [[file_folder(top, table, i) for top in (landing, archive) if top] for i in file_ids]
+    paths = [next((p for p in options if exists(spark, p)), None) for options in places]
     schema = split_schema(table)
-    if not paths:
+    if not any(paths):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).parquet(*[p for p in paths if p])
+
+
+def archive_files(spark: SparkSession, landing: str, archive: str, files: DataFrame) -> None:
+    """Move the folders of landed files into ``archive``, on the same storage; moved ones are skipped."""
+    for row in files.select("feed", "file_id").collect():
+        if row["feed"] in FEED_TABLES:
+            table = FEED_TABLES[row["feed"]]
+            source, system = _storage(spark, file_folder(landing, table, row["file_id"]))
+            target, _ = _storage(spark, file_folder(archive, table, row["file_id"]))
+            if system.exists(source):
+                system.mkdirs(target.getParent())
+                if not system.rename(source, target):
+                    raise OSError(f"could not move {source} to {target}")
 
 
 def stream_manifest(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
@@ -86,32 +116,34 @@ def stream_manifest(spark: SparkSession, landing: str, max_files: int | None = N
     return reader.parquet(manifest_folder(landing))
 
 
-def stream_feed(
+def follow_manifest(
     spark: SparkSession,
     landing: str,
-    table: str,
+    handler: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    name: str,
     max_files: int | None = None,
-    archive: str | None = None,
-) -> DataFrame:
-    """New split lines of one feed as a stream.
+    every: str | None = None,
+) -> StreamingQuery:
+    """Hand each micro-batch of new manifest rows to ``handler``.
 
-    With ``archive``, the file source moves each processed file there once its batch is
-    committed (``cleanSource=archive``), keeping the file's full path below the archive.
+    ``every`` (for example ``"1 minute"``) keeps the stream running on that trigger; without it
+    everything landed so far is processed before the call returns.
     """
-    reader = spark.readStream.schema(split_schema(table)).option("maxFilesPerTrigger", max_files or DEFAULT_MAX_FILES)
-    if archive:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
-    return reader.parquet(f"{feed_folder(landing, table)}/*")
-
-
-def archived_feed_folder(archive: str, landing: str, table: str) -> str:
-    """Where the archive keeps a feed's files moved out of ``landing``."""
-    path = feed_folder(landing, table)
-    path = path.split(":", 1)[1] if path.startswith("file:") else path
-    return f"{archive.rstrip('/')}/{path.lstrip('/')}"
+    use_market_session(spark)
+    writer = (
+        stream_manifest(spark, landing, max_files)
+        .writeStream.foreachBatch(handler)
+        .option("checkpointLocation", f"{checkpoint}/{name}")
+        .queryName(name)
+    )
+    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    if not every:
+        query.awaitTermination()
+    return query
 
 
-def batch_of_files(spark: SparkSession, landing: str, files: DataFrame) -> LandedBatch:
+def batch_of_files(spark: SparkSession, landing: str, files: DataFrame, archive: str | None = None) -> LandedBatch:
     """A landed batch of the manifest rows ``files`` and their split lines.
 
     Only file ids travel to the driver (one per landed file in the micro-batch); the
@@ -124,17 +156,7 @@ def batch_of_files(spark: SparkSession, landing: str, files: DataFrame) -> Lande
             ids[row["feed"]].append(row["file_id"])
     return LandedBatch(
         feed_files=files,
-        price_feed=read_files(spark, landing, "price_feed", ids[config.FEED_PRICES]),
-        dispatch_feed=read_files(spark, landing, "dispatch_feed", ids[config.FEED_DISPATCH]),
-        register_feed=read_files(spark, landing, "register_feed", ids[config.FEED_REGISTER]),
+        price_feed=read_files(spark, landing, "price_feed", ids[config.FEED_PRICES], archive),
+        dispatch_feed=read_files(spark, landing, "dispatch_feed", ids[config.FEED_DISPATCH], archive),
+        register_feed=read_files(spark, landing, "register_feed", ids[config.FEED_REGISTER], archive),
     )
-
-
-def batch_of_lines(spark: SparkSession, landing: str, table: str, lines: DataFrame) -> LandedBatch:
-    """A landed batch of one feed's new lines, with the manifest rows of their files."""
-    manifest = read_manifest(spark, landing)
-    present = lines.select("file_id").distinct()
-    files = manifest.join(F.broadcast(present), "file_id", "left_semi")
-    empty = {name: spark.createDataFrame([], split_schema(name)) for name in _SPLIT_CSV}
-    empty[table] = lines.select(*schemas.names(split_schema(table)))
-    return LandedBatch(feed_files=files, **empty)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gridledger import jobs
+from gridledger import jobs, schemas
 from gridledger.plans import files as file_checks
 from gridledger.plans.runtime import latest_arrival
 from gridledger.sources import tables as T
@@ -119,7 +119,7 @@ def test_replay_of_archive_rebuilds_the_same_tables(spark, area, tiny_dir):
     for first in (True, False):
         _land_tables(spark, tiny_dir, area["landing"], first)
         ingest.ingest_and_archive(spark, area["landing"], area["root"], area["checkpoint"], area["archive"], max_files=5)
-    archived = ingest.archived_rows(spark, area["archive"], area["landing"]).agg(F.sum("archived_rows")).first()[0]
+    archived = ingest.archived_rows(spark, area["archive"]).agg(F.sum("archived_rows")).first()[0]
     assert archived > 0
     replayed = ingest.replay_archive(spark, area["archive"], area["landing"], area["root"] + "-replayed")
     direct = jobs.daily_run(spark, tiny_dir)
@@ -130,14 +130,49 @@ def test_replay_of_archive_rebuilds_the_same_tables(spark, area, tiny_dir):
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def _manifest(spark, *file_ids):
+    return spark.createDataFrame([f for f in FILES if f[0] in file_ids], schemas.FEED_FILES)
+
+
 def test_replayed_micro_batch_changes_nothing(spark, area):
     # Spark re-runs the last uncommitted batch after a crash; the handlers must be idempotent.
     land_files(spark, area["landing"], FIRST_WAVE)
-    lines = L.read_files(spark, area["landing"], "price_feed", [1])
-    ingest_batch = ingest._append_batch(area["landing"], area["root"], "price_feed")
-    alert_batch = alerts._alert_batch(area["landing"], area["root"], 17500.0, -1000.0)
     for _ in range(2):
-        ingest_batch(lines, 0)
-        alert_batch(lines, 0)
+        ingest.load_files(area["landing"], area["root"], area["archive"])(_manifest(spark, 1), 0)
+        alerts.alert_batch(area["landing"], area["root"], 17500.0, -1000.0, area["archive"])(_manifest(spark, 1), 0)
     assert T.read_table(spark, area["root"], T.BRONZE_PRICES).count() == sum(1 for r in PRICES if r[0] == 1)
     assert T.read_table(spark, area["root"], alerts.PRICE_ALERTS).count() == 3
+
+
+def test_lines_wait_for_their_manifest_row_and_parts_stay_together(spark, area):
+    lines = spark.createDataFrame([r for r in PRICES if r[0] == 1], L.split_schema("price_feed"))
+    land_files(spark, area["landing"], (4,))
+    lines.repartition(3).write.parquet(L.file_folder(area["landing"], "price_feed", 1))
+    run = lambda: ingest.ingest_and_archive(
+        spark, area["landing"], area["root"], area["checkpoint"], area["archive"], max_files=1
+    )
+    assert {r["file_id"] for r in run().collect()} == {4}
+    _manifest(spark, 1).write.mode("append").parquet(L.manifest_folder(area["landing"]))
+    expected = _lines_per_file()
+    found = {r["file_id"]: (r["rows_loaded"], r["archived_rows"]) for r in run().collect()}
+    assert found == {i: (expected[i], expected[i]) for i in (1, 4)}
+    assert not L.exists(spark, L.file_folder(area["landing"], "price_feed", 1))
+
+
+def test_missing_archive_is_an_error(spark, area):
+    land_files(spark, area["landing"], (1,))
+    with pytest.raises(FileNotFoundError):
+        ingest.replay_archive(spark, area["archive"], area["landing"], area["root"])
+
+
+def test_refresh_survives_a_crash_after_the_register_write(spark, area, monkeypatch):
+    land_files(spark, area["landing"], FIRST_WAVE)
+    handler = incremental._refresh_batch(area["landing"], area["root"])
+    handler(_manifest(spark, 1, 4), 0)
+    with monkeypatch.context() as broken:
+        broken.setattr(incremental.pipeline, "reload_silver_days", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            handler(_manifest(spark, 5), 1)
+    handler(_manifest(spark, 5), 1)
+    stored = T.read_table(spark, area["root"], T.SILVER_DISPATCH).select("duid", "station_name", "region_id")
+    assert sorted(map(tuple, stored.collect())) == [("UNIT1", "Ridge Wind", "NSW1"), ("UNIT2", "Flat Solar", "VIC1")]
