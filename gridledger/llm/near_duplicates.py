@@ -15,8 +15,8 @@ from gridledger.llm.storage import hinted, stored
 
 #: Two texts of similarity 0.8 share no band with a chance of (1 - 0.8 ** 6) ** 50, about 3e-7.
 BANDS, ROWS = 50, 6
-#: Members of a bucket that are compared in one cell; larger buckets become several cells.
-CELL = 300
+#: Members of a bucket that are compared in one cell, some 2 MB; larger buckets become several cells.
+CELL = 2000
 #: Five standard errors of a similarity of 0.8 that BANDS * ROWS minima estimate.
 MARGIN = 5 * (0.8 * 0.2 / (BANDS * ROWS)) ** 0.5
 
@@ -74,7 +74,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                     low = minima(shingles)
                     ids.append(set_key(shingles))
                     bands.append(V.mix((low.reshape(BANDS, ROWS) * _JOIN).sum(axis=1) + band_seeds).view(np.int64))
-                    signatures.append(low.astype(np.uint8).tobytes())
+                    signatures.append(bands[-1].astype(np.uint32).tobytes() + low.astype(np.uint8).tobytes())
                 else:
                     ids.append(None)
                     bands.append(np.zeros(0, np.int64))
@@ -127,7 +127,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, p
 def _unlinked_pairs(buckets: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a band, lie in different components so far, and may be alike by signature.
 
-    Only sets of similar size can be alike, so a bucket is cut into size classes, each set
+    A pair that shares several bands is looked at in the first of them.  Only sets of similar size can be alike, so a bucket is cut into size classes, each set
     visiting the next class up; what is still large is dealt into cells of bounded size.
     """
     ratio = percent / 100
@@ -162,21 +162,24 @@ def _unlinked_pairs(buckets: DataFrame, sets: DataFrame, roots: DataFrame, perce
             lists = batch.column("members")
             every = lists.flatten()
             ids, root, home, part, size = (every.field(i).to_numpy(zero_copy_only=False) for i in range(5))
-            marks = np.frombuffer(b"".join(every.field(5).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+            signatures = np.frombuffer(b"".join(every.field(5).to_pylist()), np.uint8).reshape(-1, 4 * BANDS + BANDS * ROWS)
+            bands, lowest = np.ascontiguousarray(signatures[:, : 4 * BANDS]).view(np.uint32), signatures[:, 4 * BANDS :]
             ends = np.cumsum(lists.value_lengths().to_numpy())
-            for first, last, one, two in zip(ends - lists.value_lengths().to_numpy(), ends, batch.column("one").to_pylist(), batch.column("two").to_pylist()):
+            cells = zip(ends - lists.value_lengths().to_numpy(), ends, *(batch.column(c).to_pylist() for c in ("band", "one", "two")))
+            for first, last, band, one, two in cells:
                 at = np.arange(first, last)
                 for i in at[home[at]]:
                     other = at[(root[at] != root[i]) & (~home[at] | (at > i)) & (np.minimum(size[at], size[i]) >= ratio * np.maximum(size[at], size[i]))]
                     if one != two:
                         other = other[part[other] != part[i]]
                     if len(other):
-                        alike = (marks[other] == marks[i]).mean(axis=1)
+                        other = other[bands[i, (bands[other] == bands[i]).argmax(axis=1)] == band & 0xFFFFFFFF]
+                        alike = (lowest[other] == lowest[i]).mean(axis=1)
                         found.update((min(ids[i], x), max(ids[i], x)) for x in ids[other[alike >= floor]].tolist())
             pairs = sorted(found)
             yield pa.RecordBatch.from_arrays([pa.array([int(p[i]) for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    return cells.select("one", "two", "members").mapInArrow(compare, "a long, b long").distinct()
+    return cells.select("band", "one", "two", "members").mapInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
