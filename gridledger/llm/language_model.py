@@ -31,7 +31,7 @@ WEIGHT = 100.0
 #: A word with at least this share of the tokens is frequent: there can't be more than 10,000.
 FREQUENT = 1e-4
 #: Training tokens in a shard, on average, and words in a block of texts.
-SHARD_TOKENS, BLOCK_WORDS = 2_500_000, 1_500_000
+SHARD_TOKENS, BLOCK_WORDS = 2_500_000, 800_000
 
 #: Words are known by 56 bits of their hash, preceding words by 32.
 START, END = np.uint64(1), np.uint64(2)
