@@ -19,6 +19,8 @@ BANDS, ROWS = 50, 6
 CELL = 2000
 #: Five standard errors of a similarity of 0.8 that BANDS * ROWS minima estimate.
 MARGIN = 5 * (0.8 * 0.2 / (BANDS * ROWS)) ** 0.5
+#: Bits of the parity sketch of a whole set: the bits in which two sketches differ bound how many shingles the sets don't share.
+PARITY_BITS = 4096
 
 _FACTORS = V.keys(BANDS * ROWS, 101).astype(np.uint32) | np.uint32(1)
 _SHIFTS = V.keys(BANDS * ROWS, 103).astype(np.uint32)
@@ -63,6 +65,25 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return lowest
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of PARITY_BITS slots, whether an odd number of shingles falls into it, packed into bytes."""
+    slots = (shingles % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=PARITY_BITS).astype(np.uint8) & 1)
+
+
+def most_differing_bits(sizes: np.ndarray, ratio: float) -> np.ndarray:
+    """Bits in which the parity sketches of two sets of similarity `ratio` differ at most.
+
+    `sizes` are the sums of both sets' sizes.  No more bits differ than shingles; of large sets
+    many shingles share slots, so that the expected count and six standard errors are less.
+    """
+    apart = sizes * (1 - ratio) / (1 + ratio)
+    load = apart / PARITY_BITS
+    expected = PARITY_BITS / 2 * (1 - np.exp(-2 * load))
+    variance = PARITY_BITS / 4 * (1 - np.exp(-4 * load)) - apart * np.exp(-4 * load)
+    return np.minimum(apart, expected + 6 * np.sqrt(np.maximum(variance, 0))) + 1e-6
+
+
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         band_seeds = np.arange(BANDS, dtype=np.uint64)
@@ -74,7 +95,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                     low = minima(shingles)
                     ids.append(set_key(shingles))
                     bands.append(V.mix((low.reshape(BANDS, ROWS) * _JOIN).sum(axis=1) + band_seeds).view(np.int64))
-                    signatures.append(bands[-1].astype(np.uint32).tobytes() + low.astype(np.uint8).tobytes())
+                    signatures.append(bands[-1].astype(np.uint32).tobytes() + low.astype(np.uint8).tobytes() + parities(shingles).tobytes())
                 else:
                     ids.append(None)
                     bands.append(np.zeros(0, np.int64))
@@ -124,11 +145,65 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, p
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(confirm, "a long, b long").distinct()
 
 
-def _unlinked_pairs(buckets: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+class _Cell:
+    """Members of a bucket that are compared with each other by signature."""
+
+    def __init__(self, members: pa.StructArray, band: int, crossing: bool, ratio: float) -> None:
+        self.ids, self.root, self.home, self.block, self.size = (members.field(i).to_numpy(zero_copy_only=False) for i in range(5))
+        signatures = np.frombuffer(b"".join(members.field(5).to_pylist()), np.uint8).reshape(len(members), -1)
+        first, second = 4 * BANDS, 4 * BANDS + BANDS * ROWS
+        self.bands = np.ascontiguousarray(signatures[:, :first]).view(np.uint32)
+        self.lowest = signatures[:, first:second]
+        self.parities = np.ascontiguousarray(signatures[:, second:]).view(np.uint64)
+        self.band, self.crossing, self.ratio = band & 0xFFFFFFFF, crossing, ratio
+
+    def partners(self, i: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of `others` that may be alike to member i, and how alike they seem."""
+        size = self.size
+        fits = (self.root[others] != self.root[i]) & (self.home[others] | self.home[i])
+        fits &= np.minimum(size[others], size[i]) >= self.ratio * np.maximum(size[others], size[i])
+        if self.crossing:
+            fits &= self.block[others] != self.block[i]
+        others = others[fits]
+        if len(others):
+            others = others[self.bands[i, (self.bands[others] == self.bands[i]).argmax(axis=1)] == self.band]
+            others = others[(self.lowest[others] == self.lowest[i]).mean(axis=1) >= self.ratio - MARGIN]
+        differing = np.bitwise_count(self.parities[others] ^ self.parities[i]).sum(axis=1, dtype=np.int64)
+        sizes = size[others] + size[i]
+        near = differing <= most_differing_bits(sizes, self.ratio)
+        return others[near], 1 - differing[near] / sizes[near]
+
+    def pair(self, i: int, j: int) -> tuple[int, int]:
+        return min(self.ids[i], self.ids[j]), max(self.ids[i], self.ids[j])
+
+    def pairs(self) -> Iterator[tuple[int, int]]:
+        """All pairs that may be alike."""
+        for i in range(len(self.ids) - 1):
+            for j in self.partners(i, np.arange(i + 1, len(self.ids)))[0]:
+                yield self.pair(i, j)
+
+    def spanning_pairs(self) -> Iterator[tuple[int, int]]:
+        """The most alike pairs that join all members which chains of such pairs connect (Prim's algorithm)."""
+        waiting = np.arange(1, len(self.ids))
+        best, link, i = np.full(len(self.ids), -1.0), np.zeros(len(self.ids), np.int64), 0
+        while len(waiting):
+            others, likeness = self.partners(i, waiting)
+            closer = likeness > best[others]
+            best[others[closer]], link[others[closer]] = likeness[closer], i
+            best[waiting[self.root[waiting] == self.root[i]]] = 2
+            at = best[waiting].argmax()
+            i, waiting = waiting[at], np.delete(waiting, at)
+            if 0 <= best[i] <= 1:
+                yield self.pair(i, link[i])
+
+
+def _unlinked_pairs(buckets: DataFrame, sets: DataFrame, roots: DataFrame, percent: int, spanning: bool) -> DataFrame:
     """Pairs of sets that share a band, lie in different components so far, and may be alike by signature.
 
-    A pair that shares several bands is looked at in the first of them.  Only sets of similar size can be alike, so a bucket is cut into size classes, each set
-    visiting the next class up; what is still large is dealt into cells of bounded size.
+    A pair that shares several bands is looked at in the first of them.  Only sets of similar size
+    can be alike, so a bucket is cut into size classes, each set visiting the next class up; what is
+    still large is dealt into cells of bounded size.  With `spanning`, a cell gives only the pairs of
+    its maximum spanning forest, fewer than it has members.
     """
     ratio = percent / 100
     member = buckets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
@@ -154,28 +229,12 @@ def _unlinked_pairs(buckets: DataFrame, sets: DataFrame, roots: DataFrame, perce
         .agg(F.collect_list(F.struct("set_id", "root", "home", "block", "n_shingles", "signature")).alias("members"))
         .where("size(members) > 1")
     )
-    floor = ratio - MARGIN
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: set[tuple[int, int]] = set()
-            lists = batch.column("members")
-            every = lists.flatten()
-            ids, root, home, part, size = (every.field(i).to_numpy(zero_copy_only=False) for i in range(5))
-            signatures = np.frombuffer(b"".join(every.field(5).to_pylist()), np.uint8).reshape(-1, 4 * BANDS + BANDS * ROWS)
-            bands, lowest = np.ascontiguousarray(signatures[:, : 4 * BANDS]).view(np.uint32), signatures[:, 4 * BANDS :]
-            ends = np.cumsum(lists.value_lengths().to_numpy())
-            cells = zip(ends - lists.value_lengths().to_numpy(), ends, *(batch.column(c).to_pylist() for c in ("band", "one", "two")))
-            for first, last, band, one, two in cells:
-                at = np.arange(first, last)
-                for i in at[home[at]]:
-                    other = at[(root[at] != root[i]) & (~home[at] | (at > i)) & (np.minimum(size[at], size[i]) >= ratio * np.maximum(size[at], size[i]))]
-                    if one != two:
-                        other = other[part[other] != part[i]]
-                    if len(other):
-                        other = other[bands[i, (bands[other] == bands[i]).argmax(axis=1)] == band & 0xFFFFFFFF]
-                        alike = (lowest[other] == lowest[i]).mean(axis=1)
-                        found.update((min(ids[i], x), max(ids[i], x)) for x in ids[other[alike >= floor]].tolist())
+            for band, one, two, members in zip(*(batch.column(c) for c in ("band", "one", "two", "members"))):
+                cell = _Cell(members.values, band.as_py(), one != two, ratio)
+                found.update(cell.spanning_pairs() if spanning else cell.pairs())
             pairs = sorted(found)
             yield pa.RecordBatch.from_arrays([pa.array([int(p[i]) for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
@@ -197,7 +256,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     Equal sets are one node from the start, so exact copies cost nothing further.  Sets that
     share a band are first compared with the band's smallest set.  What these links leave apart
-    is compared by signature, and every link is confirmed on the full sets.
+    is compared by signature: first the most alike pairs that would join a bucket's members, then
+    all pairs that are still apart.  Every link is confirmed on the full sets.
     """
     if percent < 80:
         raise ValueError("the bands are laid out for a similarity of 80 percent or more")
@@ -208,10 +268,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     stars = stored(buckets.where("set_id > leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct(), "stars")
     links = stored(_confirmed(stars, docs, sets, shingle_words, percent), "links")
     roots = stored(connected_components(links, "a", "b"), "roots")
-    rest = stored(_unlinked_pairs(buckets, sets, roots, percent).join(stars, ["a", "b"], "left_anti"), "rest")
-    late = stored(_confirmed(rest, docs, sets, shingle_words, percent), "links")
-    if not late.isEmpty():
-        roots = stored(connected_components(links.union(late), "a", "b"), "roots")
+    seen = stars
+    for spanning in (True, False):
+        likely = stored(_unlinked_pairs(buckets, sets, roots, percent, spanning), "likely")
+        if likely.isEmpty():
+            break
+        rest = stored(likely.join(seen, ["a", "b"], "left_anti"), "rest")
+        late = stored(_confirmed(rest, docs, sets, shingle_words, percent), "links")
+        if not late.isEmpty():
+            links, seen = links.union(late), seen.union(rest)
+            roots = stored(connected_components(links, "a", "b"), "roots")
     lowest = sets.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     grouped = roots.withColumnRenamed("node", "set_id").join(lowest, "set_id")
     heads = grouped.groupBy("root").agg(F.min("first_id").alias("group_id"))

@@ -1,3 +1,4 @@
+import numpy as np
 from pyspark.sql import functions as F
 
 from gridledger.llm import near_duplicates as N
@@ -59,3 +60,19 @@ def test_components_of_a_long_path(spark):
     path = [(i, i + 1) for i in range(0, 40)] + [(100, 101), (7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(path, "a long, b long"), "a", "b")
     assert {tuple(r) for r in found.where(F.col("node") != F.col("root")).collect()} == {(i, 0) for i in range(1, 41)} | {(101, 100)}
+
+
+def test_parity_sketches_never_reject_alike_sets():
+    random = np.random.default_rng(5)
+    for shared in (8, 80, 800, 8_000, 80_000):
+        for _ in range(20):
+            values = random.integers(0, 2**63, shared + shared // 4, np.uint64)
+            one, two = values[: shared + shared // 8], np.concatenate([values[:shared], values[shared + shared // 8 :]])
+            differing = np.bitwise_count(N.parities(one) ^ N.parities(two)).sum()
+            assert differing <= N.most_differing_bits(np.array([len(one) + len(two)]), 0.8)[0]
+
+
+def test_unlike_sets_of_usual_size_differ_in_more_bits():
+    values = np.random.default_rng(6).integers(0, 2**63, 400, np.uint64)
+    differing = np.bitwise_count(N.parities(values[:300]) ^ N.parities(values[100:])).sum()
+    assert differing > N.most_differing_bits(np.array([600]), 0.8)[0]
