@@ -133,6 +133,17 @@ def top_generators_report(
     return reports.top_generators_report(month_layers(spark, folder, month).gold_top_generators, month, n)
 
 
+def publish_month_reports(spark: SparkSession, folder: str, month: str = config.DEFAULT_REPORT_MONTH) -> DataFrame:
+    """Store the monthly tables, then publish one month's three reports from them alone."""
+    lay = layers(spark, folder)
+    root = new_run_root(spark, "reports")
+    T.overwrite_partitions(spark, lay.gold_price_summary, root, T.GOLD_PRICE_SUMMARY)
+    T.overwrite_partitions(spark, lay.gold_generation_mix, root, T.GOLD_GENERATION_MIX)
+    T.overwrite_partitions(spark, lay.gold_top_generators, root, T.GOLD_TOP_GENERATORS)
+    pipeline.publish_month_reports(spark, root, month)
+    return T.read_table(spark, root, T.PUBLISHED_REPORTS)
+
+
 # Table-maintaining runs ------------------------------------------------------------------
 
 
@@ -237,6 +248,11 @@ def feed_register_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return checks.feed_register_mismatches(lay.deduplicated_dispatch, lay.silver_generators)
 
 
+def register_grain_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Units whose lines disagree within one register snapshot."""
+    return checks.register_grain_conflicts(layers(spark, folder).raw_register)
+
+
 def register_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     lay = layers(spark, folder)
     return checks.register_snapshot_diff(lay.raw_register, lay.feed_files)
@@ -307,6 +323,11 @@ def region_price_spread(spark: SparkSession, folder: str) -> DataFrame:
     return prices.region_price_spread(layers(spark, folder).silver_prices)
 
 
+def region_interconnector_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled generation minus demand per interval and region, and over the market."""
+    return prices.region_interconnector_balance(layers(spark, folder).silver_prices)
+
+
 # Unit and energy analytics ---------------------------------------------------------------
 
 

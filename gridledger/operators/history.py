@@ -12,6 +12,21 @@ ATTRIBUTES = ("station_name", "fuel_type", "region_id", "registered_capacity_mw"
 LINEAGE = ("source_file_name", "source_file_path", "ingestion_timestamp")
 
 
+def preference() -> list[F.Column]:
+    """Order in which a unit's conflicting lines of one snapshot are preferred, NULLs lowest."""
+    return [
+        F.col(c).desc_nulls_last()
+        for c in ("registered_capacity_mw", "station_name", "owner", "fuel_type", "region_id")
+    ]
+
+
+def valid_register_lines(bronze_register: DataFrame) -> DataFrame:
+    """Well-formed lines with a unit id, trimmed and upper-cased; other values stay as sent."""
+    return bronze_register.where(F.col("_corrupt_record").isNull() & ~is_blank("duid")).withColumn(
+        "duid", canonical_code("duid")
+    )
+
+
 def register_snapshots(bronze_register: DataFrame) -> DataFrame:
     """One row per (snapshot file, unit).
 
@@ -19,14 +34,9 @@ def register_snapshots(bronze_register: DataFrame) -> DataFrame:
     values stay as sent.  When a file lists a unit twice, the greatest
     (capacity, station name, owner, fuel, region) wins, NULLs lowest.
     """
-    valid = bronze_register.where(F.col("_corrupt_record").isNull() & ~is_blank("duid")).withColumn(
-        "duid", canonical_code("duid")
+    return keep_first(valid_register_lines(bronze_register), ["source_file_path", "duid"], preference()).select(
+        "duid", *ATTRIBUTES, *LINEAGE
     )
-    order = [
-        F.col(c).desc_nulls_last()
-        for c in ("registered_capacity_mw", "station_name", "owner", "fuel_type", "region_id")
-    ]
-    return keep_first(valid, ["source_file_path", "duid"], order).select("duid", *ATTRIBUTES, *LINEAGE)
 
 
 def _same_attributes(prev: str) -> F.Column:

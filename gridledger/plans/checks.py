@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from gridledger import config
 from gridledger.functions import canonical_code, is_blank, landing_source, report_month, round_half_up, trading_day
-from gridledger.operators.history import ATTRIBUTES, register_snapshots
+from gridledger.operators.history import ATTRIBUTES, preference, register_snapshots, valid_register_lines
 from gridledger.plans.silver import valid_dispatch, valid_prices
 
 DEFAULT_FIRST_DAY = dt.date(2024, 7, 29)
@@ -141,6 +141,29 @@ def feed_register_mismatches(deduplicated_dispatch: DataFrame, silver_generators
     )
 
 
+def register_grain_conflicts(raw_register: DataFrame) -> DataFrame:
+    """Units for which one snapshot holds lines that disagree: a row per distinct set of values.
+
+    Sets are numbered in the order in which the register history prefers them, so position 1
+    is the one it keeps.  ``decides_current`` marks conflicts in the unit's last snapshot, on
+    which its current register row depends.  Repeated equal lines count as ``copies`` only.
+    """
+    arrival = F.struct("ingestion_timestamp", "source_file_name", "source_file_path")
+    sets = (
+        valid_register_lines(raw_register)
+        .groupBy("file_id", "duid", *ATTRIBUTES, arrival.alias("arrival"))
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    in_file = Window.partitionBy("duid", "file_id")
+    return (
+        sets.withColumn("decides_current", F.col("arrival") == F.max("arrival").over(Window.partitionBy("duid")))
+        .withColumn("sets", F.count(F.lit(1)).over(in_file))
+        .withColumn("position", F.row_number().over(in_file.orderBy(*preference())))
+        .where("sets > 1")
+        .select("file_id", "duid", "position", *ATTRIBUTES, "copies", "decides_current")
+    )
+
+
 def register_snapshot_diff(bronze_register: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Units added, removed or changed between consecutive snapshots of each landing folder."""
     snapshots = feed_files.where(F.col("feed") == config.FEED_REGISTER).select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridledger import config
 from gridledger.functions import report_month
-from gridledger.plans import gold, quality, silver
+from gridledger.plans import gold, quality, reports, silver
 from gridledger.plans.runtime import RunTime
 from gridledger.sources import tables as T
 from gridledger.sources.feeds import LandedBatch, bronze_dispatch_rows, bronze_price_rows, bronze_register_rows
@@ -181,3 +181,13 @@ __all__ = [
     "write_quarantine",
     "config",
 ]
+
+
+def publish_month_reports(spark: SparkSession, root: str, month: str) -> int:
+    """Replace one month of the published reports, read from that month of the stored monthly tables.
+
+    Returns the number of rows published.  Other months keep their files.
+    """
+    monthly = (T.GOLD_PRICE_SUMMARY, T.GOLD_GENERATION_MIX, T.GOLD_TOP_GENERATORS)
+    rows = reports.month_reports(*(T.read_table(spark, root, table, [month]) for table in monthly), month)
+    return T.overwrite_partitions(spark, rows, root, T.PUBLISHED_REPORTS, [month])

@@ -302,6 +302,27 @@ def region_price_spread(silver_prices: DataFrame) -> DataFrame:
     )
 
 
+def region_interconnector_balance(silver_prices: DataFrame) -> DataFrame:
+    """Per interval, each region's scheduled generation minus demand, and their sum.
+
+    A positive balance is power to export, a negative one must be imported.  Regions without
+    both values are NULL and left out of the sum; ``regions_counted`` tells how many are in it.
+    """
+    surplus = F.col("scheduled_generation_mw") - F.col("total_demand_mw")
+    nets = {region: f"{region.lower()}_net_mw" for region in config.REGIONS}
+    balances = silver_prices.groupBy("interval_datetime").agg(
+        *[F.max(F.when(F.col("region_id") == region, surplus)).alias(name) for region, name in nets.items()]
+    )
+    counted = sum((F.col(name).isNotNull().cast("int") for name in nets.values()), F.lit(0))
+    total = sum((F.coalesce(F.col(name), F.lit(0.0)) for name in nets.values()), F.lit(0.0))
+    return balances.select(
+        "interval_datetime",
+        *[round_half_up(name, 3).alias(name) for name in nets.values()],
+        F.when(counted > 0, round_half_up(total, 3)).alias("market_net_mw"),
+        counted.alias("regions_counted"),
+    )
+
+
 def intraday_price_volatility(silver_prices: DataFrame, jump: float = config.JUMP_THRESHOLD) -> DataFrame:
     """Per region and day: price standard deviation and jumps between consecutive intervals.
 

@@ -67,6 +67,30 @@ def generation_mix_report(
     )
 
 
+def month_reports(price_summary: DataFrame, generation_mix: DataFrame, top_generators: DataFrame, month: str) -> DataFrame:
+    """The three reports of one month in one table, each row with its place in its report.
+
+    Places are numbered over report rows only: a few per region, and the top units.
+    """
+    by_region = F.col("region_id").asc_nulls_first()
+    by_share = [by_region, F.col("percentage_of_total_dispatch").desc_nulls_last(), F.col("fuel_category").asc_nulls_first()]
+    parts = {
+        "regional_price_report": regional_price_report(price_summary, month).withColumn(
+            "position", F.row_number().over(Window.orderBy(by_region))
+        ),
+        "generation_mix_report": generation_mix_report(generation_mix, month).withColumn(
+            "position", F.row_number().over(Window.orderBy(*by_share))
+        ),
+        "top_generators_report": top_generators_report(top_generators, month).withColumnRenamed("rank", "position"),
+    }
+    prices, mix, top = (rows.withColumn("report", F.lit(name)) for name, rows in parts.items())
+    return (
+        prices.unionByName(mix, allowMissingColumns=True)
+        .unionByName(top, allowMissingColumns=True)
+        .withColumn("report_month", F.lit(month))
+    )
+
+
 def top_generators_report(
     gold_top_generators: DataFrame, month: str = config.DEFAULT_REPORT_MONTH, n: int = config.DEFAULT_TOP_N
 ) -> DataFrame:

@@ -109,6 +109,12 @@ GOLD_PRICE_SUMMARY = struct(
     "intervals_count_above_price_cap bigint, intervals_count_below_floor_price bigint, "
     f"{TRANSFORMED}"
 )
+PUBLISHED_REPORTS = struct(
+    "report_month string, report string, position int, region_id string, avg_rrp double, min_rrp double, "
+    "max_rrp double, intervals_count_above_price_cap bigint, intervals_count_below_floor_price bigint, "
+    "fuel_category string, total_dispatch_mwh double, percentage_of_total_dispatch double, "
+    "station_name string, owner string, fuel_type string, capacity_factor_pct double"
+)
 GOLD_GENERATION_MIX = struct(
     f"report_month string, region_id string, fuel_type string, total_dispatch_mwh double, {TRANSFORMED}"
 )

@@ -43,6 +43,7 @@ QUARANTINE = Table("quarantine", schemas.QUARANTINE_TABLE, "interval_date")
 GOLD_PRICE_SUMMARY = Table("gold.regional_price_summary", schemas.GOLD_PRICE_SUMMARY, "report_month")
 GOLD_GENERATION_MIX = Table("gold.generation_mix", schemas.GOLD_GENERATION_MIX, "report_month")
 GOLD_TOP_GENERATORS = Table("gold.top_generators", schemas.GOLD_TOP_GENERATORS, "report_month")
+PUBLISHED_REPORTS = Table("published.month_reports", schemas.PUBLISHED_REPORTS, "report_month")
 
 ALL_TABLES = (
     BRONZE_PRICES,
