@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger import config, schemas
-from gridledger.plans import checks, energy, files, pipeline, prices, reports, units
+from gridledger.plans import checks, corrections, energy, files, pipeline, prices, reports, units
 from gridledger.plans.layers import Layers
 from gridledger.session import new_run_root, use_market_session
 from gridledger.sources import feeds
@@ -323,6 +323,15 @@ def region_price_spread(spark: SparkSession, folder: str) -> DataFrame:
     return prices.region_price_spread(layers(spark, folder).silver_prices)
 
 
+def late_correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How corrections that landed after a month's first full load changed its energy and mean price."""
+    lay = layers(spark, folder)
+    revisions = feeds.price_revision_rows(spark.read.parquet(f"{folder}/price_revision_feed.parquet"))
+    return corrections.late_correction_impact(
+        lay.bronze_prices, revisions, lay.bronze_dispatch, lay.silver_generators, lay.run_ts
+    )
+
+
 def region_interconnector_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled generation minus demand per interval and region, and over the market."""
     return prices.region_interconnector_balance(layers(spark, folder).silver_prices)

@@ -87,6 +87,22 @@ def bronze_price_rows(batch: LandedBatch) -> DataFrame:
     )
 
 
+def price_revision_rows(revisions: DataFrame) -> DataFrame:
+    """Lines of price correction files in the raw price table's form; they carry their own file columns."""
+    return revisions.select(
+        "interval_datetime",
+        "region_id",
+        "rrp",
+        "total_demand_mw",
+        "scheduled_generation_mw",
+        interval_date("interval_datetime").alias("interval_date"),
+        F.col("file_name").alias("source_file_name"),
+        F.col("file_path").alias("source_file_path"),
+        F.col("landed_at").alias("ingestion_timestamp"),
+        F.col("bad_record").alias("_corrupt_record"),
+    )
+
+
 def bronze_dispatch_rows(batch: LandedBatch) -> DataFrame:
     """Raw unit dispatch rows with lineage, exactly as sent."""
     rows = _with_manifest(batch.dispatch_feed, batch.feed_files, config.FEED_DISPATCH)
