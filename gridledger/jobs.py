@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger import config, schemas
+from gridledger.functions import interval_date
 from gridledger.plans import checks, corrections, energy, files, pipeline, prices, reports, units
 from gridledger.plans.layers import Layers
 from gridledger.session import new_run_root, use_market_session
@@ -225,7 +226,9 @@ def column_null_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     lay = layers(spark, folder)
-    return checks.row_counts_by_day(lay.raw_prices, lay.raw_dispatch, lay.silver_prices, lay.silver_dispatch)
+    # The register adds no rows, so clean dispatch is counted before it is joined.
+    clean = lay.deduplicated_dispatch.withColumn("interval_date", interval_date("interval_datetime"))
+    return checks.row_counts_by_day(lay.raw_prices, lay.raw_dispatch, lay.silver_prices, clean)
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
