@@ -27,20 +27,36 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.select(F.col("v").alias("u"), F.col("low").alias("v")).union(joined.select("u", F.col("low").alias("v")))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is either linked to one smaller node or only to larger ones."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up")).union(edges.select("v", F.lit(0)))
+    degrees = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.count("*").alias("all"))
+    return degrees.where("ups > 1 or (ups = 1 and all > 1)").agg(F.count("*")).first()[0] == 0
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Return (node, root) for every node of an edge list, root being its component's smallest node.
 
     Each pass moves edges towards stars around the smallest nodes; the passes end when
-    one changes nothing.  Edges with a null end or from a node to itself are ignored.  Every
+    only such stars are left.  Edges with a null end or from a node to itself are ignored.  Every
     pass is written to the shared folder, so a lost executor costs one pass at most.
     """
-    current = stored(edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u != v").distinct(), "edges")
-    state = None
-    while True:
-        mark = current.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if mark == state or not mark[0]:
-            return current.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
-                current.select(F.col("v").alias("node"), F.col("v").alias("root"))
-            ).distinct()
-        state = mark
+    ends = edges.where(F.col(left) != F.col(right))
+    current = stored(ends.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v")).distinct(), "edges")
+    while not _are_stars(current):
         current = stored(_small_star(_large_star(current)).where("u != v").distinct(), "edges")
+    return current.select(F.col("u").alias("node"), F.col("v").alias("root")).union(current.select("v", "v").distinct())
+
+
+def joined_components(roots: DataFrame, edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Update (node, root) rows of connected_components by further edges.
+
+    Only the roots that the new edges link are searched again, not all earlier edges.
+    """
+    ends = edges.select(F.col(left).alias("node")).union(edges.select(right)).where("node is not null").distinct()
+    known = stored(roots.union(ends.join(roots, "node", "left_anti").select("node", F.col("node").alias("root"))), "known")
+    between = edges
+    for end in (left, right):
+        between = between.join(known.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end)
+    moved = connected_components(between, f"{left}_root", f"{right}_root").select(F.col("node").alias("root"), F.col("root").alias("moved"))
+    return known.join(moved, "root", "left").select("node", F.coalesce("moved", "root").alias("root"))

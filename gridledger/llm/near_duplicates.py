@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm import vectors as V
-from gridledger.llm.components import connected_components
+from gridledger.llm.components import connected_components, joined_components
 from gridledger.llm.storage import hinted, stored
 
 #: Two texts of similarity 0.8 share no band with a chance of (1 - 0.8 ** 6) ** 50, about 3e-7.
@@ -276,8 +276,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         rest = stored(likely.join(seen, ["a", "b"], "left_anti"), "rest")
         late = stored(_confirmed(rest, docs, sets, shingle_words, percent), "links")
         if not late.isEmpty():
-            links, seen = links.union(late), seen.union(rest)
-            roots = stored(connected_components(links, "a", "b"), "roots")
+            seen = seen.union(rest)
+            roots = stored(joined_components(roots, late, "a", "b"), "roots")
     lowest = sets.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     grouped = roots.withColumnRenamed("node", "set_id").join(lowest, "set_id")
     heads = grouped.groupBy("root").agg(F.min("first_id").alias("group_id"))

@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from gridledger.llm import near_duplicates as N
-from gridledger.llm.components import connected_components
+from gridledger.llm.components import connected_components, joined_components
 from llm.texts import ODD, documents, prose
 
 
@@ -76,3 +76,26 @@ def test_unlike_sets_of_usual_size_differ_in_more_bits():
     values = np.random.default_rng(6).integers(0, 2**63, 400, np.uint64)
     differing = np.bitwise_count(N.parities(values[:300]) ^ N.parities(values[100:])).sum()
     assert differing > N.most_differing_bits(np.array([600]), 0.8)[0]
+
+
+def _components_of(edges):
+    groups = {}
+    for a, b in edges:
+        if a is not None and b is not None and a != b:
+            merged = groups.get(a, {a}) | groups.get(b, {b})
+            groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
+def test_components_of_chains_stars_and_later_edges(spark):
+    chain = [(i, i + 1) for i in range(40, 60)]
+    star = [(7, i) for i in range(8, 20)]
+    first = chain + star + star[:3] + [(70, 71), (5, 5), (None, 3)]
+    later = [(60, 19), (71, 90), (91, 92), (92, 91), (8, 9), (93, 93)]
+    frames = [spark.createDataFrame(edges, "a long, b long") for edges in (first, later)]
+    roots = connected_components(frames[0], "a", "b")
+    assert sorted(map(tuple, roots.collect())) == sorted(_components_of(first).items())
+    joined = {r.node: r.root for r in joined_components(roots, frames[1], "a", "b").collect()}
+    assert {n: r for n, r in joined.items() if n != 93} == _components_of(first + later)
+    assert joined_components(roots, frames[1].limit(0), "a", "b").count() == roots.count()
+    assert connected_components(frames[1].limit(0), "a", "b").isEmpty()
