@@ -44,6 +44,9 @@ FEED_REGISTER = "reference_generators"
 FEEDS = (FEED_DISPATCH, FEED_PRICES, FEED_REGISTER)
 DAILY_FEEDS = (FEED_DISPATCH, FEED_PRICES)
 
+# The address that each dispatch mailbox's own files come from.
+DISPATCH_SENDER = "dispatch-feed@{mailbox}.meterline.example"
+
 # Report defaults.
 DEFAULT_REPORT_MONTH = "2024-08"
 DEFAULT_TOP_N = 10

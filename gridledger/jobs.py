@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridledger import config, schemas
 from gridledger.functions import interval_date
-from gridledger.plans import checks, corrections, energy, files, pipeline, prices, reports, units
+from gridledger.plans import checks, corrections, energy, files, pipeline, prices, reports, units, withdrawals
 from gridledger.plans.layers import Layers
 from gridledger.session import new_run_root, use_market_session
 from gridledger.sources import feeds
@@ -162,6 +162,12 @@ def _loaded_root(spark: SparkSession, folder: str) -> tuple[Layers, str]:
     return lay, root
 
 
+def withdraw_unexpected_mail(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landing, then take out the dispatch files mailed by unexpected senders."""
+    lay, root = _loaded_root(spark, folder)
+    return withdrawals.withdraw_unexpected_mail(spark, root, lay.run_ts)
+
+
 def reload_silver_days(spark: SparkSession, folder: str, days=pipeline.DEFAULT_RELOAD_DAYS) -> DataFrame:
     """Load the landing, then rewrite the clean day partitions of ``days`` alone; returns those days."""
     lay, root = _loaded_root(spark, folder)

@@ -72,6 +72,14 @@ def reload_silver_days(spark: SparkSession, root: str, days: Iterable, run_ts: R
         return
     prices = silver.silver_prices(T.read_table(spark, root, T.BRONZE_PRICES, days), run_ts)
     T.overwrite_partitions(spark, prices, root, T.SILVER_PRICES, days)
+    reload_dispatch_days(spark, root, days, run_ts)
+
+
+def reload_dispatch_days(spark: SparkSession, root: str, days: Iterable, run_ts: RunTime) -> None:
+    """Rewrite the clean dispatch partitions of ``days`` alone."""
+    days = [d for d in days if d is not None]
+    if not days:
+        return
     generators = T.read_table(spark, root, T.SILVER_GENERATORS)
     dispatch = silver.silver_dispatch(T.read_table(spark, root, T.BRONZE_DISPATCH, days), generators, run_ts)
     dispatch = T.guard_not_null(dispatch, ["duid"], T.SILVER_DISPATCH.name)
@@ -88,7 +96,7 @@ def write_quarantine(spark: SparkSession, root: str, days: Iterable, feed_files:
         register = register.limit(0)
     rejects = quality.quarantine_rows(prices, dispatch, register, feed_files)
     rejects = rejects.withColumn("interval_date", F.to_date("interval_datetime"))
-    T.overwrite_partitions(spark, rejects, root, T.QUARANTINE)
+    T.overwrite_partitions(spark, rejects, root, T.QUARANTINE, days)
 
 
 def _month_days(df: DataFrame, months: list[str]) -> DataFrame:

@@ -23,6 +23,10 @@ from pyspark.sql import types as T
 from gridledger import schemas
 
 
+#: Spark's folder name for rows whose partition column is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 @dataclass(frozen=True)
 class Table:
     """A layer table: its name, schema and partition column."""
@@ -33,6 +37,8 @@ class Table:
 
 
 LANDED_FILES = Table("bronze.feed_files", schemas.FEED_FILES)
+WITHDRAWN_FILES = Table("withdrawn.feed_files", schemas.FEED_FILES)
+WITHDRAWN_DISPATCH = Table("withdrawn.unit_dispatch", schemas.BRONZE_DISPATCH, "interval_date")
 BRONZE_PRICES = Table("bronze.dispatch_intervals", schemas.BRONZE_PRICES, "interval_date")
 BRONZE_DISPATCH = Table("bronze.unit_dispatch", schemas.BRONZE_DISPATCH, "interval_date")
 BRONZE_REGISTER = Table("bronze.reference_generators", schemas.BRONZE_REGISTER)
@@ -118,13 +124,16 @@ def _writer(df: DataFrame, table: Table):
 def append_new_files(spark: SparkSession, df: DataFrame, root: str, table: Table) -> int:
     """Append raw rows of files whose ``source_file_path`` the table does not hold yet.
 
+    Files that were withdrawn stay out.
+
     The days that the incoming rows fall on are collected, one value per day, so the check reads
     one column of those day folders alone.  Returns the number of rows added.
     """
     incoming = _conform(df, table)
     days = [r[0] for r in incoming.select(table.partition).distinct().collect()] if table.partition else None
     existing = read_table(spark, root, table, days)
-    loaded = existing.select("source_file_path").distinct()
+    withdrawn = read_table(spark, root, WITHDRAWN_FILES).select("file_path")
+    loaded = existing.select("source_file_path").union(withdrawn).distinct()
     fresh = incoming.join(loaded, "source_file_path", "left_anti").select(*schemas.names(table.schema))
     counter = Observation()
     fresh = fresh.observe(counter, F.count(F.lit(1)).alias("rows"))
@@ -158,7 +167,7 @@ def overwrite_partitions(
     out = _conform(df, table).observe(
         counter,
         F.count(F.lit(1)).alias("rows"),
-        F.collect_set(F.col(table.partition).cast("string")).alias("written"),
+        F.collect_set(F.coalesce(F.col(table.partition).cast("string"), F.lit(NULL_PARTITION))).alias("written"),
     )
     (
         _writer(out, table)
@@ -170,14 +179,14 @@ def overwrite_partitions(
     result = _observed(counter, {"rows": 0, "written": []})
     if partitions is not None:
         written = set(result["written"])
-        empty = sorted({str(p) for p in partitions if p is not None} - written)
+        empty = sorted({NULL_PARTITION if p is None else str(p) for p in partitions} - written)
         if empty:
             clear_partitions(spark, root, table, empty)
     return int(result["rows"])
 
 
 def clear_partitions(spark: SparkSession, root: str, table: Table, values: list[str]) -> None:
-    """Empty the given partitions with a static ``INSERT OVERWRITE`` of no rows."""
+    """Empty those of the given partitions that exist, with a static ``INSERT OVERWRITE`` of no rows."""
     name = f"gridledger_clear_{uuid.uuid4().hex[:12]}"
     data_cols = [f for f in table.schema.fields if f.name != table.partition]
     part_field = next(f for f in table.schema.fields if f.name == table.partition)
@@ -192,9 +201,11 @@ def clear_partitions(spark: SparkSession, root: str, table: Table, values: list[
     try:
         spark.catalog.recoverPartitions(name)
         literal = "DATE" if isinstance(part_field.dataType, T.DateType) else ""
-        for value in values:
+        existing = {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        for value in existing.intersection(values):
+            constant = "NULL" if value == NULL_PARTITION else f"{literal}'{value}'"
             spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{part_field.name}` = {literal}'{value}') "
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{part_field.name}` = {constant}) "
                 f"SELECT * FROM {empty}"
             )
     finally:
