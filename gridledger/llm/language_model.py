@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -245,8 +246,8 @@ def score_texts(docs: DataFrame, model: DataFrame, known: Counts) -> DataFrame:
         return [x.astype(k).tobytes() for x, k in zip((own, *totals), kinds)]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = shared.value
-        for block in _blocks(batches):
+        common, part = shared.value, TaskContext.get().partitionId()
+        for number, block in enumerate(_blocks(batches)):
             counts = common.of(block.word)
             plain, ends = counts >= 0, block.word == END
             final = np.where(plain & (counts > 0), 1, 0)
@@ -256,7 +257,8 @@ def score_texts(docs: DataFrame, model: DataFrame, known: Counts) -> DataFrame:
             order = np.lexsort((block.text, block.before, block.word))
             word, before, text = block.word[order], block.before[order], block.text[order]
             shard = common.shard(word, before)
-            name = int(V.mix((V.mix(word[:1000]) * V.keys(len(word[:1000]), 307)).sum(keepdims=True) + np.uint64(len(word))).view(np.int64)[0]) ^ hash(tuple(block.ids.to_pylist()))
+            # Equal blocks differ by their places. The texts are in the name so that a task retried on rows in another order can't mix two blocks.
+            name = hash((part, number, int(V.mix((V.mix(word) * V.keys(len(word), 307)).sum(keepdims=True))[0]), *block.ids.to_pylist()))
             rows = []
             for s in range(common.shards):
                 at = np.flatnonzero(shard == s)

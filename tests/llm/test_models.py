@@ -102,6 +102,13 @@ def test_language_model_equals_plain_counts(spark, monkeypatch, shard_tokens):
         assert row.score == pytest.approx(exact, rel=0.02, abs=0.02)
 
 
+def test_repeated_texts_are_scored_each(spark):
+    docs = documents(spark, [prose(1, 20), prose(2, 30)])
+    model, known = language_model.fit_language_model(docs)
+    once, twice = (sorted(map(tuple, language_model.score_texts(d, model, known).collect())) for d in (docs, docs.union(docs)))
+    assert twice == sorted(once * 2)
+
+
 def test_language_model_of_nothing(spark):
     docs = documents(spark, ["some text"])
     assert language_model.language_model_scores(docs.where("false")).count() == 0
