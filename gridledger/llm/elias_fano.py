@@ -43,6 +43,7 @@ class EliasFano:
         self.low = buffer[_HEAD.size + unary :]
         #: Zeros up to the end of each word of the unary part.
         self.zeros = np.cumsum(64 - np.bitwise_count(self.unary).astype(np.int64))
+        self.ones = 64 * np.arange(1, len(self.unary) + 1) - self.zeros
 
     @staticmethod
     def pack(values: np.ndarray, universe: int) -> bytes:
@@ -62,6 +63,18 @@ class EliasFano:
         inside = (np.cumsum(1 - flags, axis=1, dtype=np.uint8) >= rest[:, None]).argmax(axis=1)
         return np.where(high > 0, word * 64 + inside + 1 - high, 0)
 
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The elements at some places."""
+        out = np.empty(len(places), np.int64)
+        for at in range(0, len(places), _AT_ONCE):
+            part = places[at : at + _AT_ONCE]
+            word = np.searchsorted(self.ones, part, "right")
+            rest = part - np.where(word > 0, self.ones[word - 1], 0)
+            flags = np.unpackbits(self.unary[word].view(np.uint8), bitorder="little").reshape(-1, 64)
+            inside = (np.cumsum(flags, axis=1, dtype=np.uint8) > rest[:, None]).argmax(axis=1)
+            out[at : at + _AT_ONCE] = ((word * 64 + inside - part) << self.bits) | take_bits(self.low, part, self.bits).astype(np.int64)
+        return out
+
     def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each value, the place of the first element that isn't smaller, and whether it is equal."""
         places, equal = np.empty(len(wanted), np.int64), np.zeros(len(wanted), bool)

@@ -1,13 +1,15 @@
-"""A bigram language model in Elias-Fano tries, dealt over the cluster by the predicted word.
+"""A trigram language model in Elias-Fano tries, dealt over the cluster by the predicted word.
 
-With c for counts in the training texts, P(w) = (c(w) + 1) / (N + V + 1) and a weight m,
+With c for counts in the training texts, P(w) = (c(w) + 1) / (N + V + 1), a weight m, and a weight b(v),
 
-    P(w | v) = (c(v, w) + m P(w)) / (c(v) + m)
+    P(w | u v) = (c(u, v, w) + b(v) (c(v, w) + m P(w))) / (c(u, v) + b(v) (c(v) + m))
 
-so a text's log probability is a sum in which each part needs the counts of one word.  The trie of a
-shard holds some words and, below each, the words seen before it.  The tokens of the texts go to the
-shards in compact blocks, and sums per text come back.  Words that hold a large share of all tokens
-are few; their counts are broadcast and the words before them are dealt over all shards.
+so a word backs off to the pairs, and from them to the single words, where the longer context is rare.
+The numerator needs counts of w and what precedes it, the denominator those of v, so a text's log
+probability is a sum in which each part needs the counts of one word.  The trie of a shard holds some
+words, below each the words seen before it, and below these the words before them.  The tokens of the
+texts go to the shards in compact blocks, and sums per text come back.  Words that hold a large share
+of all tokens are few; their counts are broadcast and the words before them are dealt over all shards.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ from gridledger.llm.storage import stored
 
 #: Weight of a word's overall probability against the counts after its predecessor.
 WEIGHT = 100.0
+#: b(v): weight of the counts after one word against those after two.  Beyond the least count of a
+#: frequent word it falls, so that the pairs after very common words don't outweigh the triples.
+PAIR_WEIGHT = 0.05
 #: A word with at least this share of the tokens is frequent: there can't be more than 10,000.
 FREQUENT = 1e-4
 #: Training tokens in a shard, on average, and words in a block of texts.
@@ -36,7 +41,9 @@ SHARD_TOKENS, BLOCK_WORDS = 2_500_000, 800_000
 
 #: Words are known by 56 bits of their hash, preceding words by 32.
 START, END = np.uint64(1), np.uint64(2)
-_WORD_BITS, _LEVELS = 56, 256
+_WORD_BITS = 56
+#: Columns of dealt n-grams, each level with the number of entries below it.
+_GRAMS = {"words": np.uint64, "pairs": np.uint32, "before": np.uint32, "triples": np.uint32, "earlier": np.uint32, "times": np.uint32}
 
 
 def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -49,10 +56,11 @@ def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass
 class Block:
-    """The tokens of some texts: each with the one before it and the number of its text."""
+    """The tokens of some texts: each with the two before it and the number of its text."""
 
     word: np.ndarray
     before: np.ndarray
+    earlier: np.ndarray
     text: np.ndarray
     ids: pa.Array
 
@@ -64,23 +72,24 @@ class Block:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     """Gather texts until they have BLOCK_WORDS words, and at most 60,000 of them."""
-    words, before, numbers, ids, count, size = [], [], [], [], 0, 0
+    words, before, earlier, numbers, ids, count, size = [], [], [], [], [], 0, 0
 
     def block() -> Block:
-        return Block(np.concatenate(words), np.concatenate(before), np.concatenate(numbers), pa.concat_arrays(ids))
+        return Block(*(np.concatenate(x) for x in (words, before, earlier, numbers)), pa.concat_arrays(ids))
 
     for batch in batches:
         ids.append(batch.column("doc_id"))
         for hashes, offsets in tokens(batch.column("text")):
-            previous = np.empty(len(hashes), np.uint64)
-            previous[1:], previous[offsets[:-1]] = hashes[:-1], START
             words.append(hashes)
-            before.append(previous.astype(np.uint32))
+            for last, found in ((words, before), (before, earlier)):
+                previous = np.empty(len(hashes), np.uint32)
+                previous[1:], previous[offsets[:-1]] = last[-1][:-1].astype(np.uint32), START
+                found.append(previous)
             numbers.append(np.repeat(np.arange(count, count + len(offsets) - 1, dtype=np.uint16), np.diff(offsets)))
             count, size = count + len(offsets) - 1, size + len(hashes)
         if size >= BLOCK_WORDS or count + V.BATCH_ROWS > 60_000:
             yield block()
-            words, before, numbers, ids, count, size = [], [], [], [], 0, 0
+            words, before, earlier, numbers, ids, count, size = [], [], [], [], [], 0, 0
     if ids and words:
         yield block()
 
@@ -95,6 +104,16 @@ def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(new)))
 
 
+def _nested(word: np.ndarray, before: np.ndarray, earlier: np.ndarray) -> list[np.ndarray]:
+    """The columns _GRAMS of sorted tokens."""
+    first, times = _runs(word, before, earlier)
+    word, before, earlier = word[first], before[first], earlier[first]
+    first, triples = _runs(word, before)
+    word, before = word[first], before[first]
+    first, pairs = _runs(word)
+    return [x.astype(kind) for x, kind in zip((word[first], pairs, before, triples, earlier, times), _GRAMS.values())]
+
+
 @dataclass
 class Counts:
     """What every shard needs to know: totals, and the counts of frequent words and of END."""
@@ -105,6 +124,23 @@ class Counts:
     frequent: np.ndarray
     counts: np.ndarray
 
+    def __post_init__(self) -> None:
+        """Prepare b(v) by the 32 bits by which preceding words are known."""
+        least = FREQUENT * self.tokens
+        names, counts = np.append(self.frequent, START).astype(np.uint32), np.append(self.counts, self.texts)
+        self._names, first = np.unique(names, return_index=True)
+        self._weights = PAIR_WEIGHT * np.where(counts > least, least / np.maximum(counts, 1), 1)[first]
+
+    def pair_weight(self, words: np.ndarray) -> np.ndarray:
+        """b(v) of words that are known by 32 bits."""
+        at = np.minimum(np.searchsorted(self._names, words), len(self._names) - 1)
+        return np.where(self._names[at] == words, self._weights[at], PAIR_WEIGHT)
+
+    @property
+    def start(self) -> float:
+        """The denominator of a text's first word."""
+        return self.texts + float(self.pair_weight(np.array([START], np.uint32))[0]) * (self.texts + WEIGHT)
+
     @property
     def shards(self) -> int:
         return self.tokens // SHARD_TOKENS + 1
@@ -124,64 +160,77 @@ class Counts:
         return (counts + 1) / (self.tokens + self.words + 1)
 
 
-class Trie:
-    """One shard: words with their counts, and below each the words before it with a quantised value.
+def _short(counts: np.ndarray) -> np.ndarray:
+    """Counts as the upper halves of 32-bit floats: exact up to 256, then within 0.4 %."""
+    return ((counts.astype("<f4").view("<u4") + np.uint32(0x8000)) >> np.uint32(16)).astype("<u2")
 
-    The value is log10(c(v, w) + m P(w)), one of 256 levels.  A pair is kept as its word's number and the
-    preceding word, so all pairs form one ascending sequence, and a search in it starts from the word.
-    """
 
-    _HEAD = struct.Struct("<QQQ")
+class Level:
+    """Words below those of the level above: entry i there has the places from pointer i up to pointer i + 1 here."""
+
+    def __init__(self, pointers: np.ndarray, words: np.ndarray, counts: np.ndarray):
+        self.pointers, self.words, self.counts = EliasFano(pointers), words.view("<u4"), counts.view("<u2")
+
+    @staticmethod
+    def pack(lengths: np.ndarray, words: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        """Pack the runs of ascending words that belong to each entry above."""
+        ends = np.append(0, np.cumsum(lengths)).astype(np.uint64)
+        return [EliasFano.pack(ends, len(words) + 1), words.astype("<u4").tobytes(), _short(counts).tobytes()]
+
+    def find(self, above: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place and count of each wanted word below an entry; -1 and 0 if it isn't there, or the entry is -1."""
+        places, counts = np.full(len(wanted), -1), np.zeros(len(wanted))
+        asked = np.flatnonzero(above >= 0)
+        entries, own = np.unique(above[asked], return_inverse=True)
+        left, end, wanted = self.pointers.at(entries)[own], self.pointers.at(entries + 1)[own], wanted[asked]
+        right = end.copy()
+        while (open_ := np.flatnonzero(left < right)).size:
+            middle = (left[open_] + right[open_]) // 2
+            smaller = self.words[middle] < wanted[open_]
+            left[open_[smaller]] = middle[smaller] + 1
+            right[open_[~smaller]] = middle[~smaller]
+        found = np.flatnonzero(left < end)
+        found = found[self.words[left[found]] == wanted[found]]
+        places[asked[found]] = left[found]
+        counts[asked[found]] = (self.counts[left[found]].astype("<u4") << np.uint32(16)).view("<f4")
+        return places, counts
+
+
+class Trie:
+    """One shard: words with their counts, below each the words before it, and below these the words before them."""
+
+    _HEAD = struct.Struct("<9Q")
 
     def __init__(self, buffer: np.ndarray):
-        words, counts, self.count_bits = self._HEAD.unpack(buffer[: self._HEAD.size].tobytes())
-        at = self._HEAD.size
-        self.levels = buffer[at : at + 8 * _LEVELS].view("<f8")
-        at += 8 * _LEVELS
-        self.words = EliasFano(buffer[at : at + words])
-        self.counts = buffer[at + words : at + words + counts]
-        pairs = buffer[at + words + counts :]
-        size = int(pairs[:8].view("<u8")[0])
-        self.pairs, self.codes = EliasFano(pairs[8 : 8 + size]), pairs[8 + size :]
+        self.count_bits, *sizes = self._HEAD.unpack(buffer[: self._HEAD.size].tobytes())
+        parts, at = [], self._HEAD.size
+        for size in sizes:
+            parts.append(buffer[at : at + size])
+            at += -(-size // 8) * 8
+        self.words, self.counts = EliasFano(parts[0]), parts[1]
+        self.pairs, self.triples = Level(*parts[2:5]), Level(*parts[5:])
 
     @staticmethod
-    def pack(word: np.ndarray, before: np.ndarray, count: np.ndarray, known: Counts) -> bytes:
-        """Pack the pairs of a shard, which are sorted by word and preceding word."""
-        first, lengths = _runs(word)
-        names = word[first]
-        sums = np.add.reduceat(count, first) if len(first) else count
-        common = known.of(names)
-        totals = np.where(common >= 0, common, sums)
-        number = np.repeat(np.arange(len(names), dtype=np.uint64), lengths)
-        values = np.log10(count + WEIGHT * np.repeat(known.share(totals), lengths))
-        levels = np.zeros(_LEVELS)
-        if len(values):
-            # Half of the levels follow the values; the others are even, for the few large counts.
-            even = np.linspace(values.min(), values.max(), _LEVELS // 2)
-            levels = np.sort(np.concatenate([even, np.quantile(values, np.linspace(0, 1, _LEVELS // 2))]))
-        codes = np.clip(np.searchsorted((levels[1:] + levels[:-1]) / 2, values), 0, _LEVELS - 1).astype(np.uint8)
-
-        def aligned(part: bytes) -> bytes:
-            return part + bytes(-len(part) % 8)
+    def pack(word: np.ndarray, before: np.ndarray, earlier: np.ndarray, count: np.ndarray, known: Counts) -> bytes:
+        """Pack the distinct triples of a shard, which are sorted by word, preceding word and the one before."""
+        names, pairs, before, triples, earlier, _ = _nested(word, before, earlier)
+
+        def sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values, np.cumsum(lengths, dtype=np.int64) - lengths) if len(lengths) else values
 
+        twice = sums(count, triples)
+        common = known.of(names)
+        totals = np.where(common >= 0, common, sums(twice, pairs))
         bits = int(totals.max(initial=1)).bit_length()
-        one, two = aligned(EliasFano.pack(names, 1 << _WORD_BITS)), aligned(pack_bits(totals.astype(np.uint64), bits))
-        pairs = aligned(EliasFano.pack((number << np.uint64(32)) | before.astype(np.uint64), max(1, len(names)) << 32))
-        return Trie._HEAD.pack(len(one), len(two), bits) + levels.astype("<f8").tobytes() + one + two + struct.pack("<Q", len(pairs)) + pairs + codes.tobytes()
+        parts = [EliasFano.pack(names, 1 << _WORD_BITS), pack_bits(totals.astype(np.uint64), bits), *Level.pack(pairs, before, twice), *Level.pack(triples, earlier, count)]
+        return Trie._HEAD.pack(bits, *map(len, parts)) + b"".join(part + bytes(-len(part) % 8) for part in parts)
 
-    def count(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number of each word in the shard, and its count; 0 for unknown words."""
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each word in the shard, and its count; -1 and 0 for unknown words."""
         at, found = self.words.successor(words)
         out = np.zeros(len(words), np.int64)
         out[found] = take_bits(self.counts, at[found], self.count_bits).astype(np.int64)
-        return at, out
-
-    def value(self, number: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """log10(c(v, w) + m P(w)) of pairs that were seen, NaN for others."""
-        at, found = self.pairs.successor((number.astype(np.uint64) << np.uint64(32)) | before.astype(np.uint64))
-        out = np.full(len(number), np.nan)
-        out[found] = self.levels[self.codes[at[found]]]
-        return out
+        return np.where(found, at, -1), out
 
 
 def count_words(docs: DataFrame) -> Counts:
@@ -207,24 +256,24 @@ def fit_language_model(docs: DataFrame) -> tuple[DataFrame, Counts]:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            order = np.lexsort((block.before, block.word))
-            word, before = block.word[order], block.before[order]
-            first, count = _runs(word, before)
-            word, before = word[first], before[first]
-            shard = shared.value.shard(word, before)
-            parts = [np.flatnonzero(shard == s) for s in range(shared.value.shards)]
-            columns = [[x[p].tobytes() for p in parts] for x in (word, before, count.astype(np.uint32))]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], ["shard", "word", "before", "count"])
+            order = np.lexsort((block.earlier, block.before, block.word))
+            grams = [x[order] for x in (block.word, block.before, block.earlier)]
+            shard = shared.value.shard(*grams[:2])
+            parts = [_nested(*(x[shard == s] for x in grams)) for s in range(shared.value.shards)]
+            columns = [pa.array([part[i].tobytes() for part in parts], pa.binary()) for i in range(len(_GRAMS))]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), *columns], ["shard", *_GRAMS])
 
     def build(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        word, before, count = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("word", np.uint64), ("before", np.uint32), ("count", np.uint32)))
-        order = np.lexsort((before, word))
-        word, before = word[order], before[order]
-        first, _ = _runs(word, before)
+        words, pairs, before, triples, earlier, count = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in rows[c]]) for c, kind in _GRAMS.items())
+        word, before = np.repeat(np.repeat(words, pairs), triples), np.repeat(before, triples)
+        order = np.lexsort((earlier, before, word))
+        word, before, earlier = word[order], before[order], earlier[order]
+        first, _ = _runs(word, before, earlier)
         sums = np.add.reduceat(count[order].astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
-        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "trie": pa.array([Trie.pack(word[first], before[first], sums, shared.value)], pa.binary())})
+        trie = Trie.pack(word[first], before[first], earlier[first], sums, shared.value)
+        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "trie": pa.array([trie], pa.binary())})
 
-    pairs = docs.select("doc_id", "text").mapInArrow(deal, "shard int, word binary, before binary, count binary")
+    pairs = docs.select("doc_id", "text").mapInArrow(deal, "shard int, " + ", ".join(f"{c} binary" for c in _GRAMS))
     return stored(pairs.groupBy("shard").applyInArrow(build, "shard int, trie binary"), "language-model"), known
 
 
@@ -248,53 +297,47 @@ def score_texts(docs: DataFrame, model: DataFrame, known: Counts) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, part = shared.value, TaskContext.get().partitionId()
         for number, block in enumerate(_blocks(batches)):
-            counts = common.of(block.word)
-            plain, ends = counts >= 0, block.word == END
-            final = np.where(plain & (counts > 0), 1, 0)
-            base = np.where(plain, np.log10(np.maximum(counts, 0) + 1), 0)
-            context = np.where(plain & ~ends, -np.log10(np.maximum(counts, 0) + WEIGHT), 0) - np.where(ends, np.log10(common.texts + WEIGHT), 0)
-            own = per_text(block.text, final, base, context)
-            order = np.lexsort((block.text, block.before, block.word))
-            word, before, text = block.word[order], block.before[order], block.text[order]
+            order = np.lexsort((block.text, block.earlier, block.before, block.word))
+            word, before, earlier, text = (x[order] for x in (block.word, block.before, block.earlier, block.text))
             shard = common.shard(word, before)
             # Equal blocks differ by their places. The texts are in the name so that a task retried on rows in another order can't mix two blocks.
             name = hash((part, number, int(V.mix((V.mix(word) * V.keys(len(word), 307)).sum(keepdims=True))[0]), *block.ids.to_pylist()))
             rows = []
             for s in range(common.shards):
                 at = np.flatnonzero(shard == s)
-                pair, length = _runs(word[at], before[at])
-                first, count = _runs(word[at][pair])
-                rows.append([word[at][pair][first], count.astype(np.uint32), before[at][pair], length.astype(np.uint32), text[at]])
-            columns = [pa.array([r[i].tobytes() for r in rows], pa.binary()) for i in range(5)]
+                rows.append([*_nested(word[at], before[at], earlier[at]), text[at]])
+            columns = [pa.array([r[i].tobytes() for r in rows], pa.binary()) for i in range(len(_GRAMS) + 1)]
             home = name % common.shards
-            extra = [pa.array([v if s == home else None for s in range(len(rows))], pa.binary()) for v in own]
             ids = pa.ListArray.from_arrays(pa.array([0 if s <= home else len(block.ids) for s in range(len(rows) + 1)], pa.int32()), block.ids)
             sizes = pa.array([block.sizes.astype(np.int64).tobytes() if s == home else None for s in range(len(rows))], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(rows)), pa.int32()), pa.array([name] * len(rows), pa.int64()), *columns, *extra, ids, sizes],
-                ["shard", "block", "words", "pairs", "before", "times", "texts", *sums, "ids", "sizes"],
+                [pa.array(range(len(rows)), pa.int32()), pa.array([name] * len(rows), pa.int64()), *columns, ids, sizes],
+                ["shard", "block", *_GRAMS, "texts", "ids", "sizes"],
             )
 
     def look_up(tries: pa.Table, rows: pa.Table) -> pa.Table:
         common = shared.value
-        trie = Trie(np.frombuffer(tries["trie"][0].as_py(), np.uint8)) if len(tries) else None
+        trie = Trie(np.frombuffer(tries["trie"][0].as_buffer(), np.uint8)) if len(tries) else None
         out: list[list[bytes]] = []
         for row in range(len(rows)):
-            word, pairs, before, times, text = (
-                np.frombuffer(rows[c][row].as_py(), t) for c, t in (("words", np.uint64), ("pairs", np.uint32), ("before", np.uint32), ("times", np.uint32), ("texts", np.uint16))
-            )
-            frequent = common.of(word)
-            number, counts = trie.count(word) if trie else (np.zeros(len(word), np.int64), np.zeros(len(word), np.int64))
-            rare, inside = frequent < 0, counts > 0
-            counts = np.where(rare, counts, frequent)
-            value = np.repeat(np.log10(WEIGHT * common.share(counts)), pairs)
+            word, pairs, before, triples, earlier, times, text = (np.frombuffer(rows[c][row].as_buffer(), kind) for c, kind in (_GRAMS | {"texts": np.uint16}).items())
+            counts, twice, thrice = (np.zeros(len(x)) for x in (word, before, earlier))
             if trie:
-                seen = trie.value(np.repeat(number, pairs), before)
-                value = np.where(np.repeat(inside, pairs) & ~np.isnan(seen), seen, value)
-            base, context = np.where(rare, np.log10(counts + 1), 0), np.where(rare, np.log10(counts + WEIGHT), 0)
-            each = [np.repeat(np.repeat(x, pairs), times) for x in ((rare & inside).astype(float), base, context)]
-            out.append(per_text(text, each[0], each[1], np.repeat(value, times) - each[2]))
-        late = rows.select(["block", *sums, "ids", "sizes"]).filter(rows["sizes"].is_valid())
+                place, counts = trie.find(word)
+                place, twice = trie.pairs.find(np.repeat(place, pairs), before)
+                _, thrice = trie.triples.find(np.repeat(place, triples), earlier)
+            frequent = common.of(word)
+            counts = np.where(frequent < 0, counts, frequent)
+            above = common.pair_weight(before) * (twice + np.repeat(WEIGHT * common.share(counts), pairs))
+            # Each word also pays for the denominator of the word after it, which END doesn't have.
+            below = np.log10(twice + np.repeat(common.pair_weight(word.astype(np.uint32)) * (counts + WEIGHT), pairs))
+            below[np.repeat(word == END, pairs)] = 0
+            score = np.log10(thrice + np.repeat(above, triples)) - np.repeat(below, triples)
+            seen, base = (np.repeat(np.repeat(np.repeat(x, pairs), triples), times) for x in (counts > 0, np.log10(counts + 1)))
+            out.append(per_text(text, seen, base, np.repeat(score, times)))
+        late = rows.select(["block", "ids", "sizes"]).filter(rows["sizes"].is_valid())
+        nothing = {c: pa.array([b""] * len(late), pa.binary()) for c in sums}
+        late = pa.table({"block": late["block"], **nothing, "ids": late["ids"], "sizes": late["sizes"]})
         empty = {"ids": pa.nulls(len(out), pa.list_(pa.int64())), "sizes": pa.nulls(len(out), pa.binary())}
         found = pa.table({"block": rows["block"], **{c: pa.array([o[i] for o in out], pa.binary()) for i, c in enumerate(sums)}, **empty})
         return pa.concat_tables([found, late.cast(found.schema)])
@@ -308,9 +351,9 @@ def score_texts(docs: DataFrame, model: DataFrame, known: Counts) -> DataFrame:
             for total, part in zip(totals, parts):
                 total[text] += part
         base = totals[1] - sizes * np.log10(shared.value.tokens + shared.value.words + 1)
-        return pa.table({"doc_id": ids, "n_tokens": sizes, "n_known": totals[0].round().astype(np.int64), "base_score": base, "score": totals[2]})
+        return pa.table({"doc_id": ids, "n_tokens": sizes, "n_known": totals[0].round().astype(np.int64), "base_score": base, "score": totals[2] - np.log10(shared.value.start)})
 
-    binary = ", ".join(f"{c} binary" for c in ("words", "pairs", "before", "times", "texts", *sums))
+    binary = ", ".join(f"{c} binary" for c in (*_GRAMS, "texts"))
     dealt = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(deal, f"shard int, block long, {binary}, ids array<long>, sizes binary")
     parts = model.groupBy("shard").cogroup(dealt.groupBy("shard")).applyInArrow(
         look_up, f"block long, {', '.join(f'{c} binary' for c in sums)}, ids array<long>, sizes binary"

@@ -77,6 +77,7 @@ def test_successor_search(tmp_path):
     wanted = np.concatenate([values[::7], values[::11] + np.uint64(1), np.array([0, (1 << 44) - 1], np.uint64)])
     places, equal = level.successor(wanted)
     assert (places == np.searchsorted(values, wanted)).all() and (equal == np.isin(wanted, values)).all()
+    assert (level.at(np.arange(len(values))) == values).all()
 
 
 @pytest.mark.parametrize("shard_tokens", [2_500_000, 2_000])
@@ -87,18 +88,25 @@ def test_language_model_equals_plain_counts(spark, monkeypatch, shard_tokens):
     found = {r.doc_id: r for r in language_model.language_model_scores(documents(spark, texts)).collect()}
     words = [(t or "").encode().lower().split() + [None] for t in texts]
     held = [zlib.crc32(str(i).encode()) % 7 == 2 for i in range(len(texts))]
-    one, two = Counter(), Counter()
+    one, two, three = Counter(), Counter(), Counter()
     for own, out in zip(words, held):
         if not out:
             one.update(own)
             two.update(zip([0, *own], own))
+            three.update(zip([0, 0, *own], [0, *own], own))
     total, m = sum(one.values()), language_model.WEIGHT
+    least, single = 5e-3 * total, one | {0: one[None]}
+    two[0, 0] = one[None]
+    weight = lambda v: language_model.PAIR_WEIGHT * min(1, least / max(1, single.get(v, 0)))
     share = lambda w: (one[w] + 1) / (total + len(one) + 1)
     for i, own in enumerate(words):
         row = found[i]
         assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (held[i], len(own), sum(one[w] > 0 for w in own), total)
         assert row.base_score == pytest.approx(sum(math.log10(share(w)) for w in own))
-        exact = sum(math.log10((two[v, w] + m * share(w)) / ((one[v] if v else one[None]) + m)) for v, w in zip([0, *own], own))
+        exact = sum(
+            math.log10((three[u, v, w] + weight(v) * (two[v, w] + m * share(w))) / (two[u, v] + weight(v) * (single.get(v, 0) + m)))
+            for u, v, w in zip([0, 0, *own], [0, *own], own)
+        )
         assert row.score == pytest.approx(exact, rel=0.02, abs=0.02)
 
 
