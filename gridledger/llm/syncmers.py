@@ -19,8 +19,9 @@ from gridledger.llm import vectors as V
 
 #: Bytes of a k-mer and of its inner s-mers.
 K, S = 16, 8
-#: Anchors in a fingerprint: those with the smallest hashes.
-ANCHORS = 64
+#: A fingerprint has all anchors with hashes below LIMIT, a quarter of them, so that it grows with the text and a
+#: passage leaves its anchors in texts of any length.  Short texts have their ANCHORS smallest hashes.
+ANCHORS, LIMIT = 64, 1 << 30
 
 _ANCHOR = np.dtype([("hash", "<u4"), ("place", "<u4")])
 _FACTORS = V.keys(2, 211)
@@ -40,7 +41,7 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(data: np.ndarray) -> str:
-    """Base64 of the ANCHORS smallest distinct anchor hashes and their first places; empty for no bytes.
+    """Base64 of the distinct anchor hashes below LIMIT, at least the ANCHORS smallest, and their first places; empty for no bytes.
 
     A text without a syncmer is one anchor itself.
     """
@@ -50,11 +51,17 @@ def fingerprint(data: np.ndarray) -> str:
     if not len(hashes):
         hashes, places = V.span_hashes(data, np.array([0]), np.array([len(data)])), np.array([0])
     short, first = np.unique((hashes >> np.uint64(32)).astype(np.uint32), return_index=True)
-    out = np.empty(min(ANCHORS, len(short)), _ANCHOR)
-    out["hash"], out["place"] = short[:ANCHORS], np.minimum(places[first[:ANCHORS]], 0xFFFFFFFF)
+    kept = min(len(short), max(ANCHORS, int(np.searchsorted(short, np.uint32(LIMIT)))))
+    out = np.empty(kept, _ANCHOR)
+    out["hash"], out["place"] = short[:kept], np.minimum(places[first[:kept]], 0xFFFFFFFF)
     return base64.b64encode(out.tobytes()).decode()
 
 
+def _complete(hashes: np.ndarray) -> int:
+    """The hash up to which a fingerprint has all anchors of its text."""
+    return 0xFFFFFFFF if len(hashes) < ANCHORS else max(int(hashes[-1]), LIMIT - 1)
+
+
 def likeness(one: str, two: str) -> float:
     """Estimated share, 0 to 1, of the two texts' anchors that both have in the same order.
 
@@ -65,9 +72,11 @@ def likeness(one: str, two: str) -> float:
     a, b = (np.frombuffer(base64.b64decode(x), _ANCHOR) for x in (one, two))
     if not len(a) or not len(b):
         return 0.0
-    union = np.union1d(a["hash"], b["hash"])[:ANCHORS]
+    both = min(_complete(a["hash"]), _complete(b["hash"]))
+    union = np.union1d(a["hash"], b["hash"])
+    union = union[union <= both]
     shared, at_a, at_b = np.intersect1d(a["hash"], b["hash"], assume_unique=True, return_indices=True)
-    seen = shared <= union[-1]
+    seen = shared <= both
     order = np.argsort(a["place"][at_a[seen]])
     tails: list[int] = []
     for place in b["place"][at_b[seen]][order].tolist():

@@ -1,5 +1,6 @@
 """Encoding, fingerprints and decontamination against plain versions."""
 
+import base64
 import hashlib
 import os
 import re
@@ -45,6 +46,16 @@ def test_fingerprints_follow_the_shared_part():
     assert syncmers.likeness(marks[0], marks[2]) < 0.1
 
 
+def test_a_passage_shared_by_long_texts_is_found():
+    for i in range(20):
+        passage = prose(3 * i, 50)
+        texts = [f"{prose(3 * i + 1, 2500)} {passage} {prose(3 * i + 2, 2500)}", f"{prose(-3 * i - 1, 4000)} {passage} {prose(-3 * i - 2, 1000)}"]
+        marks = [np.frombuffer(base64.b64decode(syncmers.fingerprint(np.frombuffer(t.encode(), np.uint8))), syncmers._ANCHOR) for t in texts]
+        _, *at = np.intersect1d(marks[0]["hash"], marks[1]["hash"], return_indices=True)
+        places = [m["place"][x].astype(int) - t.index(passage) for m, x, t in zip(marks, at, texts)]
+        assert ((places[0] == places[1]) & (places[0] >= 0) & (places[0] < len(passage))).sum() >= 3
+
+
 def test_fingerprints_of_odd_texts(spark):
     found = syncmers.with_fingerprints(documents(spark, [*ODD, "word"]), {"text": "mark"}).collect()
     marks = {r.doc_id: r.mark for r in found}
