@@ -23,7 +23,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 
 
 def revisits(pages: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
-    """(page_id, refers_to, refers_url) for pages whose payload another page with a larger page_id has too.
+    """(page_id, digest, refers_to, refers_url) for pages whose payload another page with a larger page_id has too.
 
     Only digests and ids are shuffled.
     """
@@ -34,7 +34,7 @@ def revisits(pages: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
         F.max(F.struct("page_id", "url")).alias("original"), F.min("page_id").alias("least")
     ).where("least < original.page_id")
     joined = headers.join(originals, "digest").where("page_id < original.page_id")
-    return joined.select("page_id", F.col("original.page_id").alias("refers_to"), F.col("original.url").alias("refers_url")).distinct()
+    return joined.select("page_id", "digest", F.col("original.page_id").alias("refers_to"), F.col("original.url").alias("refers_url")).distinct()
 
 
 def write_archive(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES) -> None:
@@ -44,7 +44,8 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES) -
     becomes a response record and the others revisit records that refer to it.  A null html is an
     empty payload; blanks in a URL are written as %20.
     """
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload")).join(revisits(pages, least_bytes), "page_id", "left")
+    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload")).withColumn("digest", F.sha1(F.col("payload").cast("binary")))
+    rows = rows.join(revisits(pages, least_bytes), ["page_id", "digest"], "left")
     again = F.col("refers_to").isNotNull()
 
     def line(name: str, value) -> F.Column:
@@ -67,7 +68,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES) -
         line("WARC-Record-ID", page("page_id")),
         line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", address("url")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1(F.col("payload").cast("binary")))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(again, F.concat(line("WARC-Refers-To", page("refers_to")), line("WARC-Refers-To-Target-URI", address("refers_url")), line("WARC-Profile", F.lit(_REVISIT_PROFILE)))).otherwise(""),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         line("Content-Length", F.octet_length("block").cast("string")),
@@ -130,8 +131,8 @@ def archived_pages(pages: DataFrame) -> DataFrame:
         "page_id", "record_type", "refers_to", "declared_digest", F.octet_length("payload").cast("long").alias("size"), F.sha1("payload").alias("digest")
     )
     read = stored(read, "records")
-    held = read.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("size").alias("held_size"), F.col("digest").alias("held_digest")).distinct()
-    joined = read.join(held, "refers_to", "left")
+    held = read.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("size").alias("held_size"), F.col("digest").alias("held_digest"), F.col("digest").alias("declared_digest")).distinct()
+    joined = read.join(held, ["refers_to", "declared_digest"], "left")
     digest = F.coalesce("held_digest", "digest")
     return joined.select(
         "page_id", F.coalesce("held_size", "size").alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to", (digest == F.col("declared_digest")).alias("intact")

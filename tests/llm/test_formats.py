@@ -74,3 +74,10 @@ def test_token_files_hold_the_ids_in_order(spark, tmp_path):
     files = [token_files.TokenFile(p.read_bytes()) for p in sorted((tmp_path / "ids").glob("part-*")) if p.stat().st_size]
     assert np.concatenate([f.ids(0, 1 << 40) for f in files]).tolist() == every
     assert files[0].ids(5, 9).tolist() == every[5:9]
+
+
+def test_a_page_with_two_payloads_keeps_both(spark):
+    pages = [(1, "a", "x" * 2000), (1, "a", "y" * 2000), (2, "b", "x" * 2000), (2, "b", "z" * 2000)]
+    found = warc.archived_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.payload_digest) for r in found) == sorted((p, hashlib.sha1(html.encode()).hexdigest()) for p, _, html in pages)
+    assert all(r.intact for r in found) and [r.record_type for r in found].count("revisit") == 1
