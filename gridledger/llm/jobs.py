@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridledger.llm import byte_bpe, decontaminate, language_model, quality, token_files, toxicity, warc
+from gridledger.llm import byte_bpe, decontaminate, divergence, infilling, language_model, packing, quality, token_files, toxicity, warc
 from gridledger.llm import near_duplicates as copies
 from gridledger.llm.storage import read_table
 
@@ -54,3 +54,18 @@ def encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None =
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under a model of six sevenths of them."""
     return language_model.language_model_scores(read_table(spark, folder, "documents"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents rearranged for filling in the middle, and restored."""
+    return infilling.rearranged_digests(read_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Documents packed into sequences of 2,048 tokens."""
+    return packing.packing_report(read_table(spark, folder, "documents"), vocabulary or _vocabulary("word_bpe_49k.json"))

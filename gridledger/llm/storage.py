@@ -11,11 +11,24 @@ from gridledger.session import new_run_root
 BROADCAST_ROWS = 1_000_000
 
 
+#: Setting that removes a query's shuffle files when the query ends, not when its plan is collected as garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(frame: DataFrame, label: str) -> DataFrame:
-    """Write a frame as Parquet under the shared folder and read it back, which cuts its lineage."""
-    path = f"{new_run_root(frame.sparkSession, label)}/table"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Write a frame as Parquet under the shared folder and read it back, which cuts its lineage.
+
+    The shuffle files that the write needed are removed at once: the table takes their place.
+    """
+    spark = frame.sparkSession
+    path = f"{new_run_root(spark, label)}/table"
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def hinted(keys: DataFrame) -> DataFrame:
