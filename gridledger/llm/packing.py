@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.llm import vectors as V
-from gridledger.llm.pieces import WordEncoder, tokenizer_encode
+from gridledger.llm.pieces import WordEncoder, lower_word_encode
 from gridledger.llm.storage import stored
 
 #: Sequences that a task keeps open, 4 MB at most.
@@ -102,7 +102,7 @@ def _batch(rows: list[tuple[Sequence, bool]]) -> pa.RecordBatch:
 
 @lru_cache(1)
 def _encoder(content: bytes) -> WordEncoder:
-    return WordEncoder(tokenizer_encode(content))
+    return WordEncoder(lower_word_encode(content))
 
 
 def packed_sequences(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:

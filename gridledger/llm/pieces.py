@@ -68,13 +68,55 @@ def piece_starts(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def tokenizer_encode(content: bytes) -> Callable[[list[str]], list[list[int]]]:
-    """A function that encodes pieces by a file of the tokenizers library, special tokens' strings as ordinary text."""
+#: The character that stands for each byte in byte-level vocabularies: printable Latin-1 ones for themselves, the others from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)))}
+
+#: The end of Latin Extended-B; no letter up to it combines with another.
+_LAST_LATIN = "\u024f"
+
+
+def _tokenizer(content: bytes) -> Tokenizer:
     # A task has one core; more threads would only wait for each other.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(content.decode())
     tokenizer.encode_special_tokens = True
-    return lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    return tokenizer
+
+
+def byte_level_encode(content: bytes) -> Callable[[list[str]], list[list[int]]]:
+    """A function that encodes pieces by a byte-level BPE file of the tokenizers library.
+
+    Pieces need no further splitting, so they go straight to the file's BPE model.
+    """
+    tokenizer = _tokenizer(content)
+    if tokenizer.normalizer is not None:
+        raise ValueError("a byte-level vocabulary that alters texts isn't supported")
+    model = tokenizer.model
+    return lambda pieces: [[t.id for t in model.tokenize(p.encode().decode("latin-1").translate(_BYTE_CHARACTERS))] for p in pieces]
+
+
+def lower_word_encode(content: bytes) -> Callable[[list[str]], list[list[int]]]:
+    """A function that encodes the pieces of `word_pieces` by a BPE file of the tokenizers library for lower-cased words.
+
+    Pieces that need no further splitting go straight to the BPE model: those of ASCII characters without an apostrophe,
+    and words of Latin letters.  Others are first split by the tokenizer.
+    """
+    tokenizer = _tokenizer(content)
+    model = tokenizer.model
+
+    def lowered(piece: str) -> str | None:
+        """The piece in lower case if it needs no splitting."""
+        low = piece.lower()
+        simple = "'" not in piece if piece.isascii() else piece.isalpha() and max(piece) <= _LAST_LATIN and len(low) == len(piece)
+        return low if simple else None
+
+    def encode(pieces: list[str]) -> list[list[int]]:
+        simple = [lowered(p) for p in pieces]
+        others = iter(tokenizer.encode_batch_fast([p for p, s in zip(pieces, simple) if s is None], add_special_tokens=False))
+        return [next(others).ids if s is None else [t.id for t in model.tokenize(s.encode().decode("latin-1").translate(_BYTE_CHARACTERS))] for s in simple]
+
+    return encode
 
 
 class Memory:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridledger.llm import vectors as V
-from gridledger.llm.pieces import PieceEncoder, tokenizer_encode
+from gridledger.llm.pieces import PieceEncoder, byte_level_encode
 from gridledger.llm.storage import stored
 from gridledger.session import new_run_root
 
@@ -47,7 +47,7 @@ def unpack(data: np.ndarray, bits: int, first: int, stop: int) -> np.ndarray:
 
 @lru_cache(1)
 def _encoder(content: bytes) -> PieceEncoder:
-    return PieceEncoder(tokenizer_encode(content))
+    return PieceEncoder(byte_level_encode(content))
 
 
 def block_bytes(names: pa.Array, ids: np.ndarray, offsets: np.ndarray, bits: int, end_id: int) -> tuple[bytes, int]:
