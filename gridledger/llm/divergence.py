@@ -1,18 +1,22 @@
 """How the vocabulary of sources differs within a language.
 
 Texts are cut into words by translating their bytes once, which lowers letters and blanks everything
-else, and splitting the result.  Counts stay sparse up to the comparison, where blocks of
-terms by sources are small matrices.  All numbers are whole, so results don't depend on the order of work.
+else, and splitting the result.  The counts of each document stay sparse.  They travel in compact blocks,
+dealt by term, so that a task sees all counts of a term.  It keeps the terms that enough documents have,
+as sparse matrices of terms by sources, and these are compared column by column.  All numbers are whole,
+so results don't depend on the order of work.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.llm import vectors as V
@@ -20,15 +24,16 @@ from gridledger.llm.storage import stored
 
 #: Shares of terms are counted in parts of this.
 UNIT = 1_000_000_000
-#: Distinct terms that a task counts before it passes them on.
-HELD = 200_000
-#: Terms and sources of the matrices that are compared at once, on average.
-TERMS, SOURCES = 2000, 250
+#: Terms of documents that a task gathers before it adds them up and passes them on.
+HELD = 500_000
+#: Terms of a matrix, and sources whose pairs are compared at once.
+TERMS, SOURCES = 4000, 500
 
 #: Lower-cases A to Z and blanks all other ASCII characters but letters.
 _TABLE = bytes(b if 0x61 <= b <= 0x7A or b >= 0x80 else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256))
-#: `bytes.split` cuts at white space alone, which the table leaves no other kind of than blanks.
-COUNTS = "lang string, source string, term string, times long, documents long"
+
+_COUNTS = "block int, langs array<string>, sources array<string>, terms binary, at binary, times binary, documents binary"
+_CELLS = "lang string, sources array<string>, totals array<long>, terms binary, n_terms long, term_at binary, source_at binary, times binary"
 
 
 def words(text: bytes) -> list[bytes]:
@@ -36,92 +41,145 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(_TABLE).split()
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """Count terms by (lang, source): lang, source, term, times and documents that have it.
-
-    Each (lang, source) has a further row without a term, so that groups of documents without words are known.
-    """
-    V.use_small_batches(docs.sparkSession)
-
-    def passed(times: dict[tuple, Counter], documents: dict[tuple, Counter]) -> Iterator[pa.RecordBatch]:
-        for (lang, source), own in times.items():
-            rows = len(own) + 1
-            seen = documents[lang, source]
-            columns = [[lang] * rows, [source] * rows, [None, *(t.decode() for t in own)], [0, *own.values()], [0, *(seen[t] for t in own)]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.string()] * 3 + [pa.int64()] * 2)], ["lang", "source", "term", "times", "documents"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times: dict[tuple, Counter] = defaultdict(Counter)
-        documents: dict[tuple, Counter] = defaultdict(Counter)
-        for batch in batches:
-            for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), batch.column("text")):
-                own = Counter(words(text.as_buffer().to_pybytes()))
-                times[lang, source].update(own)
-                documents[lang, source].update(own.keys())
-            if sum(map(len, times.values())) > HELD:
-                yield from passed(times, documents)
-                times.clear()
-                documents.clear()
-        yield from passed(times, documents)
+def _joined(terms: pa.Array) -> bytes:
+    """Terms with a blank after each, which none contains."""
+    return b"".join(t + b" " for t in terms.to_pylist())
 
-    def named(column: str) -> Column:
-        return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
 
-    rows = docs.select(named("lang"), named("source"), F.encode(named("text"), "UTF-8").alias("text"))
-    return rows.mapInArrow(count, COUNTS).groupBy("lang", "source", "term").agg(F.sum("times").alias("times"), F.sum("documents").alias("documents"))
+def _split(joined: bytes) -> pa.Array:
+    data = np.frombuffer(joined, np.uint8)
+    ends = np.flatnonzero(data == 0x20)
+    offsets = np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data[data != 0x20].tobytes())])
 
 
-def share(times: Column, total: Column, terms: Column) -> Column:
-    """A term's smoothed share of a group's words, from 1 to UNIT + 1: exact, as wide decimals hold the product."""
-    whole = [c.cast("decimal(19,0)") for c in (times + 2, total + 2 * terms)]
-    return 1 + F.call_function("div", whole[0] * F.lit(UNIT).cast("decimal(10,0)"), whole[1])
+@dataclass
+class _Names:
+    """Numbers for (lang, source) pairs in order of appearance."""
 
+    places: dict[tuple[str, str], int] = field(default_factory=dict)
 
-def gap(p: Column, q: Column) -> Column:
-    """floor((p - q) ** 2 / (p + q)): at most 10 ** 18 is divided, which 64 bits hold."""
-    return F.call_function("div", (p - q) * (p - q), p + q)
+    def of(self, lang: str, source: str) -> int:
+        return self.places.setdefault((lang, source), len(self.places))
 
 
-def _gaps(p: np.ndarray, q: np.ndarray) -> np.ndarray:
-    return (p - q) ** 2 // (p + q)
+def _added(groups: np.ndarray, terms: pa.Array, times: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """Add up the counts of equal (group, term) pairs."""
+    table = pa.table({"group": groups, "term": terms, "times": times, "documents": documents})
+    table = table.group_by(["group", "term"], use_threads=False).aggregate([("times", "sum"), ("documents", "sum")]).combine_chunks()
+    return table["group"].to_numpy(), table["term"].combine_chunks(), table["times_sum"].to_numpy(), table["documents_sum"].to_numpy()
 
 
-def _changes(counts: DataFrame, groups: DataFrame) -> DataFrame:
-    """(lang, one, two, change): what the terms that occur in either source add to the gap, beyond that of an unseen term.
+def _term_counts(docs: DataFrame, blocks: int) -> DataFrame:
+    """Counts of terms by (lang, source) in compact rows, dealt over `blocks` by term.
 
-    Terms are dealt over blocks, and so are the sources of a language with many, so that each cell is a
-    matrix of bounded size.  Pairs of sources are only made as sums over a whole cell.
+    Each group also has an empty term that is counted 0 times, so that groups of documents without words are known.
     """
-    sizes = groups.where("terms > 0").groupBy("lang").agg(F.ceil(F.max("terms") / TERMS).alias("term_blocks"), F.ceil(F.count("*") / SOURCES).alias("source_blocks"))
-    blocks = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    columns = ["lang", "source", "term", "p", "unseen", "terms", "source_blocks"]
-    seen = counts.join(sizes, "lang").withColumn("terms", F.pmod(F.xxhash64("term"), "term_blocks")).select(columns)
-    # Every source takes part in every block of terms, also where it has none of them.
-    present = groups.join(sizes, "lang").select("lang", "source", F.lit(None).cast("string").alias("term"), F.col("unseen").alias("p"), "unseen", blocks("term_blocks").alias("terms"), "source_blocks")
-    placed = seen.union(present).select("*", F.pmod(F.xxhash64("source"), "source_blocks").alias("block"), blocks("source_blocks").alias("against"))
-    cells = placed.groupBy("lang", "terms", F.least("block", "against").alias("low"), F.greatest("block", "against").alias("high"))
-
-    def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        crossing = key[2].as_py() != key[3].as_py()
-        sources, terms = (rows[c].combine_chunks().dictionary_encode() for c in ("source", "term"))
-        names, at = sources.dictionary, sources.indices.to_numpy()
-        unseen, side = np.zeros(len(names), np.int64), np.zeros(len(names), np.int64)
-        unseen[at], side[at] = rows["unseen"].to_numpy(), rows["block"].to_numpy()
-        # The last row is for the sources alone, which have no term.
-        shares = np.tile(unseen, (len(terms.dictionary) + 1, 1))
-        shares[terms.indices.fill_null(len(terms.dictionary)).to_numpy(), at] = rows["p"].to_numpy()
-        found = []
-        for i in range(len(names)):
-            others = np.flatnonzero(side != side[i]) if crossing else np.arange(len(names))
-            others = others[others > i]
-            change = (_gaps(shares[:, i : i + 1], shares[:, others]) - _gaps(unseen[i], unseen[others])).sum(axis=0)
-            found.append((np.full(len(others), i), others, change))
-        one, two, change = (np.concatenate(x) for x in zip(*found))
-        return pa.table({"lang": pa.array([key[0].as_py()] * len(one), pa.string()), "one": names.take(pa.array(one)), "two": names.take(pa.array(two)), "change": change})
-
-    halves = cells.applyInArrow(compare, "lang string, one string, two string, change long")
-    ends = F.explode(F.array(F.struct(F.col("one").alias("source"), F.col("two").alias("item")), F.struct(F.col("two").alias("source"), F.col("one").alias("item"))))
-    return halves.groupBy("lang", F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two")).agg(F.sum("change").alias("change")).select("lang", ends.alias("ends"), "change").select("lang", "ends.*", "change")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, groups, sizes, terms, times = _Names(), [], [], [], []
+
+        def passed() -> Iterator[pa.RecordBatch]:
+            empty = len(names.places)
+            own = np.concatenate([np.repeat(np.array(groups, np.int64), sizes), np.arange(empty)])
+            ones = np.concatenate([np.ones(len(terms), np.int64), np.zeros(empty, np.int64)])
+            group, term, sums, documents = _added(own, pa.array(terms + [b""] * empty, pa.large_binary()), np.array(times + [0] * empty, np.int64), ones)
+            _, data, offsets = next(V.text_chunks(term, 1 << 62))
+            starts, stops = offsets[:-1], offsets[1:]
+            filled = stops > starts
+            block = np.zeros(len(term), np.int64)
+            block[filled] = (V.span_hashes(data, starts[filled], stops[filled]) % np.uint64(blocks)).astype(np.int64)
+            order = np.argsort(block, kind="stable")
+            edges = np.searchsorted(block[order], np.arange(blocks + 1))
+            langs, sources = ([name[i] for name in names.places] for i in (0, 1))
+            for number in np.flatnonzero(np.diff(edges)).tolist():
+                at = order[edges[number] : edges[number + 1]]
+                used, which = np.unique(group[at], return_inverse=True)
+                row = [number, [langs[i] for i in used], [sources[i] for i in used], _joined(term.take(pa.array(at))), which.astype(np.int32).tobytes(), sums[at].tobytes(), documents[at].astype(np.int32).tobytes()]
+                yield _row(row, _COUNTS)
+
+        for batch in batches:
+            for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), batch.column("text")):
+                own = Counter(words(text.as_buffer().to_pybytes()))
+                groups.append(names.of(lang, source))
+                sizes.append(len(own))
+                terms.extend(own)
+                times.extend(own.values())
+                if len(terms) > HELD:
+                    yield from passed()
+                    names = _Names()
+                    for held in (groups, sizes, terms, times):
+                        held.clear()
+        if groups:
+            yield from passed()
+
+    named = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source"))
+    return docs.select(*named, F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text")).mapInArrow(count, _COUNTS)
+
+
+_KINDS = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "array<string>": pa.list_(pa.string()), "array<long>": pa.list_(pa.int64())}
+
+
+def _row(values: list, schema: str) -> pa.RecordBatch:
+    names, kinds = zip(*(column.split() for column in schema.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array([v], _KINDS[k]) for v, k in zip(values, kinds)], list(names))
+
+
+def _matrices(counts: DataFrame, least_documents: int) -> DataFrame:
+    """Sparse matrices of the kept terms by sources, each of one language, from counts that lie sorted by block."""
+    def kept(names: _Names, parts: list[tuple]) -> Iterator[pa.RecordBatch]:
+        group, term, times, documents = _added(*(np.concatenate(x) if isinstance(x[0], np.ndarray) else pa.chunked_array(x) for x in zip(*parts)))
+        langs, sources = zip(*names.places)
+        numbers = {lang: i for i, lang in enumerate(dict.fromkeys(langs))}
+        encoded = term.dictionary_encode()
+        key = np.array([numbers[lang] for lang in langs])[group] * len(encoded.dictionary) + encoded.indices.to_numpy()
+        distinct, which = np.unique(key, return_inverse=True)
+        blank = (pc.binary_length(encoded.dictionary).to_numpy() == 0)[distinct % len(encoded.dictionary)]
+        enough = (np.bincount(which, documents, len(distinct)) >= least_documents) & ~blank
+        for lang, number in numbers.items():
+            own = np.flatnonzero(distinct // len(encoded.dictionary) == number)
+            # The last matrix, which may be empty, names the sources that were counted without a term.
+            wanted = own[enough[own]]
+            cuts = [wanted[i : i + TERMS] for i in range(0, len(wanted), TERMS)] + [own[blank[own]]]
+            for some in cuts:
+                place = np.full(len(distinct), -1)
+                place[some] = np.arange(len(some))
+                rows = np.flatnonzero(place[which] >= 0)
+                if not len(rows):
+                    continue
+                used, at = np.unique(group[rows], return_inverse=True)
+                totals, real = np.zeros(len(used), np.int64), not blank[some[0]]
+                np.add.at(totals, at, times[rows])
+                content = _joined(encoded.dictionary.take(pa.array(distinct[some] % len(encoded.dictionary)))) if real else b""
+                yield _row([lang, [sources[i] for i in used], totals, content, len(some) * real, place[which[rows]].astype(np.int32).tobytes(), at.astype(np.int32).tobytes(), times[rows].tobytes()], _CELLS)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, parts, current = _Names(), [], None
+        for batch in batches:
+            for row in range(len(batch)):
+                block, langs, sources, terms, at, times, documents = (batch.column(i)[row].as_py() for i in range(7))
+                if block != current and parts:
+                    yield from kept(names, parts)
+                    names, parts = _Names(), []
+                current = block
+                group = np.array([names.of(*name) for name in zip(langs, sources)])[np.frombuffer(at, np.int32)]
+                parts.append((group, _split(terms), np.frombuffer(times, np.int64), np.frombuffer(documents, np.int32).astype(np.int64)))
+        if parts:
+            yield from kept(names, parts)
+
+    return counts.mapInArrow(merge, _CELLS)
+
+
+def share(times: np.ndarray, total: np.ndarray | int, terms: int) -> np.ndarray:
+    """1 + floor(UNIT * (times + 2) / (total + 2 * terms)), by long division in steps of 1000 that 64 bits hold."""
+    rest, whole, out = times + 2, total + 2 * terms, 0
+    for _ in range(3):
+        out, rest = out * 1000 + rest * 1000 // whole, rest * 1000 % whole
+    return out + 1
+
+
+def gap(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """floor((p - q) ** 2 / (p + q))."""
+    return (p - q) ** 2 // (p + q)
 
 
 def source_divergence(docs: DataFrame, least_documents: int = 10, top: int = 10) -> DataFrame:
@@ -137,30 +195,73 @@ def source_divergence(docs: DataFrame, least_documents: int = 10, top: int = 10)
         of the language, over all kept terms.  Rows of part `term` give the `top` terms that the source uses
         more than its language does.  Ranks follow the value, then the item.  An empty table gives no rows.
     """
-    every = stored(term_counts(docs), "term-counts")
-    kept = every.where("term is not null").groupBy("lang", "term").agg(F.sum("times").alias("all_times"), F.sum("documents").alias("documents"))
-    kept = stored(kept.where(F.col("documents") >= least_documents).drop("documents"), "kept-terms")
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all_times").alias("all_total"))
-    counts = every.where("term is not null").join(kept, ["lang", "term"]).drop("documents")
-    totals = counts.groupBy("lang", "source").agg(F.sum("times").alias("total"))
-    groups = every.where("term is null").select("lang", "source").join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
-    groups = groups.select("lang", "source", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("total", "terms", "all_total")))
-    unseen = F.when(F.col("terms") > 0, share(F.lit(0).cast("long"), F.col("total"), F.col("terms")))
-    groups = stored(groups.withColumn("unseen", unseen), "source-groups")
-    shares = counts.join(groups, ["lang", "source"]).select(
-        "lang", "source", "term", "unseen",
-        share(F.col("times"), F.col("total"), F.col("terms")).alias("p"), share(F.col("all_times"), F.col("all_total"), F.col("terms")).alias("q"),
-    )
-    shares = stored(shares, "term-shares")
-
-    def ranked(rows: DataFrame, part: str) -> DataFrame:
-        order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-        return rows.select("lang", "source", F.lit(part).alias("part"), "item", "value", F.row_number().over(order).alias("rank"))
-
-    telling = ranked(shares.where("p > q").select("lang", "source", F.col("term").alias("item"), gap(F.col("p"), F.col("q")).alias("value")), "term")
-    # Every pair of a language's sources is part of the result.
-    others = groups.select("lang", F.col("source").alias("item"), F.col("unseen").alias("other_unseen"))
-    pairs = groups.join(others, "lang").where("source != item").join(_changes(shares, groups), ["lang", "source", "item"], "left")
-    value = F.col("terms") * gap(F.col("unseen"), F.col("other_unseen")) + F.coalesce("change", F.lit(0).cast("long"))
-    pairs = ranked(pairs.select("lang", "source", "item", F.coalesce(value, F.lit(0).cast("long")).alias("value")), "pair")
-    return pairs.union(telling.where(F.col("rank") <= top))
+    spark = docs.sparkSession
+    V.use_small_batches(spark)
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = _term_counts(docs, blocks).repartition(blocks, "block").sortWithinPartitions("block")
+    cells = stored(_matrices(counts, least_documents), "term-matrices")
+    groups = cells.select("lang", F.explode(F.arrays_zip("sources", "totals")).alias("own")).groupBy("lang", F.col("own.sources").alias("source")).agg(F.sum("own.totals").alias("total"))
+    # The report has a row for each pair of a language's sources, so the list of sources is small beside it.
+    known: dict[str, dict[str, int]] = {}
+    for row in groups.collect():
+        known.setdefault(row.lang, {})[row.source] = row.total
+    sizes = {lang: 0 for lang in known} | {r.lang: r.terms for r in cells.groupBy("lang").agg(F.sum("n_terms").alias("terms")).collect()}
+    shared = spark.sparkContext.broadcast((known, sizes))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, sizes = shared.value
+        for batch in batches:
+            for row in batch.to_pylist():
+                lang, names = row["lang"], list(known[row["lang"]])
+                size, places = sizes[lang], {name: i for i, name in enumerate(names)}
+                totals = np.array(list(known[lang].values()), np.int64)
+                times, term_at = np.frombuffer(row["times"], np.int64), np.frombuffer(row["term_at"], np.int32)
+                source_at = np.array([places[s] for s in row["sources"]])[np.frombuffer(row["source_at"], np.int32)]
+                terms = _split(row["terms"])
+                if not len(terms):  # names the sources alone, also those of a language without kept terms
+                    times, term_at, source_at, size = times[:0], term_at[:0], source_at[:0], 1
+                every = np.zeros(len(terms), np.int64)
+                np.add.at(every, term_at, times)
+                overall, own = share(every, int(totals.sum()), size), share(times, totals[source_at], size)
+                unseen = share(np.zeros(len(names), np.int64), totals, size)
+                value = np.where((times > 0) & (own > overall[term_at]), gap(own, overall[term_at]), -1)
+                # Of equal values, the first terms win, as the terms' order in bytes is that of the report.
+                byte_order = np.empty(len(terms), np.int64)
+                byte_order[pc.array_sort_indices(terms).to_numpy()] = np.arange(len(terms))
+                order = np.lexsort((byte_order[term_at], -value, source_at))
+                order = order[value[order] >= 0]
+                begins = np.searchsorted(source_at[order], source_at[order])
+                best = order[np.arange(len(order)) - begins < top]
+                yield _report(lang, "term", [names[i] for i in source_at[best]], [t.decode() for t in terms.take(pa.array(term_at[best])).to_pylist()], value[best])
+                for low in range(0, len(names), SOURCES):
+                    for high in range(low, len(names), SOURCES):
+                        sides = [np.arange(at, min(at + SOURCES, len(names))) for at in (low, high)]
+                        left, right = (_dense(unseen[side], side[0], len(terms), term_at, source_at, own) for side in sides)
+                        for i, one in enumerate(sides[0]):
+                            others = sides[1] > one
+                            total = gap(left[:, i : i + 1], right[:, others]).sum(axis=0)
+                            yield _report(lang, "pair", [names[one]] * len(total), [names[k] for k in sides[1][others]], total)
+
+    found = cells.mapInArrow(compare, _FOUND)
+    found = stored(found.groupBy("lang", "part", "source", "item").agg(F.sum("value").alias("value")), "divergence")
+    # Pairs were compared once, and are reported for both of their sources.
+    turned = found.where("part = 'pair'").select("lang", "part", F.col("item").alias("source"), F.col("source").alias("item"), "value")
+    order = Window.partitionBy("lang", "part", "source").orderBy(F.desc("value"), "item")
+    ranked = found.union(turned).select("lang", "source", "part", "item", "value", F.row_number().over(order).alias("rank"))
+    return ranked.where((F.col("part") == "pair") | (F.col("rank") <= top))
+
+
+_FOUND = "lang string, part string, source string, item string, value long"
+
+
+def _report(lang: str, part: str, sources: list[str], items: list[str], values: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array([x] * len(sources), pa.string()) for x in (lang, part)] + [pa.array(x, pa.string()) for x in (sources, items)]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(values, pa.int64())], ["lang", "part", "source", "item", "value"])
+
+
+def _dense(unseen: np.ndarray, first: int, terms: int, term_at: np.ndarray, source_at: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Shares of all terms of a matrix in some neighbouring sources, one column each."""
+    out = np.tile(unseen, (terms, 1))
+    inside = (source_at >= first) & (source_at < first + len(unseen))
+    out[term_at[inside], source_at[inside] - first] = own[inside]
+    return out
