@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from gridledger.llm import vectors as V
-from gridledger.llm.storage import stored
+from gridledger.llm.storage import stored, unused_name
 
 #: Item words in one automaton, some 100 MB; further items go into further passes over the documents.
 BLOCK_WORDS = 100_000
@@ -175,15 +175,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         new = _scanner(docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(block, window)))(F.col("text").cast("binary"))
         if at:
             found = stored(found, "contamination")
-            old = F.col(column)
-            found = found.withColumn("_new", new).withColumn(
+            old, latest = F.col(column), unused_name(found, "latest")
+            found = found.withColumn(latest, new).withColumn(
                 column,
                 F.struct(
                     old["n_words"].alias("n_words"),
-                    F.concat(old["spans"], F.col("_new.spans")).alias("spans"),
-                    F.array_sort(F.array_union(old["items"], F.col("_new.items"))).alias("items"),
+                    F.concat(old["spans"], F.col(latest)["spans"]).alias("spans"),
+                    F.array_sort(F.array_union(old["items"], F.col(latest)["items"])).alias("items"),
                 ),
-            ).drop("_new")
+            ).drop(latest)
         else:
             found = found.withColumn(column, new)
     return found
@@ -214,13 +214,13 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_
 
     Returns the columns of `docs`; n_chars, where there is one, is counted anew for changed texts.
     """
-    mark = "_contamination"
-    found = find_contamination(docs, benchmark, window, mark).withColumn("_hit", hit_words(F.col(mark)))
-    clean = found.where(F.col("_hit") <= most_covered * F.col(mark)["n_words"])
-    changed = clean.withColumn("text", F.when(F.col("_hit") > 0, cleaned_text(F.col("text").cast("binary"), F.col(mark))).otherwise(F.col("text")))
+    mark, hit = unused_name(docs, "contamination"), unused_name(docs, "hit")
+    found = find_contamination(docs, benchmark, window, mark).withColumn(hit, hit_words(F.col(mark)))
+    clean = found.where(F.col(hit) <= most_covered * F.col(mark)["n_words"])
+    changed = clean.withColumn("text", F.when(F.col(hit) > 0, cleaned_text(F.col("text").cast("binary"), F.col(mark))).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        changed = changed.withColumn("n_chars", F.when(F.col("_hit") > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
+        changed = changed.withColumn("n_chars", F.when(F.col(hit) > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
     return changed.select(*docs.columns)
 
 

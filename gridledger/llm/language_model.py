@@ -37,7 +37,7 @@ PAIR_WEIGHT = 0.05
 #: A word with at least this share of the tokens is frequent: there can't be more than 10,000.
 FREQUENT = 1e-4
 #: Training tokens in a shard, on average, and words in a block of texts.
-SHARD_TOKENS, BLOCK_WORDS = 2_500_000, 800_000
+SHARD_TOKENS, BLOCK_WORDS = 1_000_000, 500_000
 
 #: Words are known by 56 bits of their hash, preceding words by 32.
 START, END = np.uint64(1), np.uint64(2)
@@ -114,6 +114,13 @@ def _nested(word: np.ndarray, before: np.ndarray, earlier: np.ndarray) -> list[n
     return [x.astype(kind) for x, kind in zip((word[first], pairs, before, triples, earlier, times), _GRAMS.values())]
 
 
+def _slices(shard: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """The shards that occur in sorted numbers, and where."""
+    first, lengths = _runs(shard)
+    for at, length in zip(first.tolist(), lengths.tolist()):
+        yield int(shard[at]), slice(at, at + length)
+
+
 @dataclass
 class Counts:
     """What every shard needs to know: totals, and the counts of frequent words and of END."""
@@ -256,12 +263,13 @@ def fit_language_model(docs: DataFrame) -> tuple[DataFrame, Counts]:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            order = np.lexsort((block.earlier, block.before, block.word))
+            shard = shared.value.shard(block.word, block.before)
+            order = np.lexsort((block.earlier, block.before, block.word, shard))
             grams = [x[order] for x in (block.word, block.before, block.earlier)]
-            shard = shared.value.shard(*grams[:2])
-            parts = [_nested(*(x[shard == s] for x in grams)) for s in range(shared.value.shards)]
+            shards, places = zip(*_slices(shard[order]))
+            parts = [_nested(*(x[place] for x in grams)) for place in places]
             columns = [pa.array([part[i].tobytes() for part in parts], pa.binary()) for i in range(len(_GRAMS))]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), *columns], ["shard", *_GRAMS])
+            yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), *columns], ["shard", *_GRAMS])
 
     def build(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         words, pairs, before, triples, earlier, count = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in rows[c]]) for c, kind in _GRAMS.items())
@@ -297,21 +305,19 @@ def score_texts(docs: DataFrame, model: DataFrame, known: Counts) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, part = shared.value, TaskContext.get().partitionId()
         for number, block in enumerate(_blocks(batches)):
-            order = np.lexsort((block.text, block.earlier, block.before, block.word))
+            shard = common.shard(block.word, block.before)
+            order = np.lexsort((block.text, block.earlier, block.before, block.word, shard))
             word, before, earlier, text = (x[order] for x in (block.word, block.before, block.earlier, block.text))
-            shard = common.shard(word, before)
             # Equal blocks differ by their places. The texts are in the name so that a task retried on rows in another order can't mix two blocks.
             name = hash((part, number, int(V.mix((V.mix(word) * V.keys(len(word), 307)).sum(keepdims=True))[0]), *block.ids.to_pylist()))
-            rows = []
-            for s in range(common.shards):
-                at = np.flatnonzero(shard == s)
-                rows.append([*_nested(word[at], before[at], earlier[at]), text[at]])
+            places = dict(_slices(shard[order]))
+            # The first of the shards that the block needs also brings the list of its texts.
+            ids = pa.ListArray.from_arrays(pa.array([0, *[len(block.ids)] * len(places)], pa.int32()), block.ids)
+            sizes = pa.array([block.sizes.astype(np.int64).tobytes(), *[None] * (len(places) - 1)], pa.binary())
+            rows = [[*_nested(word[at], before[at], earlier[at]), text[at]] for at in places.values()]
             columns = [pa.array([r[i].tobytes() for r in rows], pa.binary()) for i in range(len(_GRAMS) + 1)]
-            home = name % common.shards
-            ids = pa.ListArray.from_arrays(pa.array([0 if s <= home else len(block.ids) for s in range(len(rows) + 1)], pa.int32()), block.ids)
-            sizes = pa.array([block.sizes.astype(np.int64).tobytes() if s == home else None for s in range(len(rows))], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(rows)), pa.int32()), pa.array([name] * len(rows), pa.int64()), *columns, ids, sizes],
+                [pa.array(places, pa.int32()), pa.array([name] * len(rows), pa.int64()), *columns, ids, sizes],
                 ["shard", "block", *_GRAMS, "texts", "ids", "sizes"],
             )
 

@@ -185,5 +185,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of `docs` whose quality score is at least `least`."""
-    return docs.where(quality_score(fit_quality(docs, labels), F.col("text")) >= least)
+    """The rows of `docs` whose quality score is at least `least`.
+
+    Labels that are missing or all alike tell nothing about a text: all rows are kept then.
+    """
+    model = fit_quality(docs, labels)
+    return docs.where(quality_score(model, F.col("text")) >= least) if model.tables.any() else docs

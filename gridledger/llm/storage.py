@@ -39,3 +39,11 @@ def hinted(keys: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table `name` of a folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """`name`, with underscores after it until no column of the frame is called so in any letter case."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -175,5 +175,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFrame:
-    """The rows of `docs` whose toxicity score is below `limit`."""
-    return docs.where(toxicity_score(fit_toxicity(docs, labels), F.col("text")) < limit)
+    """The rows of `docs` whose toxicity score is below `limit`.
+
+    Labels that are missing or all alike tell nothing about a text: all rows are kept then.
+    """
+    model = fit_toxicity(docs, labels)
+    return docs.where(toxicity_score(model, F.col("text")) < limit) if len(model.hashes) else docs

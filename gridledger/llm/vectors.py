@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 CHUNK_BYTES = 1 << 20
 #: Documents per Arrow batch, so that a batch of long texts still fits a worker's memory.
 BATCH_ROWS = 1000
+#: Documents that the Parquet reader decodes at once.
+READ_ROWS = 256
 
 _BYTES = np.arange(256, dtype=np.uint8)
 LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -24,10 +26,13 @@ NOT_BLANK = (_BYTES != 0x20) & ~((_BYTES >= 0x09) & (_BYTES <= 0x0D))
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Lower the session's rows per Arrow batch to BATCH_ROWS; a lower setting stays."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
-        spark.conf.set(name, BATCH_ROWS)
+    """Lower the session's rows per Arrow batch and per Parquet read to BATCH_ROWS and READ_ROWS; lower settings stay.
+
+    The readers' defaults of some thousand rows make batches of long texts that crowd a worker's memory.
+    """
+    for name, rows in (("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS), ("spark.sql.parquet.columnarReaderBatchSize", READ_ROWS)):
+        if not 0 < int(spark.conf.get(name)) <= rows:
+            spark.conf.set(name, rows)
 
 
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
