@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -255,56 +255,58 @@ def count_words(docs: DataFrame) -> Counts:
     return Counts(total or 0, words, texts or 0, np.array(names, np.uint64), np.array([frequent[n] for n in names]))
 
 
+def _trie(parts: list[list[np.ndarray]], known: Counts) -> np.ndarray:
+    """The trie of a shard from the columns _GRAMS of its blocks; triples that are counted 0 times are left out."""
+    words, pairs, before, triples, earlier, count = (np.concatenate(x) for x in zip(*parts))
+    seen = np.flatnonzero(count)
+    word, before, earlier, count = np.repeat(np.repeat(words, pairs), triples)[seen], np.repeat(before, triples)[seen], earlier[seen], count[seen]
+    order = np.lexsort((earlier, before, word))
+    word, before, earlier = word[order], before[order], earlier[order]
+    first, _ = _runs(word, before, earlier)
+    sums = np.add.reduceat(count[order].astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
+    return np.frombuffer(Trie.pack(word[first], before[first], earlier[first], sums, known), np.uint8)
+
+
+def _columns(rows: pa.Table, row: int, names: dict[str, type]) -> list[np.ndarray]:
+    return [np.frombuffer(rows[c][row].as_buffer(), kind) for c, kind in names.items()]
+
+
 def fit_language_model(docs: DataFrame) -> tuple[DataFrame, Counts]:
     """Fit the model on the texts of `docs` (doc_id, text): a stored table of tries by shard, and the shared counts."""
     V.use_small_batches(docs.sparkSession)
     known = count_words(docs)
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            shard = shared.value.shard(block.word, block.before)
-            order = np.lexsort((block.earlier, block.before, block.word, shard))
-            grams = [x[order] for x in (block.word, block.before, block.earlier)]
-            shards, places = zip(*_slices(shard[order]))
-            parts = [_nested(*(x[place] for x in grams)) for place in places]
-            columns = [pa.array([part[i].tobytes() for part in parts], pa.binary()) for i in range(len(_GRAMS))]
-            yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), *columns], ["shard", *_GRAMS])
-
     def build(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        words, pairs, before, triples, earlier, count = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in rows[c]]) for c, kind in _GRAMS.items())
-        word, before = np.repeat(np.repeat(words, pairs), triples), np.repeat(before, triples)
-        order = np.lexsort((earlier, before, word))
-        word, before, earlier = word[order], before[order], earlier[order]
-        first, _ = _runs(word, before, earlier)
-        sums = np.add.reduceat(count[order].astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
-        trie = Trie.pack(word[first], before[first], earlier[first], sums, shared.value)
-        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "trie": pa.array([trie], pa.binary())})
+        trie = _trie([_columns(rows, row, _GRAMS) for row in range(len(rows))], shared.value)
+        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "trie": pa.array([trie.tobytes()], pa.binary())})
 
-    pairs = docs.select("doc_id", "text").mapInArrow(deal, "shard int, " + ", ".join(f"{c} binary" for c in _GRAMS))
-    return stored(pairs.groupBy("shard").applyInArrow(build, "shard int, trie binary"), "language-model"), known
+    grams = _dealt(docs.select("doc_id", "text", F.lit(True).alias("learned")), shared).select("shard", *_GRAMS)
+    return stored(grams.groupBy("shard").applyInArrow(build, "shard int, trie binary"), "language-model"), known
 
 
-def score_texts(docs: DataFrame, model: DataFrame, known: Counts) -> DataFrame:
-    """Score each text: doc_id, n_tokens, n_known, base_score and score.
-
-    A row of `docs` gives a row; a null text is empty and has its END token alone.  base_score is the
-    sum of log10 P(w), score the log10 probability of the text under the model.
-    """
-    V.use_small_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-    sums = ("text", "known", "base", "score")
-    kinds = (np.uint16, np.uint32, np.float64, np.float64)
+#: Sums per text that a shard returns for a block.
+_SUMS = {"text": np.uint16, "known": np.uint32, "base": np.float64, "score": np.float64}
+#: A block's texts and whether each is learnt from, one bit a text.
+_TEXTS = {"texts": np.uint16, "learned": np.uint8}
+_DEALT = f"shard int, block long, {', '.join(f'{c} binary' for c in (*_GRAMS, *_TEXTS))}, ids array<long>, sizes binary"
+_FOUND = f"block long, {', '.join(f'{c} binary' for c in _SUMS)}, ids array<long>, sizes binary"
 
-    def per_text(text: np.ndarray, seen: np.ndarray, base: np.ndarray, score: np.ndarray) -> list[bytes]:
-        """Sum by text, for the texts that occur."""
-        own = np.flatnonzero(np.bincount(text))
-        totals = (np.bincount(text, x)[own] for x in (seen, base, score))
-        return [x.astype(k).tobytes() for x, k in zip((own, *totals), kinds)]
 
+def _dealt(docs: DataFrame, shared: Broadcast[Counts]) -> DataFrame:
+    """The tokens of documents (doc_id, text, learned) in blocks, each cut into a row for every shard that it needs."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, part = shared.value, TaskContext.get().partitionId()
-        for number, block in enumerate(_blocks(batches)):
+        flags: list[np.ndarray] = []
+
+        def read() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                flags.append(batch.column("learned").to_numpy(zero_copy_only=False))
+                yield batch
+
+        for number, block in enumerate(_blocks(read())):
+            learned = np.packbits(np.concatenate(flags)).tobytes()
+            flags.clear()
             shard = common.shard(block.word, block.before)
             order = np.lexsort((block.text, block.earlier, block.before, block.word, shard))
             word, before, earlier, text = (x[order] for x in (block.word, block.before, block.earlier, block.text))
@@ -317,63 +319,91 @@ def score_texts(docs: DataFrame, model: DataFrame, known: Counts) -> DataFrame:
             rows = [[*_nested(word[at], before[at], earlier[at]), text[at]] for at in places.values()]
             columns = [pa.array([r[i].tobytes() for r in rows], pa.binary()) for i in range(len(_GRAMS) + 1)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(places, pa.int32()), pa.array([name] * len(rows), pa.int64()), *columns, ids, sizes],
-                ["shard", "block", *_GRAMS, "texts", "ids", "sizes"],
+                [pa.array(places, pa.int32()), pa.array([name] * len(rows), pa.int64()), *columns, pa.array([learned] * len(rows), pa.binary()), ids, sizes],
+                ["shard", "block", *_GRAMS, *_TEXTS, "ids", "sizes"],
             )
 
-    def look_up(tries: pa.Table, rows: pa.Table) -> pa.Table:
-        common = shared.value
-        trie = Trie(np.frombuffer(tries["trie"][0].as_buffer(), np.uint8)) if len(tries) else None
-        out: list[list[bytes]] = []
-        for row in range(len(rows)):
-            word, pairs, before, triples, earlier, times, text = (np.frombuffer(rows[c][row].as_buffer(), kind) for c, kind in (_GRAMS | {"texts": np.uint16}).items())
-            counts, twice, thrice = (np.zeros(len(x)) for x in (word, before, earlier))
-            if trie:
-                place, counts = trie.find(word)
-                place, twice = trie.pairs.find(np.repeat(place, pairs), before)
-                _, thrice = trie.triples.find(np.repeat(place, triples), earlier)
-            frequent = common.of(word)
-            counts = np.where(frequent < 0, counts, frequent)
-            above = common.pair_weight(before) * (twice + np.repeat(WEIGHT * common.share(counts), pairs))
-            # Each word also pays for the denominator of the word after it, which END doesn't have.
-            below = np.log10(twice + np.repeat(common.pair_weight(word.astype(np.uint32)) * (counts + WEIGHT), pairs))
-            below[np.repeat(word == END, pairs)] = 0
-            score = np.log10(thrice + np.repeat(above, triples)) - np.repeat(below, triples)
-            seen, base = (np.repeat(np.repeat(np.repeat(x, pairs), triples), times) for x in (counts > 0, np.log10(counts + 1)))
-            out.append(per_text(text, seen, base, np.repeat(score, times)))
-        late = rows.select(["block", "ids", "sizes"]).filter(rows["sizes"].is_valid())
-        nothing = {c: pa.array([b""] * len(late), pa.binary()) for c in sums}
-        late = pa.table({"block": late["block"], **nothing, "ids": late["ids"], "sizes": late["sizes"]})
-        empty = {"ids": pa.nulls(len(out), pa.list_(pa.int64())), "sizes": pa.nulls(len(out), pa.binary())}
-        found = pa.table({"block": rows["block"], **{c: pa.array([o[i] for o in out], pa.binary()) for i, c in enumerate(sums)}, **empty})
-        return pa.concat_tables([found, late.cast(found.schema)])
+    return docs.select(F.col("doc_id").cast("long"), "text", "learned").mapInArrow(deal, _DEALT)
+
+
+def _looked_up(trie: Trie | None, rows: pa.Table, common: Counts) -> pa.Table:
+    """Sums per text of a shard's part of each block's tokens."""
+    out: list[list[bytes]] = []
+    for row in range(len(rows)):
+        word, pairs, before, triples, earlier, times, text = _columns(rows, row, _GRAMS | {"texts": np.uint16})
+        counts, twice, thrice = (np.zeros(len(x)) for x in (word, before, earlier))
+        if trie:
+            place, counts = trie.find(word)
+            place, twice = trie.pairs.find(np.repeat(place, pairs), before)
+            _, thrice = trie.triples.find(np.repeat(place, triples), earlier)
+        frequent = common.of(word)
+        counts = np.where(frequent < 0, counts, frequent)
+        above = common.pair_weight(before) * (twice + np.repeat(WEIGHT * common.share(counts), pairs))
+        # Each word also pays for the denominator of the word after it, which END doesn't have.
+        below = np.log10(twice + np.repeat(common.pair_weight(word.astype(np.uint32)) * (counts + WEIGHT), pairs))
+        below[np.repeat(word == END, pairs)] = 0
+        score = np.repeat(np.log10(thrice + np.repeat(above, triples)) - np.repeat(below, triples), times)
+        seen, base = (np.repeat(np.repeat(np.repeat(x, pairs), triples), times) for x in (counts > 0, np.log10(counts + 1)))
+        own = np.flatnonzero(np.bincount(text))
+        totals = (np.bincount(text, x)[own] for x in (seen, base, score))
+        out.append([x.astype(kind).tobytes() for x, kind in zip((own, *totals), _SUMS.values())])
+    found = {c: pa.array([o[i] for o in out], pa.binary()) for i, c in enumerate(_SUMS)}
+    return pa.table({"block": rows["block"], **found, "ids": rows["ids"], "sizes": rows["sizes"]})
+
 
+def _combined(parts: DataFrame, shared: Broadcast[Counts]) -> DataFrame:
+    """Add up the sums of each block's texts."""
     def combine(rows: pa.Table) -> pa.Table:
         home = next(i for i in range(len(rows)) if rows["sizes"][i].is_valid)
         sizes, ids = np.frombuffer(rows["sizes"][home].as_py(), np.int64), rows["ids"][home].values
-        totals = [np.zeros(len(sizes)) for _ in sums[1:]]
+        totals = [np.zeros(len(sizes)) for _ in range(3)]
         for row in range(len(rows)):
-            text, *parts = (np.frombuffer(rows[c][row].as_py(), k) for c, k in zip(sums, kinds))
-            for total, part in zip(totals, parts):
+            text, *sums = _columns(rows, row, _SUMS)
+            for total, part in zip(totals, sums):
                 total[text] += part
         base = totals[1] - sizes * np.log10(shared.value.tokens + shared.value.words + 1)
         return pa.table({"doc_id": ids, "n_tokens": sizes, "n_known": totals[0].round().astype(np.int64), "base_score": base, "score": totals[2] - np.log10(shared.value.start)})
 
-    binary = ", ".join(f"{c} binary" for c in (*_GRAMS, "texts"))
-    dealt = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(deal, f"shard int, block long, {binary}, ids array<long>, sizes binary")
-    parts = model.groupBy("shard").cogroup(dealt.groupBy("shard")).applyInArrow(
-        look_up, f"block long, {', '.join(f'{c} binary' for c in sums)}, ids array<long>, sizes binary"
-    )
     return parts.groupBy("block").applyInArrow(combine, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
+def score_texts(docs: DataFrame, model: DataFrame, known: Counts) -> DataFrame:
+    """Score each text under a fitted model: doc_id, n_tokens, n_known, base_score and score.
+
+    A row of `docs` gives a row; a null text is empty and has its END token alone.  base_score is the
+    sum of log10 P(w), score the log10 probability of the text under the model.
+    """
+    V.use_small_batches(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def look_up(tries: pa.Table, rows: pa.Table) -> pa.Table:
+        return _looked_up(Trie(np.frombuffer(tries["trie"][0].as_buffer(), np.uint8)) if len(tries) else None, rows, shared.value)
+
+    dealt = _dealt(docs.select("doc_id", "text", F.lit(False).alias("learned")), shared)
+    return _combined(model.groupBy("shard").cogroup(dealt.groupBy("shard")).applyInArrow(look_up, _FOUND), shared)
+
+
 def language_model_scores(docs: DataFrame, parts: int = 7, held_out: int = 2) -> DataFrame:
     """Fit on the documents whose crc32(doc_id) mod `parts` isn't `held_out`, and score all.
 
-    Returns the columns of score_texts, held_out and train_tokens.
+    The tokens of all texts are dealt once: a shard builds its trie from those to learn from, then scores all
+    of them, as fit_language_model and score_texts would.  Returns the columns of score_texts, held_out and train_tokens.
     """
+    V.use_small_batches(docs.sparkSession)
     outside = F.coalesce(remainder("doc_id", parts) == held_out, F.lit(False))
-    model, known = fit_language_model(docs.where(~outside))
-    return score_texts(docs, model, known).select(
+    known = count_words(docs.where(~outside))
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def fit_and_look_up(rows: pa.Table) -> pa.Table:
+        grams = []
+        for row in range(len(rows)):
+            *columns, times, text, learned = _columns(rows, row, _GRAMS | _TEXTS)
+            taken = np.append(0, np.cumsum(np.unpackbits(learned)[text], dtype=np.int64))
+            ends = np.cumsum(times, dtype=np.int64)
+            grams.append([*columns, taken[ends] - taken[ends - times]])
+        return _looked_up(Trie(_trie(grams, shared.value)), rows, shared.value)
+
+    dealt = _dealt(docs.select("doc_id", "text", (~outside).alias("learned")), shared)
+    return _combined(dealt.groupBy("shard").applyInArrow(fit_and_look_up, _FOUND), shared).select(
         "doc_id", outside.alias("held_out"), "n_tokens", "n_known", F.lit(known.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
