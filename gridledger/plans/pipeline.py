@@ -155,6 +155,22 @@ def daily_run(spark: SparkSession, batch: LandedBatch, root: str, run_ts: RunTim
     return table_counts(spark, root)
 
 
+def load_without_gate(spark: SparkSession, batch: LandedBatch, root: str, run_ts: RunTime) -> None:
+    """Load a batch through all layers, whatever its quality.
+
+    A batch with a register snapshot rebuilds every stored day, as its units may have run on any.
+    """
+    load_bronze(spark, batch, root)
+    T.append_manifest(spark, batch.feed_files, root)
+    days = touched_days(batch)
+    if not bronze_register_rows(batch).isEmpty():
+        stored = [T.read_table(spark, root, table).select("interval_date") for table in (T.BRONZE_PRICES, T.BRONZE_DISPATCH)]
+        days = [r[0] for r in stored[0].union(stored[1]).distinct().collect()]
+    write_generators(spark, root, run_ts)
+    reload_silver_days(spark, root, days, run_ts)
+    refresh_gold_months(spark, root, months_of(days), run_ts)
+
+
 def gold_month_refresh(spark: SparkSession, root: str, month: str, run_ts: RunTime) -> DataFrame:
     """Recompute one month of the monthly tables and report the rows it now holds."""
     refresh_gold_months(spark, root, [month], run_ts)

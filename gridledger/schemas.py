@@ -55,6 +55,16 @@ FEED_FILES = struct(
     "file_id bigint, feed string, file_name string, file_path string, landed_at timestamp, sender string"
 )
 
+# Notes of partition rewrites; a rewrite has a second note once it is finished.
+REWRITES = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("rewrite", T.StringType()),
+        T.StructField("partitions", T.ArrayType(T.StringType())),
+        T.StructField("finished", T.BooleanType()),
+    ]
+)
+
 # Raw layer: rows exactly as sent, with lineage and the unparsable line text.
 BRONZE_PRICES = struct(
     "interval_datetime timestamp_ntz, region_id string, rrp double, total_demand_mw double, "

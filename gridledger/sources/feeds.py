@@ -150,7 +150,10 @@ def read_feed_csv(
     glob: str = "*.[cC][sS][vV]",
     recursive: bool = True,
 ) -> DataFrame:
-    """Read landed CSV files with their declared schema, keeping unparsable lines.
+    """Read landed CSV files with their declared schema, keeping malformed lines.
+
+    A line is malformed unless it splits into as many fields as declared, each empty or of its declared
+    type.  It gives a row that holds only the whole line, in ``_corrupt_record``, and lineage.
 
     Each row gets its file's name and path and, as its ingestion time, the file's
     modification time, so that a replay of archived files keeps each file's own arrival.
@@ -162,11 +165,16 @@ def read_feed_csv(
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        # With pruned columns, lines with too few or too many fields would pass for whole ones.
+        .option("columnPruning", False)
+        .option("maxColumns", 100_000)
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", recursive)
         .csv(path)
     )
-    return with_file_metadata(df)
+    df = with_file_metadata(df)
+    whole = F.col("_corrupt_record").isNull()
+    return df.withColumns({c: F.when(whole, F.col(c)) for c in schemas.names(schema)})
 
 
 def with_file_metadata(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +51,9 @@ GOLD_GENERATION_MIX = Table("gold.generation_mix", schemas.GOLD_GENERATION_MIX,
 GOLD_TOP_GENERATORS = Table("gold.top_generators", schemas.GOLD_TOP_GENERATORS, "report_month")
 PUBLISHED_REPORTS = Table("published.month_reports", schemas.PUBLISHED_REPORTS, "report_month")
 
+#: Day partitions that are being replaced by rows made from them: written aside, then swapped in.
+REWRITES = Table("rewrites", schemas.REWRITES)
+
 ALL_TABLES = (
     BRONZE_PRICES,
     BRONZE_DISPATCH,
@@ -74,27 +77,33 @@ def read_table(
     root: str,
     table: Table,
     partitions: Iterable | None = None,
+    with_file: bool = False,
 ) -> DataFrame:
     """Read a layer table in its declared column order.
 
     With ``partitions``, only those values of the partition column are read (the filter
     reaches the scan as a partition filter, so other folders are never listed).  A table
-    that was never written reads as empty.
+    that was never written reads as empty.  ``with_file`` adds each row's data file and its size,
+    as ``stored_file`` and ``stored_bytes``.
     """
     path = table_path(root, table)
     try:
         df = spark.read.schema(table.schema).parquet(path)
+        if with_file:
+            df = df.select("*", F.col("_metadata.file_path").alias("stored_file"), F.col("_metadata.file_size").alias("stored_bytes"))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         df = spark.createDataFrame([], table.schema)
+        if with_file:
+            df = df.select("*", F.lit(None).cast("string").alias("stored_file"), F.lit(None).cast("long").alias("stored_bytes"))
     if partitions is not None:
         values = list(partitions)
         keep = F.col(table.partition).isin([v for v in values if v is not None])
         if any(v is None for v in values):
             keep = keep | F.col(table.partition).isNull()
         df = df.where(keep)
-    return df.select(*schemas.names(table.schema))
+    return df.select(*schemas.names(table.schema), *(["stored_file", "stored_bytes"] if with_file else []))
 
 
 def _observed(counter: Observation, empty: dict) -> dict:
@@ -121,14 +130,21 @@ def _writer(df: DataFrame, table: Table):
     return df.write
 
 
+def create_if_absent(spark: SparkSession, root: str, table: Table) -> None:
+    """Create an empty table with its declared columns; one that is there keeps its rows."""
+    writer = spark.createDataFrame([], table.schema).write.mode("ignore")
+    (writer.partitionBy(table.partition) if table.partition else writer).parquet(table_path(root, table))
+
+
 def append_new_files(spark: SparkSession, df: DataFrame, root: str, table: Table) -> int:
     """Append raw rows of files whose ``source_file_path`` the table does not hold yet.
 
-    Files that were withdrawn stay out.
+    Files that were withdrawn stay out.  Rewrites of the table that were cut short are finished first.
 
     The days that the incoming rows fall on are collected, one value per day, so the check reads
     one column of those day folders alone.  Returns the number of rows added.
     """
+    finish_rewrites(spark, root, table)
     incoming = _conform(df, table)
     days = [r[0] for r in incoming.select(table.partition).distinct().collect()] if table.partition else None
     existing = read_table(spark, root, table, days)
@@ -157,21 +173,23 @@ def overwrite_partitions(
     root: str,
     table: Table,
     partitions: Iterable | None = None,
+    pieces: Column | None = None,
 ) -> int:
     """Replace the partitions present in ``df``; also clear requested ``partitions`` it lacks.
 
-    Partitions neither present nor requested keep their files byte for byte.  Returns the
-    number of rows written.
+    Partitions neither present nor requested keep their files byte for byte.  With ``pieces``, a
+    partition gets at most one file for each value of it.  Returns the number of rows written.
     """
     counter = Observation()
-    out = _conform(df, table).observe(
+    dealt = df if pieces is None else df.repartition(table.partition, pieces)
+    out = _conform(dealt, table).observe(
         counter,
         F.count(F.lit(1)).alias("rows"),
         F.collect_set(F.coalesce(F.col(table.partition).cast("string"), F.lit(NULL_PARTITION))).alias("written"),
     )
+    writer = out.write if pieces is not None else _writer(out, table)
     (
-        _writer(out, table)
-        .mode("overwrite")
+        writer.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(table.partition)
         .parquet(table_path(root, table))
@@ -213,6 +231,39 @@ def clear_partitions(spark: SparkSession, root: str, table: Table, values: list[
         spark.catalog.dropTempView(empty)
 
 
+def replace_partitions(spark: SparkSession, df: DataFrame, root: str, table: Table, partitions: Iterable, pieces: Column | None = None) -> None:
+    """Replace ``partitions`` by rows that are made from the table itself, so that a stopped run loses and doubles none.
+
+    The rows are written aside and noted before the first partition is touched.  A run that stops
+    later is finished from there by `finish_rewrites`, which each load and rewrite of the table calls.
+    """
+    name = uuid.uuid4().hex
+    overwrite_partitions(spark, df, f"{root}/rewritten/{name}", table, pieces=pieces)
+    values = [None if p is None else str(p) for p in partitions]
+    note = spark.createDataFrame([(table.name, name, values, False)], REWRITES.schema)
+    note.coalesce(1).write.mode("append").parquet(table_path(root, REWRITES))
+    finish_rewrites(spark, root, table)
+
+
+def finish_rewrites(spark: SparkSession, root: str, table: Table) -> None:
+    """Swap in the partitions of rewrites that were noted but not finished; doing so twice changes nothing."""
+    notes = read_table(spark, root, REWRITES).where(F.col("table_name") == table.name).collect()
+    done = {r.rewrite for r in notes if r.finished}
+    for note in (r for r in notes if not r.finished and r.rewrite not in done):
+        rows = read_table(spark, f"{root}/rewritten/{note.rewrite}", table, with_file=True)
+        overwrite_partitions(spark, rows, root, table, note.partitions, F.col("stored_file"))
+        end = spark.createDataFrame([(table.name, note.rewrite, note.partitions, True)], REWRITES.schema)
+        end.coalesce(1).write.mode("append").parquet(table_path(root, REWRITES))
+
+
+def partition_files(spark: SparkSession, root: str, table: Table) -> DataFrame:
+    """Rows, data files and stored bytes of each partition; only file footers are read."""
+    files = read_table(spark, root, table, with_file=True).groupBy(table.partition, "stored_file").agg(
+        F.count("*").alias("rows"), F.max("stored_bytes").alias("bytes")
+    )
+    return files.groupBy(table.partition).agg(F.sum("rows").alias("row_count"), F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+
+
 def overwrite_table(df: DataFrame, root: str, table: Table) -> int:
     """Replace an unpartitioned table."""
     counter = Observation()
