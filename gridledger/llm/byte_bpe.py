@@ -21,7 +21,7 @@ from gridledger.llm import vectors as V
 from gridledger.llm.pieces import PieceEncoder
 
 #: Answers about neighbouring tokens that an encoder remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:

@@ -23,7 +23,7 @@ from gridledger.llm import vectors as V
 OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Unicode's white space.
 _WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-#: A worker remembers up to 2 ** MEMORY_BITS pieces of up to SHORT ids, in some 50 MB.
+#: A worker remembers up to 2 ** MEMORY_BITS pieces of up to SHORT ids, in some 40 MB.
 MEMORY_BITS, SHORT = 20, 8
 
 
@@ -129,7 +129,7 @@ class Memory:
         self.encode = encode
         self.names = np.zeros(1 << MEMORY_BITS, np.uint64)
         self.names[0] = ~np.uint64(0)  # belongs into the last place, so that no piece is found in an empty table
-        self.sizes = np.zeros(1 << MEMORY_BITS, np.int64)
+        self.sizes = np.zeros(1 << MEMORY_BITS, np.uint8)
         self.ids = np.zeros((SHORT, 1 << MEMORY_BITS), np.uint32)
 
     def __call__(self, names: np.ndarray, pieces: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +139,7 @@ class Memory:
         """
         slots = (names >> np.uint64(64 - MEMORY_BITS)).astype(np.int64)
         missing = self.names[slots] != names
-        sizes = self.sizes[slots]
+        sizes = self.sizes[slots].astype(np.int64)
         new = np.flatnonzero(missing)
         if len(new):
             own, first, which = np.unique(names[new], return_index=True, return_inverse=True)

@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 #: Bytes of text that are worked on at once; only a longer single document exceeds it.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 #: Documents per Arrow batch, so that a batch of long texts still fits a worker's memory.
-BATCH_ROWS = 1000
+BATCH_ROWS = 500
 #: Documents that the Parquet reader decodes at once.
 READ_ROWS = 256
 
