@@ -34,6 +34,19 @@ def take_bits(data: np.ndarray, places: np.ndarray, bits: int) -> np.ndarray:
     return (windows[first >> np.uint64(3)] >> (first & np.uint64(7))) & np.uint64((1 << bits) - 1)
 
 
+#: For each byte, the places of its ones, the lowest first.
+_ONES = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"), axis=1, kind="stable")
+
+
+def _select(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The place of the one number `rank`, counted from 0, in each 64-bit word."""
+    parts = words.view(np.uint8).reshape(-1, 8)
+    ends = np.cumsum(np.bitwise_count(parts), axis=1, dtype=np.uint8)
+    rows, part = np.arange(len(words)), (ends > ranks[:, None]).argmax(axis=1)
+    earlier = np.where(part > 0, ends[rows, part - 1], 0)
+    return part * 8 + _ONES[parts[rows, part], ranks - earlier]
+
+
 class EliasFano:
     """Successor search in a packed sorted sequence."""
 
@@ -59,8 +72,7 @@ class EliasFano:
         """How many values have a smaller high part: the ones before the high-th zero."""
         word = np.searchsorted(self.zeros, high)
         rest = high - np.where(word > 0, self.zeros[word - 1], 0)
-        flags = np.unpackbits(self.unary[word].view(np.uint8), bitorder="little").reshape(-1, 64)
-        inside = (np.cumsum(1 - flags, axis=1, dtype=np.uint8) >= rest[:, None]).argmax(axis=1)
+        inside = _select(~self.unary[word], np.maximum(rest - 1, 0))
         return np.where(high > 0, word * 64 + inside + 1 - high, 0)
 
     def at(self, places: np.ndarray) -> np.ndarray:
@@ -70,8 +82,7 @@ class EliasFano:
             part = places[at : at + _AT_ONCE]
             word = np.searchsorted(self.ones, part, "right")
             rest = part - np.where(word > 0, self.ones[word - 1], 0)
-            flags = np.unpackbits(self.unary[word].view(np.uint8), bitorder="little").reshape(-1, 64)
-            inside = (np.cumsum(flags, axis=1, dtype=np.uint8) > rest[:, None]).argmax(axis=1)
+            inside = _select(self.unary[word], rest)
             out[at : at + _AT_ONCE] = ((word * 64 + inside - part) << self.bits) | take_bits(self.low, part, self.bits).astype(np.int64)
         return out
 
