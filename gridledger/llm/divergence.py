@@ -28,6 +28,8 @@ UNIT = 1_000_000_000
 HELD = 500_000
 #: Terms of a matrix, and sources whose pairs are compared at once.
 TERMS, SOURCES = 4000, 500
+#: Pairs of sources whose sums a task holds, some 32 MB.
+HELD_PAIRS = 4_000_000
 
 #: Lower-cases A to Z and blanks all other ASCII characters but letters.
 _TABLE = bytes(b if 0x61 <= b <= 0x7A or b >= 0x80 else b + 32 if 0x41 <= b <= 0x5A else 0x20 for b in range(256))
@@ -210,6 +212,17 @@ def source_divergence(docs: DataFrame, least_documents: int = 10, top: int = 10)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, sizes = shared.value
+        gaps: dict[tuple[str, int, int], np.ndarray] = {}
+        best: dict[str, list[np.ndarray]] = {}
+
+        def compared() -> Iterator[pa.RecordBatch]:
+            """Sums over all matrices so far: a task passes a pair of sources on once, however many matrices it reads."""
+            for (lang, low, high), total in gaps.items():
+                names = list(known[lang])
+                one, two = np.nonzero(np.arange(low, low + len(total))[:, None] < np.arange(high, high + total.shape[1]))
+                yield _report(lang, "pair", [names[low + i] for i in one], [names[high + i] for i in two], total[one, two])
+            gaps.clear()
+
         for batch in batches:
             for row in batch.to_pylist():
                 lang, names = row["lang"], list(known[row["lang"]])
@@ -225,22 +238,22 @@ def source_divergence(docs: DataFrame, least_documents: int = 10, top: int = 10)
                 overall, own = share(every, int(totals.sum()), size), share(times, totals[source_at], size)
                 unseen = share(np.zeros(len(names), np.int64), totals, size)
                 value = np.where((times > 0) & (own > overall[term_at]), gap(own, overall[term_at]), -1)
-                # Of equal values, the first terms win, as the terms' order in bytes is that of the report.
-                byte_order = np.empty(len(terms), np.int64)
-                byte_order[pc.array_sort_indices(terms).to_numpy()] = np.arange(len(terms))
-                order = np.lexsort((byte_order[term_at], -value, source_at))
-                order = order[value[order] >= 0]
-                begins = np.searchsorted(source_at[order], source_at[order])
-                best = order[np.arange(len(order)) - begins < top]
-                yield _report(lang, "term", [names[i] for i in source_at[best]], [t.decode() for t in terms.take(pa.array(term_at[best])).to_pylist()], value[best])
+                usual = value >= 0
+                found = [source_at[usual], value[usual], np.array(terms.to_pylist(), object)[term_at[usual]]]
+                best[lang] = _best([np.concatenate(x) for x in zip(best[lang], found)] if lang in best else found, top)
                 for low in range(0, len(names), SOURCES):
                     for high in range(low, len(names), SOURCES):
                         sides = [np.arange(at, min(at + SOURCES, len(names))) for at in (low, high)]
                         left, right = (_dense(unseen[side], side[0], len(terms), term_at, source_at, own) for side in sides)
-                        for i, one in enumerate(sides[0]):
-                            others = sides[1] > one
-                            total = gap(left[:, i : i + 1], right[:, others]).sum(axis=0)
-                            yield _report(lang, "pair", [names[one]] * len(total), [names[k] for k in sides[1][others]], total)
+                        total = gaps.setdefault((lang, low, high), np.zeros((len(sides[0]), len(sides[1])), np.int64))
+                        for i in range(len(total)):
+                            total[i] += gap(left[:, i : i + 1], right).sum(axis=0)
+                        if sum(g.size for g in gaps.values()) > HELD_PAIRS:
+                            yield from compared()
+        yield from compared()
+        for lang, (source_at, value, terms) in best.items():
+            names = list(known[lang])
+            yield _report(lang, "term", [names[i] for i in source_at], [t.decode() for t in terms], value)
 
     found = cells.mapInArrow(compare, _FOUND)
     found = stored(found.groupBy("lang", "part", "source", "item").agg(F.sum("value").alias("value")), "divergence")
@@ -251,6 +264,15 @@ def source_divergence(docs: DataFrame, least_documents: int = 10, top: int = 10)
     return ranked.where((F.col("part") == "pair") | (F.col("rank") <= top))
 
 
+def _best(rows: list[np.ndarray], top: int) -> list[np.ndarray]:
+    """Of (source, value, term) columns, the `top` rows of each source; of equal values, the first terms in order of their bytes."""
+    source, value, term = rows
+    order = np.argsort(term, kind="stable")
+    order = order[np.lexsort((-value[order], source[order]))]
+    place = np.arange(len(order)) - np.searchsorted(source[order], source[order])
+    return [column[order[place < top]] for column in rows]
+
+
 _FOUND = "lang string, part string, source string, item string, value long"
 
 
