@@ -61,8 +61,10 @@ def bronze_load_register(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _written(spark: SparkSession, frame: DataFrame, table: T.Table) -> DataFrame:
-    """Write a layer table under a fresh root and read it back."""
+    """Write a layer table under a fresh root and read it back; a row without its unit stops the write."""
     root = new_run_root(spark, "layer")
+    if "duid" in frame.columns:
+        frame = T.guard_not_null(frame, ["duid"], table.name)
     if table.partition:
         T.overwrite_partitions(spark, frame, root, table)
     else:

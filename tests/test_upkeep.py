@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from gridledger import schemas
+from gridledger import jobs, schemas
 from gridledger.plans import pipeline, upkeep
 from gridledger.session import use_market_session
 from gridledger.sources import catalog, feeds, landed_csv
@@ -139,3 +139,10 @@ def test_declared_tables_show_each_load(spark, batch, tmp_path):
     day = spark.sql("SELECT * FROM upkeep_bronze.dispatch_intervals WHERE interval_date = DATE'2024-08-01'")
     assert "PartitionFilters: [isnotnull(interval_date" in day._jdf.queryExecution().executedPlan().toString()
     assert spark.catalog.getTable("upkeep_gold.generation_mix").description == catalog.COMMENTS[T.GOLD_GENERATION_MIX]
+
+
+def test_a_row_without_its_unit_stops_the_write(spark, tmp_path):
+    frame = spark.createDataFrame([("2024-08", None)], "report_month string, duid string")
+    full = frame.select(*(F.col(f.name) if f.name in frame.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in T.GOLD_TOP_GENERATORS.schema.fields))
+    with pytest.raises(Exception, match="refusing to write a NULL duid"):
+        jobs._written(spark, full, T.GOLD_TOP_GENERATORS)
