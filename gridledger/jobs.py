@@ -60,9 +60,9 @@ def bronze_load_register(spark: SparkSession, folder: str) -> DataFrame:
 # Clean layer -----------------------------------------------------------------------------
 
 
-def _written(spark: SparkSession, frame: DataFrame, table: T.Table) -> DataFrame:
-    """Write a layer table under a fresh root and read it back; a row without its unit stops the write."""
-    root = new_run_root(spark, "layer")
+def _written(spark: SparkSession, frame: DataFrame, table: T.Table, root: str | None = None) -> DataFrame:
+    """Write a layer table, under a fresh root unless one is given, and read it back; a row without its unit stops the write."""
+    root = root or new_run_root(spark, "layer")
     if "duid" in frame.columns:
         frame = T.guard_not_null(frame, ["duid"], table.name)
     if table.partition:
@@ -73,18 +73,26 @@ def _written(spark: SparkSession, frame: DataFrame, table: T.Table) -> DataFrame
 
 
 def silver_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Validated prices, one newest row per region and interval."""
-    return _written(spark, layers(spark, folder).silver_prices, T.SILVER_PRICES)
+    """Validated prices, one newest row per region and interval; rejected rows go to the quarantine beside them."""
+    lay = layers(spark, folder)
+    root = new_run_root(spark, "layer")
+    pipeline.store_rejects(spark, lay.bronze_prices, config.FEED_PRICES, lay.feed_files, root)
+    return _written(spark, lay.silver_prices, T.SILVER_PRICES, root)
 
 
 def silver_dispatch(spark: SparkSession, folder: str) -> DataFrame:
-    """Validated, deduplicated unit dispatch enriched from the current register."""
-    return _written(spark, layers(spark, folder).silver_dispatch, T.SILVER_DISPATCH)
+    """Validated, deduplicated unit dispatch enriched from the current register; rejected rows go to the quarantine."""
+    lay = layers(spark, folder)
+    root = new_run_root(spark, "layer")
+    pipeline.store_rejects(spark, lay.bronze_dispatch, config.FEED_DISPATCH, lay.feed_files, root)
+    return _written(spark, lay.silver_dispatch, T.SILVER_DISPATCH, root)
 
 
 def silver_generators(spark: SparkSession, folder: str) -> DataFrame:
-    """The current register: one row per unit."""
-    return _written(spark, layers(spark, folder).silver_generators, T.SILVER_GENERATORS)
+    """The current register: one row per unit, with a report of units that have more."""
+    root = new_run_root(spark, "layer")
+    pipeline.store_generators(spark, layers(spark, folder).silver_generators, root)
+    return T.read_table(spark, root, T.SILVER_GENERATORS)
 
 
 def generator_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,10 +101,13 @@ def generator_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw row that fails validation, with its first failing rule."""
-    rejects = layers(spark, folder).quarantine
-    dated = rejects.withColumn("interval_date", F.to_date("interval_datetime"))
-    return _written(spark, dated, T.QUARANTINE).select(*rejects.columns)
+    """Every raw row that fails validation, with its first failing rule, stored by feed and day."""
+    lay = layers(spark, folder)
+    root = new_run_root(spark, "layer")
+    raw = {config.FEED_PRICES: lay.bronze_prices, config.FEED_DISPATCH: lay.bronze_dispatch, config.FEED_REGISTER: lay.bronze_register}
+    for feed, rows in raw.items():
+        pipeline.store_rejects(spark, rows, feed, lay.feed_files, root)
+    return T.read_table(spark, root, T.QUARANTINE).select(*schemas.names(schemas.QUARANTINE))
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:

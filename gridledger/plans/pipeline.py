@@ -56,9 +56,15 @@ def months_of(days: Iterable) -> list[str]:
 
 def write_generators(spark: SparkSession, root: str, run_ts: RunTime) -> int:
     """Rebuild the current register from all stored snapshots."""
-    generators = silver.silver_generators(T.read_table(spark, root, T.BRONZE_REGISTER), run_ts)
-    generators = T.guard_not_null(generators, ["duid"], T.SILVER_GENERATORS.name)
-    return T.overwrite_table(generators, root, T.SILVER_GENERATORS)
+    return store_generators(spark, silver.silver_generators(T.read_accepted(spark, root, T.BRONZE_REGISTER), run_ts), root)
+
+
+def store_generators(spark: SparkSession, generators: DataFrame, root: str) -> int:
+    """Replace the stored register, and report the units that break its grain of one row each."""
+    rows = T.overwrite_table(T.guard_not_null(generators, ["duid"], T.SILVER_GENERATORS.name), root, T.SILVER_GENERATORS)
+    units = T.read_table(spark, root, T.SILVER_GENERATORS).groupBy("duid").agg(F.count("*").alias("row_count"))
+    T.overwrite_table(units.where("row_count > 1"), root, T.REPEATED_UNITS)
+    return rows
 
 
 def reload_silver_days(spark: SparkSession, root: str, days: Iterable, run_ts: RunTime) -> None:
@@ -70,7 +76,7 @@ def reload_silver_days(spark: SparkSession, root: str, days: Iterable, run_ts: R
     days = [d for d in days if d is not None]
     if not days:
         return
-    prices = silver.silver_prices(T.read_table(spark, root, T.BRONZE_PRICES, days), run_ts)
+    prices = silver.silver_prices(T.read_accepted(spark, root, T.BRONZE_PRICES, days), run_ts)
     T.overwrite_partitions(spark, prices, root, T.SILVER_PRICES, days)
     reload_dispatch_days(spark, root, days, run_ts)
 
@@ -81,22 +87,32 @@ def reload_dispatch_days(spark: SparkSession, root: str, days: Iterable, run_ts:
     if not days:
         return
     generators = T.read_table(spark, root, T.SILVER_GENERATORS)
-    dispatch = silver.silver_dispatch(T.read_table(spark, root, T.BRONZE_DISPATCH, days), generators, run_ts)
+    dispatch = silver.silver_dispatch(T.read_accepted(spark, root, T.BRONZE_DISPATCH, days), generators, run_ts)
     dispatch = T.guard_not_null(dispatch, ["duid"], T.SILVER_DISPATCH.name)
     T.overwrite_partitions(spark, dispatch, root, T.SILVER_DISPATCH, days)
+    index_unit_days(spark, T.read_table(spark, root, T.SILVER_DISPATCH, days), root, days)
+
+
+def index_unit_days(spark: SparkSession, dispatch: DataFrame, root: str, days: Iterable) -> None:
+    """Note which units have rows on each of ``days``."""
+    T.overwrite_partitions(spark, dispatch.select("duid", "interval_date").distinct(), root, T.UNIT_DAYS, days)
+
+
+def store_rejects(
+    spark: SparkSession, bronze: DataFrame, feed: str, feed_files: DataFrame, root: str, days: Iterable | None = None
+) -> None:
+    """Write one feed's rejected rows to its part of the quarantine, replacing the days they fall on and ``days``."""
+    rejects = quality.feed_rejects(bronze, feed, feed_files).withColumn("interval_date", F.to_date("interval_datetime"))
+    T.overwrite_partitions(spark, rejects, root, T.quarantine_of(feed), days)
 
 
 def write_quarantine(spark: SparkSession, root: str, days: Iterable, feed_files: DataFrame) -> None:
     """Rewrite the quarantine for ``days`` (the NULL day also holds register rejects)."""
     days = list(days)
-    prices = T.read_table(spark, root, T.BRONZE_PRICES, days)
-    dispatch = T.read_table(spark, root, T.BRONZE_DISPATCH, days)
-    register = T.read_table(spark, root, T.BRONZE_REGISTER)
-    if None not in days:
-        register = register.limit(0)
-    rejects = quality.quarantine_rows(prices, dispatch, register, feed_files)
-    rejects = rejects.withColumn("interval_date", F.to_date("interval_datetime"))
-    T.overwrite_partitions(spark, rejects, root, T.QUARANTINE, days)
+    store_rejects(spark, T.read_accepted(spark, root, T.BRONZE_PRICES, days), config.FEED_PRICES, feed_files, root, days)
+    store_rejects(spark, T.read_accepted(spark, root, T.BRONZE_DISPATCH, days), config.FEED_DISPATCH, feed_files, root, days)
+    if None in days:
+        store_rejects(spark, T.read_accepted(spark, root, T.BRONZE_REGISTER), config.FEED_REGISTER, feed_files, root, [None])
 
 
 def _month_days(df: DataFrame, months: list[str]) -> DataFrame:
@@ -134,19 +150,21 @@ def month_counts(spark: SparkSession, root: str, month: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, report_month string, row_count bigint")
 
 
-def daily_run(spark: SparkSession, batch: LandedBatch, root: str, run_ts: RunTime) -> DataFrame:
+def daily_run(
+    spark: SparkSession, batch: LandedBatch, root: str, run_ts: RunTime, feeds: Iterable[str] = config.FEEDS
+) -> DataFrame:
     """Raw load, quality gate, clean load, quarantine and monthly refresh of one landed batch.
 
-    Raises ``QualityGateFailed`` (after the raw load) when a feed that the batch delivers fails
-    its gate, which measures this batch's rows alone.  Running
-    the same batch again leaves every table as it was.  Returns the row count of each table.
+    Raises ``QualityGateFailed`` (after the raw load) when one of ``feeds`` fails its gate, which
+    measures this batch's rows alone.  A feed that the batch lacks fails, so name only the feeds that are
+    due, such as ``config.DAILY_FEEDS`` on a day without a register snapshot.  Running the same batch
+    again leaves every table as it was.  Returns the row count of each table.
     """
     load_bronze(spark, batch, root)
     T.append_manifest(spark, batch.feed_files, root)
     days = touched_days(batch)
     checks = quality.quality_gate(bronze_price_rows(batch), bronze_dispatch_rows(batch), bronze_register_rows(batch))
-    delivered = [r["feed"] for r in batch.feed_files.select("feed").distinct().collect()]
-    if not quality.gate_passed(checks, delivered):
+    if not quality.gate_passed(checks, feeds):
         raise QualityGateFailed(checks.collect())
     write_generators(spark, root, run_ts)
     reload_silver_days(spark, root, days, run_ts)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridledger import config
+from gridledger import config, schemas
 from gridledger.operators.validation import (
     dispatch_reject_reason,
     price_reject_reason,
     register_reject_reason,
 )
+from gridledger.sources.feeds import LandedBatch
 
 PRICE_COLUMNS = ("interval_datetime", "region_id", "rrp", "total_demand_mw", "scheduled_generation_mw")
 DISPATCH_COLUMNS = ("interval_datetime", "duid", "region_id", "dispatch_mw", "availability_mw", "fuel_type")
@@ -34,33 +37,38 @@ def _rejects(df: DataFrame, reason: F.Column, entity: str, has_time: bool) -> Da
     )
 
 
+def feed_rejects(bronze: DataFrame, feed: str, feed_files: DataFrame) -> DataFrame:
+    """Raw rows of one feed that fail validation, with their first failing rule.
+
+    The manifest maps each row's file path back to its file id.  Losers of deduplication are not rejects.
+    """
+    rejects = {
+        config.FEED_PRICES: lambda: _rejects(bronze, price_reject_reason(), "region_id", True),
+        config.FEED_DISPATCH: lambda: _rejects(bronze, dispatch_reject_reason(), "duid", True),
+        config.FEED_REGISTER: lambda: _rejects(bronze, register_reject_reason(), "duid", False),
+    }[feed]()
+    files = feed_files.select("file_id", "feed", F.col("file_path").alias("source_file_path"))
+    return rejects.join(files, "source_file_path", "inner").select(*schemas.names(schemas.QUARANTINE))
+
+
 def quarantine_rows(
     bronze_prices: DataFrame, bronze_dispatch: DataFrame, bronze_register: DataFrame, feed_files: DataFrame
 ) -> DataFrame:
-    """Every raw row that fails validation, with its first failing rule.
-
-    Rows are taken from the raw layer, so the manifest maps each row's file path back to
-    its file id and feed.  Losers of deduplication are not rejects.
-    """
-    rejects = (
-        _rejects(bronze_prices, price_reject_reason(), "region_id", True)
-        .unionByName(_rejects(bronze_dispatch, dispatch_reject_reason(), "duid", True))
-        .unionByName(_rejects(bronze_register, register_reject_reason(), "duid", False))
-    )
-    files = (
-        feed_files.select("file_id", "feed", F.col("file_path").alias("source_file_path"))
-    )
-    return rejects.join(files, "source_file_path", "inner").select(
-        "feed", "file_id", "source_file_name", "interval_datetime", "entity_id", "reject_reason", "bad_record"
+    """The rejects of all three feeds; see feed_rejects."""
+    return (
+        feed_rejects(bronze_prices, config.FEED_PRICES, feed_files)
+        .unionByName(feed_rejects(bronze_dispatch, config.FEED_DISPATCH, feed_files))
+        .unionByName(feed_rejects(bronze_register, config.FEED_REGISTER, feed_files))
     )
 
 
-def _feed_checks(df: DataFrame, feed: str, min_rows: int, max_null_share: float) -> DataFrame:
-    """All checks of one feed and its gate row, from a single aggregate row."""
-    columns = FEED_COLUMNS[feed]
-    metrics = df.agg(
-        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in columns]
-    )
+def _counts(feed: str) -> list[F.Column]:
+    """Rows, and NULLs per column, of one feed."""
+    return [F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in FEED_COLUMNS[feed]]]
+
+
+def _check_rows(feed: str, min_rows: int, max_null_share: float) -> list[F.Column]:
+    """All checks of one feed, from its counts; the last is the gate, which needs all others to pass."""
 
     def check(name: str, column: str | None, measured: F.Column, threshold: float | None, passed: F.Column) -> F.Column:
         return F.struct(
@@ -71,17 +79,39 @@ def _feed_checks(df: DataFrame, feed: str, min_rows: int, max_null_share: float)
             F.coalesce(passed, F.lit(False)).alias("passed"),
         )
 
-    shares = {c: F.try_divide(F.col(f"nulls_{c}").cast("double"), F.col("rows")) for c in columns}
+    shares = {c: F.try_divide(F.col(f"nulls_{c}").cast("double"), F.col("rows")) for c in FEED_COLUMNS[feed]}
     enough = F.col("rows") >= min_rows
     every = enough
     for share in shares.values():
         every = every & F.coalesce(share <= max_null_share, F.lit(False))
-    rows = [
+    return [
         check("row_count", None, F.col("rows"), min_rows, enough),
         *[check("null_rate", c, share, max_null_share, share <= max_null_share) for c, share in shares.items()],
         check("gate", None, F.lit(None), None, every),
     ]
-    return metrics.select(F.lit(feed).alias("feed"), F.inline(F.array(*rows)))
+
+
+def _feed_checks(df: DataFrame, feed: str, min_rows: int, max_null_share: float) -> DataFrame:
+    """All checks of one feed and its gate row, from a single aggregate row."""
+    checks = F.array(*_check_rows(feed, min_rows, max_null_share))
+    return df.agg(*_counts(feed)).select(F.lit(feed).alias("feed"), F.inline(checks))
+
+
+def failing_files(
+    batch: LandedBatch, min_rows: int = config.MIN_ROWS, max_null_share: float = config.MAX_NULL_SHARE
+) -> DataFrame:
+    """Manifest rows of the files that fail the gate's checks on their own, with the checks they fail.
+
+    A file without rows fails.  Each feed is scanned once.
+    """
+    parts = []
+    for feed in config.FEEDS:
+        counts = batch.feed_rows(feed).groupBy("file_id").agg(*_counts(feed))
+        files = batch.feed_files.where(F.col("feed") == feed).join(counts, "file_id", "left").fillna(0, counts.columns[1:])
+        failed = F.filter(F.array(*_check_rows(feed, min_rows, max_null_share)[:-1]), lambda c: ~c["passed"])
+        checked = files.withColumn("failed_checks", F.transform(failed, lambda c: c.dropFields("passed")))
+        parts.append(checked.where(F.size("failed_checks") > 0).select(*schemas.names(schemas.HELD_FILES)))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def quality_gate(
@@ -100,6 +130,6 @@ def quality_gate(
     )
 
 
-def gate_passed(checks: DataFrame, delivered: list[str]) -> bool:
-    """True when the gate row of every delivered feed passed; the only value collected from the checks."""
-    return bool(checks.where((F.col("check_name") == "gate") & F.col("feed").isin(delivered)).agg(F.bool_and("passed")).first()[0])
+def gate_passed(checks: DataFrame, feeds: Iterable[str]) -> bool:
+    """True when the gate row of each of ``feeds`` passed; the only value collected from the checks."""
+    return bool(checks.where((F.col("check_name") == "gate") & F.col("feed").isin(list(feeds))).agg(F.bool_and("passed")).first()[0])

@@ -55,6 +55,14 @@ FEED_FILES = struct(
     "file_id bigint, feed string, file_name string, file_path string, landed_at timestamp, sender string"
 )
 
+# Files that the quality gate holds back, each with the checks it failed.
+HELD_FILES = T.StructType(
+    [
+        *FEED_FILES.fields,
+        T.StructField("failed_checks", T.ArrayType(struct("check_name string, column_name string, measured double, threshold double"))),
+    ]
+)
+
 # Notes of partition rewrites; a rewrite has a second note once it is finished.
 REWRITES = T.StructType(
     [

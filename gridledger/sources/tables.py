@@ -37,6 +37,7 @@ class Table:
 
 
 LANDED_FILES = Table("bronze.feed_files", schemas.FEED_FILES)
+HELD_FILES = Table("gate.held_files", schemas.HELD_FILES)
 WITHDRAWN_FILES = Table("withdrawn.feed_files", schemas.FEED_FILES)
 WITHDRAWN_DISPATCH = Table("withdrawn.unit_dispatch", schemas.BRONZE_DISPATCH, "interval_date")
 BRONZE_PRICES = Table("bronze.dispatch_intervals", schemas.BRONZE_PRICES, "interval_date")
@@ -46,6 +47,10 @@ SILVER_PRICES = Table("silver.dispatch_intervals", schemas.SILVER_PRICES, "inter
 SILVER_DISPATCH = Table("silver.unit_dispatch", schemas.SILVER_DISPATCH, "interval_date")
 SILVER_GENERATORS = Table("silver.reference_generators", schemas.SILVER_GENERATORS)
 QUARANTINE = Table("quarantine", schemas.QUARANTINE_TABLE, "interval_date")
+#: Units with more than one row in the clean register.
+REPEATED_UNITS = Table("checks.repeated_units", schemas.struct("duid string, row_count bigint"))
+#: Days on which each unit has clean dispatch rows, so that a changed unit's days are found without reading them all.
+UNIT_DAYS = Table("silver.unit_days", schemas.struct("duid string, interval_date date"), "interval_date")
 GOLD_PRICE_SUMMARY = Table("gold.regional_price_summary", schemas.GOLD_PRICE_SUMMARY, "report_month")
 GOLD_GENERATION_MIX = Table("gold.generation_mix", schemas.GOLD_GENERATION_MIX, "report_month")
 GOLD_TOP_GENERATORS = Table("gold.top_generators", schemas.GOLD_TOP_GENERATORS, "report_month")
@@ -68,6 +73,12 @@ ALL_TABLES = (
 )
 
 
+def quarantine_of(feed: str) -> Table:
+    """One feed's part of the quarantine: a partition of the whole table, which holds the feed's days."""
+    fields = [f for f in QUARANTINE.schema.fields if f.name != "feed"]
+    return Table(f"{QUARANTINE.name}.feed={feed}", T.StructType(fields), QUARANTINE.partition)
+
+
 def table_path(root: str, table: Table) -> str:
     return f"{root}/{table.name.replace('.', '/')}"
 
@@ -106,6 +117,13 @@ def read_table(
     return df.select(*schemas.names(table.schema), *(["stored_file", "stored_bytes"] if with_file else []))
 
 
+def read_accepted(spark: SparkSession, root: str, table: Table, partitions: Iterable | None = None) -> DataFrame:
+    """Rows of a raw table without those of files that the quality gate holds back."""
+    rows = read_table(spark, root, table, partitions)
+    held = read_table(spark, root, HELD_FILES).select(F.col("file_path").alias("source_file_path"))
+    return rows if held.isEmpty() else rows.join(held, "source_file_path", "left_anti").select(*rows.columns)
+
+
 def _observed(counter: Observation, empty: dict) -> dict:
     """Metrics of an observed write, or ``empty`` when the write had no rows.
 

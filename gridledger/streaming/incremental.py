@@ -17,13 +17,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger import config, schemas
-from gridledger.functions import canonical_code, interval_date, report_month
-from gridledger.plans import pipeline, silver
+from gridledger.functions import interval_date, landing_source, report_month
+from gridledger.plans import pipeline, quality, silver
 from gridledger.plans.runtime import latest_arrival
 from gridledger.session import use_market_session
 from gridledger.sources import feeds
@@ -63,20 +64,19 @@ def _register_before(spark: SparkSession, root: str, files: DataFrame) -> DataFr
     It is the same when a batch is replayed after its files and register were stored.
     """
     paths = files.select(F.col("file_path").alias("source_file_path"))
-    others = T.read_table(spark, root, T.BRONZE_REGISTER).join(paths, "source_file_path", "left_anti")
+    others = T.read_accepted(spark, root, T.BRONZE_REGISTER).join(paths, "source_file_path", "left_anti")
     return silver.silver_generators(others, 0).select("duid", *_ENRICHING)
 
 
 def _changed_unit_days(spark: SparkSession, root: str, before: DataFrame) -> list:
-    """Days holding raw dispatch rows of units whose enriching register attributes changed."""
+    """Days holding clean dispatch rows of units whose enriching register attributes changed."""
     after = T.read_table(spark, root, T.SILVER_GENERATORS).select("duid", *_ENRICHING)
     old = before.select("duid", *[F.col(c).alias(f"old_{c}") for c in _ENRICHING])
     same = F.lit(True)
     for c in _ENRICHING:
         same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
     changed = after.join(old, "duid", "full_outer").where(~same).select("duid").distinct()
-    raw = T.read_table(spark, root, T.BRONZE_DISPATCH).select(canonical_code("duid").alias("duid"), "interval_date")
-    days = raw.join(changed, "duid", "left_semi").select("interval_date").distinct().collect()
+    days = T.read_table(spark, root, T.UNIT_DAYS).join(changed, "duid", "left_semi").select("interval_date").distinct().collect()
     return [r["interval_date"] for r in days if r["interval_date"] is not None]
 
 
@@ -91,14 +91,31 @@ def touched_rows(batch: feeds.LandedBatch) -> DataFrame:
     )
 
 
-def _refresh_batch(landing: str, root: str) -> Callable[[DataFrame, int], None]:
+def _hold_failing_files(spark: SparkSession, batch: feeds.LandedBatch, root: str) -> feeds.LandedBatch:
+    """Store the files that fail the quality gate, with the checks they fail; returns the batch of all others.
+
+    A file that is stored already is not stored again, so a replayed batch changes nothing.
+    """
+    stored = T.read_table(spark, root, T.HELD_FILES).select("file_path")
+    quality.failing_files(batch).join(stored, "file_path", "left_anti").select(*schemas.names(schemas.HELD_FILES)).write.mode(
+        "append"
+    ).parquet(T.table_path(root, T.HELD_FILES))
+    held = T.read_table(spark, root, T.HELD_FILES).select("file_path")
+    files = batch.feed_files.join(held, "file_path", "left_anti").select(*batch.feed_files.columns)
+    return replace(batch, feed_files=files)
+
+
+def _refresh_batch(landing: str, root: str, gated: bool = False) -> Callable[[DataFrame, int], None]:
     def refresh(files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
         use_market_session(spark)
         batch = L.batch_of_files(spark, landing, files)
         run_ts = latest_arrival(files)
-        register_changed = _has_register_files(files)
         pipeline.load_bronze(spark, batch, root)
+        if gated:
+            batch = _hold_failing_files(spark, batch, root)
+            files = batch.feed_files
+        register_changed = _has_register_files(files)
         before = _register_before(spark, root, files) if register_changed else None
         days = pipeline.touched_days(batch)
         if register_changed:
@@ -136,6 +153,53 @@ def refresh_incremental(
     return T.read_table(spark, root, REFRESH_LOG).select("file_id", "interval_date", "report_month").distinct()
 
 
+def file_states(spark: SparkSession, landing: str, root: str) -> DataFrame:
+    """Per landed file, whether it was loaded or is held, and its rows in the clean tables.
+
+    A held file is replaced once a passing file of its feed, name (in any letter case) and landing folder has
+    landed later.  Columns: feed, file_id, file_path, state, clean_rows.
+    """
+    clean = {
+        config.FEED_PRICES: T.SILVER_PRICES,
+        config.FEED_DISPATCH: T.SILVER_DISPATCH,
+        config.FEED_REGISTER: T.SILVER_GENERATORS,
+    }
+    parts = [
+        T.read_table(spark, root, table)
+        .groupBy(F.lit(feed).alias("feed"), F.col("source_file_path").alias("file_path"))
+        .agg(F.count("*").alias("clean_rows"))
+        for feed, table in clean.items()
+    ]
+    held = T.read_table(spark, root, T.HELD_FILES).select("file_path", F.lit(True).alias("held")).distinct()
+    files = L.read_manifest(spark, landing).join(held, "file_path", "left")
+    copies = Window.partitionBy("feed", F.lower("file_name"), landing_source("file_path"))
+    last_good = F.max(F.when(F.col("held").isNull(), F.col("landed_at"))).over(copies)
+    state = F.when(F.col("held").isNull(), "loaded").when(last_good > F.col("landed_at"), "replaced").otherwise("held")
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return (
+        files.withColumn("state", state)
+        .join(rows, ["feed", "file_path"], "left")
+        .select("feed", "file_id", "file_path", "state", F.coalesce("clean_rows", F.lit(0)).cast("bigint").alias("clean_rows"))
+    )
+
+
+def refresh_gated(
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """As refresh_incremental, but files that fail the quality gate on their own reach the raw tables alone.
+
+    They are stored in ``gate.held_files`` with the checks they failed.  The other files of their batch load.
+    Returns the state of every landed file; see file_states.
+    """
+    L.follow_manifest(spark, landing, _refresh_batch(landing, root, gated=True), checkpoint, "refresh_gated", max_files, every)
+    return file_states(spark, landing, root)
+
+
 # Running regional energy ------------------------------------------------------------------
 
 
@@ -167,8 +231,9 @@ def _energy_batch(landing: str, root: str) -> Callable[[DataFrame, int], None]:
         if not days:
             return
         generators = T.read_table(spark, root, T.SILVER_GENERATORS)
-        energy = _region_day_energy(T.read_table(spark, root, T.BRONZE_DISPATCH, days), generators)
-        T.overwrite_partitions(spark, energy, root, REGION_DAY_ENERGY, days)
+        rows = T.read_table(spark, root, T.BRONZE_DISPATCH, days)
+        T.overwrite_partitions(spark, _region_day_energy(rows, generators), root, REGION_DAY_ENERGY, days)
+        pipeline.index_unit_days(spark, silver.valid_dispatch(rows), root, days)
 
     return update
 
