@@ -37,12 +37,16 @@ def _write_status(
     def write(state: DataFrame, batch_id: int) -> None:
         spark = state.sparkSession
         use_market_session(spark)
-        clock = state.agg(F.unix_micros(F.max("last_landed_at")).alias("t")).first()["t"]
-        if clock is None:
-            return
-        arrivals = state.select("feed", "source", "delivery_date", F.col("first_landed_at").alias("landed_at"))
-        status = file_checks.delivery_status(arrivals, start, end, as_of=int(clock), deadline=deadline)
-        T.overwrite_table(status, root, DELIVERY_STATUS)
+        # Read for the clock and twice for the status; without a copy each time updates the whole stored state.
+        state = state.persist()
+        try:
+            clock = state.agg(F.unix_micros(F.max("last_landed_at")).alias("t")).first()["t"]
+            if clock is not None:
+                arrivals = state.select("feed", "source", "delivery_date", F.col("first_landed_at").alias("landed_at"))
+                status = file_checks.delivery_status(arrivals, start, end, as_of=int(clock), deadline=deadline)
+                T.overwrite_table(status, root, DELIVERY_STATUS)
+        finally:
+            state.unpersist()
 
     return write
 
