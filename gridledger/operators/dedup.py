@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column], range_key: str | None = None) -> DataFrame:
     """Keep one row per ``keys``: the first in ``order``.
 
-    Planned as one shuffle on the keys; Spark applies the row-number limit per partition
-    before the exchange (``WindowGroupLimit``), so repeated keys are thinned map-side.
+    Rows are dealt out by the keys first and sorted once, after that.  Otherwise Spark would also sort every
+    input split as a whole to thin repeated keys, which takes gigabytes a task where splits are large.
+    With ``range_key``, one of the keys, rows are dealt out by its ranges: neighbouring values stay together.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    dealt = df.repartitionByRange(range_key) if range_key else df.repartition(*keys)
+    return dealt.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def newest_first(*payload: str) -> list[Column]:

@@ -13,7 +13,7 @@ def enrich_from_register(dispatch: DataFrame, generators: DataFrame) -> DataFram
 
     Unknown units keep their rows with NULL attributes.  The feed's own region and fuel
     win; only a NULL one takes the register's value.  The register (one row per unit) is
-    broadcast when its size allows, so the fact side is never shuffled for this join.
+    broadcast, so the fact side is never shuffled for this join.
     """
     reg = generators.select(
         "duid",
@@ -23,7 +23,7 @@ def enrich_from_register(dispatch: DataFrame, generators: DataFrame) -> DataFram
         F.col("region_id").alias("_reg_region_id"),
         F.col("fuel_type").alias("_reg_fuel_type"),
     )
-    joined = dispatch.join(reg, "duid", "left")
+    joined = dispatch.join(F.broadcast(reg), "duid", "left")
     return (
         joined.withColumn("region_id", F.coalesce("region_id", "_reg_region_id"))
         .withColumn("fuel_type", F.coalesce("fuel_type", "_reg_fuel_type"))
@@ -40,7 +40,8 @@ def enrich_as_of(dispatch: DataFrame, history: DataFrame) -> DataFrame:
     The interval end is read as market time; a version is valid on
     ``effective_from <= instant < effective_until`` (a NULL end is open).  The join is an
     equi-join on ``duid`` with a range condition: versions per unit are few, so the
-    condition filters a handful of candidates per row.
+    condition filters a handful of candidates per row.  The versions are broadcast, as a
+    unit with many rows would otherwise fill one task.
     """
     versions = history.select(
         F.col("duid").alias("_v_duid"),
@@ -59,7 +60,7 @@ def enrich_as_of(dispatch: DataFrame, history: DataFrame) -> DataFrame:
         & (versions["version_from"] <= facts["_instant"])
         & (versions["_v_until"].isNull() | (facts["_instant"] < versions["_v_until"]))
     )
-    joined = facts.join(versions, cond, "left")
+    joined = facts.join(F.broadcast(versions), cond, "left")
     return (
         joined.withColumn("region_id", F.coalesce("region_id", "_v_region_id"))
         .withColumn("fuel_type", F.coalesce("fuel_type", "_v_fuel_type"))

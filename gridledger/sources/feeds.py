@@ -66,7 +66,8 @@ def files_of_feed(feed_files: DataFrame, feed: str) -> DataFrame:
 
 def _with_manifest(rows: DataFrame, feed_files: DataFrame, feed: str) -> DataFrame:
     files = files_of_feed(feed_files, feed)
-    return rows.join(files, "file_id", "inner")
+    # One row per file: broadcast, so that the lines stay where they are.
+    return rows.join(F.broadcast(files), "file_id", "inner")
 
 
 def bronze_price_rows(batch: LandedBatch) -> DataFrame:
