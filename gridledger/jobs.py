@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridledger import config, schemas
 from gridledger.functions import interval_date
-from gridledger.plans import checks, corrections, energy, files, pipeline, prices, reports, units, withdrawals
+from gridledger.plans import checks, corrections, energy, files, pipeline, prices, reports, silver, units, withdrawals
 from gridledger.plans.layers import Layers
 from gridledger.session import new_run_root, use_market_session
 from gridledger.sources import feeds
@@ -60,13 +60,13 @@ def bronze_load_register(spark: SparkSession, folder: str) -> DataFrame:
 # Clean layer -----------------------------------------------------------------------------
 
 
-def _written(spark: SparkSession, frame: DataFrame, table: T.Table, root: str | None = None) -> DataFrame:
+def _written(spark: SparkSession, frame: DataFrame, table: T.Table, root: str | None = None, together: bool = False) -> DataFrame:
     """Write a layer table, under a fresh root unless one is given, and read it back; a row without its unit stops the write."""
     root = root or new_run_root(spark, "layer")
     if "duid" in frame.columns:
         frame = T.guard_not_null(frame, ["duid"], table.name)
     if table.partition:
-        T.overwrite_partitions(spark, frame, root, table)
+        T.overwrite_partitions(spark, frame, root, table, together=together)
     else:
         T.overwrite_table(frame, root, table)
     return T.read_table(spark, root, table).select(*frame.columns)
@@ -77,7 +77,7 @@ def silver_prices(spark: SparkSession, folder: str) -> DataFrame:
     lay = layers(spark, folder)
     root = new_run_root(spark, "layer")
     pipeline.store_rejects(spark, lay.bronze_prices, config.FEED_PRICES, lay.feed_files, root)
-    return _written(spark, lay.silver_prices, T.SILVER_PRICES, root)
+    return _written(spark, silver.silver_prices(lay.bronze_prices, lay.run_ts, by_day=True), T.SILVER_PRICES, root, together=True)
 
 
 def silver_dispatch(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,8 @@ def silver_dispatch(spark: SparkSession, folder: str) -> DataFrame:
     lay = layers(spark, folder)
     root = new_run_root(spark, "layer")
     pipeline.store_rejects(spark, lay.bronze_dispatch, config.FEED_DISPATCH, lay.feed_files, root)
-    return _written(spark, lay.silver_dispatch, T.SILVER_DISPATCH, root)
+    clean = silver.silver_dispatch(lay.bronze_dispatch, lay.silver_generators, lay.run_ts, by_day=True)
+    return _written(spark, clean, T.SILVER_DISPATCH, root, together=True)
 
 
 def silver_generators(spark: SparkSession, folder: str) -> DataFrame:

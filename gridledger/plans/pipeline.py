@@ -76,8 +76,8 @@ def reload_silver_days(spark: SparkSession, root: str, days: Iterable, run_ts: R
     days = [d for d in days if d is not None]
     if not days:
         return
-    prices = silver.silver_prices(T.read_accepted(spark, root, T.BRONZE_PRICES, days), run_ts)
-    T.overwrite_partitions(spark, prices, root, T.SILVER_PRICES, days)
+    prices = silver.silver_prices(T.read_accepted(spark, root, T.BRONZE_PRICES, days), run_ts, by_day=True)
+    T.overwrite_partitions(spark, prices, root, T.SILVER_PRICES, days, together=True)
     reload_dispatch_days(spark, root, days, run_ts)
 
 
@@ -87,9 +87,9 @@ def reload_dispatch_days(spark: SparkSession, root: str, days: Iterable, run_ts:
     if not days:
         return
     generators = T.read_table(spark, root, T.SILVER_GENERATORS)
-    dispatch = silver.silver_dispatch(T.read_accepted(spark, root, T.BRONZE_DISPATCH, days), generators, run_ts)
+    dispatch = silver.silver_dispatch(T.read_accepted(spark, root, T.BRONZE_DISPATCH, days), generators, run_ts, by_day=True)
     dispatch = T.guard_not_null(dispatch, ["duid"], T.SILVER_DISPATCH.name)
-    T.overwrite_partitions(spark, dispatch, root, T.SILVER_DISPATCH, days)
+    T.overwrite_partitions(spark, dispatch, root, T.SILVER_DISPATCH, days, together=True)
     index_unit_days(spark, T.read_table(spark, root, T.SILVER_DISPATCH, days), root, days)
 
 

@@ -21,16 +21,20 @@ def valid_prices(bronze_prices: DataFrame) -> DataFrame:
     return bronze_prices.where(price_reject_reason().isNull()).withColumn("region_id", canonical_code("region_id"))
 
 
-def silver_prices(bronze_prices: DataFrame, run_ts: RunTime) -> DataFrame:
-    """One clean row per (region, interval): the newest delivery of it wins."""
+def silver_prices(bronze_prices: DataFrame, run_ts: RunTime, by_day: bool = False) -> DataFrame:
+    """One clean row per (region, interval): the newest delivery of it wins.
+
+    ``by_day`` keeps days together, for writing; see :func:`deduplicated_dispatch`.
+    """
     deduped = keep_first(
-        valid_prices(bronze_prices),
-        ["region_id", "interval_datetime"],
+        valid_prices(bronze_prices).withColumn("interval_date", interval_date("interval_datetime")),
+        ["interval_date", "region_id", "interval_datetime"],
         newest_first("rrp", "total_demand_mw", "scheduled_generation_mw"),
+        "interval_datetime" if by_day else None,
     )
     return deduped.select(
         "interval_datetime",
-        interval_date("interval_datetime").alias("interval_date"),
+        "interval_date",
         "region_id",
         "rrp",
         "total_demand_mw",
@@ -50,14 +54,20 @@ def valid_dispatch(bronze_dispatch: DataFrame) -> DataFrame:
     )
 
 
-def deduplicated_dispatch(bronze_dispatch: DataFrame) -> DataFrame:
-    """One valid row per (unit, interval), before any register column is added."""
+def deduplicated_dispatch(bronze_dispatch: DataFrame, by_day: bool = False) -> DataFrame:
+    """One valid row per (unit, interval), before any register column is added.
+
+    With ``by_day``, each task holds the rows of neighbouring intervals, sorted by day: they can be
+    written to a table of days as they are, without a second shuffle.
+    """
     return keep_first(
-        valid_dispatch(bronze_dispatch),
-        ["duid", "interval_datetime"],
+        valid_dispatch(bronze_dispatch).withColumn("interval_date", interval_date("interval_datetime")),
+        ["interval_date", "duid", "interval_datetime"],
         newest_first("dispatch_mw", "availability_mw", "region_id", "fuel_type"),
+        "interval_datetime" if by_day else None,
     ).select(
         "interval_datetime",
+        "interval_date",
         "duid",
         "region_id",
         "dispatch_mw",
@@ -67,12 +77,15 @@ def deduplicated_dispatch(bronze_dispatch: DataFrame) -> DataFrame:
     )
 
 
-def silver_dispatch(bronze_dispatch: DataFrame, generators: DataFrame, run_ts: RunTime) -> DataFrame:
-    """Clean dispatch: deduplicated, enriched from the current register, with interval energy."""
-    enriched = enrich_from_register(deduplicated_dispatch(bronze_dispatch), generators)
+def silver_dispatch(bronze_dispatch: DataFrame, generators: DataFrame, run_ts: RunTime, by_day: bool = False) -> DataFrame:
+    """Clean dispatch: deduplicated, enriched from the current register, with interval energy.
+
+    ``by_day`` keeps days together, for writing; see :func:`deduplicated_dispatch`.
+    """
+    enriched = enrich_from_register(deduplicated_dispatch(bronze_dispatch, by_day), generators)
     return enriched.select(
         "interval_datetime",
-        interval_date("interval_datetime").alias("interval_date"),
+        "interval_date",
         "duid",
         "region_id",
         "dispatch_mw",

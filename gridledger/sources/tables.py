@@ -121,7 +121,7 @@ def read_accepted(spark: SparkSession, root: str, table: Table, partitions: Iter
     """Rows of a raw table without those of files that the quality gate holds back."""
     rows = read_table(spark, root, table, partitions)
     held = read_table(spark, root, HELD_FILES).select(F.col("file_path").alias("source_file_path"))
-    return rows if held.isEmpty() else rows.join(held, "source_file_path", "left_anti").select(*rows.columns)
+    return rows if held.isEmpty() else rows.join(F.broadcast(held), "source_file_path", "left_anti").select(*rows.columns)
 
 
 def _observed(counter: Observation, empty: dict) -> dict:
@@ -160,7 +160,8 @@ def append_new_files(spark: SparkSession, df: DataFrame, root: str, table: Table
     Files that were withdrawn stay out.  Rewrites of the table that were cut short are finished first.
 
     The days that the incoming rows fall on are collected, one value per day, so the check reads
-    one column of those day folders alone.  Returns the number of rows added.
+    one column of those day folders alone.  The paths found are broadcast, one per file, so the incoming
+    rows are shuffled once, to be written by day.  Returns the number of rows added.
     """
     finish_rewrites(spark, root, table)
     incoming = _conform(df, table)
@@ -168,7 +169,7 @@ def append_new_files(spark: SparkSession, df: DataFrame, root: str, table: Table
     existing = read_table(spark, root, table, days)
     withdrawn = read_table(spark, root, WITHDRAWN_FILES).select("file_path")
     loaded = existing.select("source_file_path").union(withdrawn).distinct()
-    fresh = incoming.join(loaded, "source_file_path", "left_anti").select(*schemas.names(table.schema))
+    fresh = incoming.join(F.broadcast(loaded), "source_file_path", "left_anti").select(*schemas.names(table.schema))
     counter = Observation()
     fresh = fresh.observe(counter, F.count(F.lit(1)).alias("rows"))
     writer = _writer(fresh, table).mode("append")
@@ -192,11 +193,13 @@ def overwrite_partitions(
     table: Table,
     partitions: Iterable | None = None,
     pieces: Column | None = None,
+    together: bool = False,
 ) -> int:
     """Replace the partitions present in ``df``; also clear requested ``partitions`` it lacks.
 
     Partitions neither present nor requested keep their files byte for byte.  With ``pieces``, a
-    partition gets at most one file for each value of it.  Returns the number of rows written.
+    partition gets at most one file for each value of it.  ``together`` says that each task of ``df`` holds
+    rows of few partitions already, so they are written without a shuffle.  Returns the number of rows written.
     """
     counter = Observation()
     dealt = df if pieces is None else df.repartition(table.partition, pieces)
@@ -205,7 +208,7 @@ def overwrite_partitions(
         F.count(F.lit(1)).alias("rows"),
         F.collect_set(F.coalesce(F.col(table.partition).cast("string"), F.lit(NULL_PARTITION))).alias("written"),
     )
-    writer = out.write if pieces is not None else _writer(out, table)
+    writer = out.write if pieces is not None or together else _writer(out, table)
     (
         writer.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
