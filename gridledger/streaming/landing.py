@@ -90,7 +90,11 @@ def read_files(
     A file already moved is read from ``archive``; one without a folder has no lines.
     """
     places = [[file_folder(top, table, i) for top in (landing, archive) if top] for i in file_ids]
-    paths = [next((p for p in options if exists(spark, p)), None) for options in places]
+    # Looked up once: a batch can hold thousands of files.
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    systems = {top: _storage(spark, top)[1] for top in (landing, archive) if top}
+    stored = [zip(options, systems.values()) for options in places]
+    paths = [next((p for p, system in options if system.exists(path_of(p))), None) for options in stored]
     schema = split_schema(table)
     if not any(paths):
         return spark.createDataFrame([], schema)
@@ -99,14 +103,19 @@ def read_files(
 
 def archive_files(spark: SparkSession, landing: str, archive: str, files: DataFrame) -> None:
     """Move the folders of landed files into ``archive``, on the same storage; moved ones are skipped."""
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    _, system = _storage(spark, landing)
+    made = set()
     for row in files.select("feed", "file_id").collect():
         if row["feed"] in FEED_TABLES:
             table = FEED_TABLES[row["feed"]]
-            source, system = _storage(spark, file_folder(landing, table, row["file_id"]))
-            target, _ = _storage(spark, file_folder(archive, table, row["file_id"]))
+            source = path_of(file_folder(landing, table, row["file_id"]))
+            target = file_folder(archive, table, row["file_id"])
             if system.exists(source):
-                system.mkdirs(target.getParent())
-                if not system.rename(source, target):
+                if table not in made:
+                    system.mkdirs(path_of(feed_folder(archive, table)))
+                    made.add(table)
+                if not system.rename(source, path_of(target)):
                     raise OSError(f"could not move {source} to {target}")
 
 
