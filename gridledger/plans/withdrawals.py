@@ -42,7 +42,7 @@ def withdraw_dispatch_files(spark: SparkSession, root: str, files: DataFrame, ru
     pending = files.join(done, "file_path", "left_anti").select(*T.WITHDRAWN_FILES.schema.names)
     if pending.isEmpty():
         return
-    paths = pending.select(F.col("file_path").alias("source_file_path"))
+    paths = F.broadcast(pending.select(F.col("file_path").alias("source_file_path")))
     raw = T.read_table(spark, root, T.BRONZE_DISPATCH)
     T.append_new_files(spark, raw.join(paths, "source_file_path", "left_semi"), root, T.WITHDRAWN_DISPATCH)
     moved = T.read_table(spark, root, T.WITHDRAWN_DISPATCH).join(paths, "source_file_path", "left_semi")
