@@ -48,7 +48,7 @@ def feed_rejects(bronze: DataFrame, feed: str, feed_files: DataFrame) -> DataFra
         config.FEED_REGISTER: lambda: _rejects(bronze, register_reject_reason(), "duid", False),
     }[feed]()
     files = feed_files.select("file_id", "feed", F.col("file_path").alias("source_file_path"))
-    return rejects.join(files, "source_file_path", "inner").select(*schemas.names(schemas.QUARANTINE))
+    return rejects.join(F.broadcast(files), "source_file_path", "inner").select(*schemas.names(schemas.QUARANTINE))
 
 
 def quarantine_rows(

@@ -52,8 +52,8 @@ def repair_raw_loads(spark: SparkSession, batch: LandedBatch, root: str, run_ts:
 
 
 def _load_again(spark: SparkSession, batch: LandedBatch, root: str, run_ts: RunTime, damaged: list[Row]) -> None:
-    paths = spark.createDataFrame([(r.source_file_path,) for r in damaged], "source_file_path string")
-    ids = spark.createDataFrame([(r.file_id,) for r in damaged], "file_id bigint")
+    paths = F.broadcast(spark.createDataFrame([(r.source_file_path,) for r in damaged], "source_file_path string"))
+    ids = F.broadcast(spark.createDataFrame([(r.file_id,) for r in damaged], "file_id bigint"))
     again = bronze_dispatch_rows(LandedBatch(batch.feed_files.join(ids, "file_id", "left_semi"), batch.dispatch_feed, batch.price_feed, batch.register_feed))
     again = again.select(*T.BRONZE_DISPATCH.schema.names)
     stored = T.read_table(spark, root, T.BRONZE_DISPATCH)
