@@ -4,12 +4,17 @@ Layout (written by the landing system, read-only to this library)::
 
     <landing>/feed_files/*.parquet                  the manifest, one row per landed file
     <landing>/<feed table>/file=<file_id>/*.parquet  the split lines of that file
+    <landing>/<feed table>/bundle=<name>/*.parquet   the split lines of many files that landed together
 
 The feed tables are ``price_feed``, ``dispatch_feed`` and ``register_feed`` with the same
 columns as a split landing (``file_id``, the CSV columns, ``bad_record``).  The landing
 system writes a file's lines first and its manifest row last, so a manifest row always
 names lines that are complete.  An archive has the same layout, without the manifest.
 
+A folder per file is costly where thousands land at a time: creating and opening them takes longer than
+reading their lines.  Such files can share a bundle, which their manifest rows name in the column ``bundle``.
+The rows of a bundle lie in one part of the manifest, so that a micro-batch has all of its files.
+
 Streams follow the manifest alone and then read whole files: lines that land before their
 manifest row wait for it.  The checkpoint records which manifest parts were processed.
 """
@@ -19,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,6 +34,9 @@ from gridledger.sources.feeds import LandedBatch
 
 MANIFEST = "feed_files"
 
+# The manifest as it lands: a file with a folder of its own has no bundle.
+LANDED_MANIFEST = T.StructType([*schemas.FEED_FILES.fields, T.StructField("bundle", T.StringType(), True)])
+
 # Manifest parts per micro-batch unless a job asks otherwise, so a restart over a large
 # backlog proceeds in bounded batches.
 DEFAULT_MAX_FILES = 1000
@@ -66,6 +75,23 @@ def file_folder(landing: str, table: str, file_id: int) -> str:
     return f"{landing}/{table}/file={file_id}"
 
 
+def bundle_folder(landing: str, table: str, bundle: str) -> str:
+    return f"{landing}/{table}/bundle={bundle}"
+
+
+def _folders(files: DataFrame, top: str) -> dict[str, list[str]]:
+    """Per feed table, the folders under ``top`` for the lines of manifest rows, each once."""
+    bundle = F.col("bundle") if "bundle" in files.columns else F.lit(None).cast("string")
+    own = F.when(bundle.isNull(), F.col("file_id"))
+    folders = {table: [] for table in FEED_TABLES.values()}
+    for row in files.select("feed", own.alias("file_id"), bundle.alias("bundle")).distinct().collect():
+        if row["feed"] in FEED_TABLES:
+            table = FEED_TABLES[row["feed"]]
+            folder = file_folder(top, table, row["file_id"]) if row["bundle"] is None else bundle_folder(top, table, row["bundle"])
+            folders[table].append(folder)
+    return folders
+
+
 def read_manifest(spark: SparkSession, landing: str) -> DataFrame:
     """The manifest as landed so far (listed afresh on every call)."""
     return spark.read.schema(schemas.FEED_FILES).parquet(manifest_folder(landing))
@@ -89,7 +115,12 @@ def read_files(
 
     A file already moved is read from ``archive``; one without a folder has no lines.
     """
-    places = [[file_folder(top, table, i) for top in (landing, archive) if top] for i in file_ids]
+    return _read_folders(spark, table, [file_folder(landing, table, i) for i in file_ids], landing, archive)
+
+
+def _read_folders(spark: SparkSession, table: str, folders: list[str], landing: str, archive: str | None) -> DataFrame:
+    """Split lines in folders of the landing area, or where ``archive`` has them by now."""
+    places = [[top + folder.removeprefix(landing) for top in (landing, archive) if top] for folder in folders]
     # Looked up once: a batch can hold thousands of files.
     path_of = spark._jvm.org.apache.hadoop.fs.Path
     systems = {top: _storage(spark, top)[1] for top in (landing, archive) if top}
@@ -105,23 +136,18 @@ def archive_files(spark: SparkSession, landing: str, archive: str, files: DataFr
     """Move the folders of landed files into ``archive``, on the same storage; moved ones are skipped."""
     path_of = spark._jvm.org.apache.hadoop.fs.Path
     _, system = _storage(spark, landing)
-    made = set()
-    for row in files.select("feed", "file_id").collect():
-        if row["feed"] in FEED_TABLES:
-            table = FEED_TABLES[row["feed"]]
-            source = path_of(file_folder(landing, table, row["file_id"]))
-            target = file_folder(archive, table, row["file_id"])
-            if system.exists(source):
-                if table not in made:
-                    system.mkdirs(path_of(feed_folder(archive, table)))
-                    made.add(table)
-                if not system.rename(source, path_of(target)):
-                    raise OSError(f"could not move {source} to {target}")
+    for table, folders in _folders(files, landing).items():
+        waiting = [folder for folder in folders if system.exists(path_of(folder))]
+        if waiting:
+            system.mkdirs(path_of(feed_folder(archive, table)))
+        for source in waiting:
+            if not system.rename(path_of(source), path_of(archive + source.removeprefix(landing))):
+                raise OSError(f"could not move {source} to {archive}")
 
 
 def stream_manifest(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """New manifest rows as a stream; each micro-batch is a set of newly landed files."""
-    reader = spark.readStream.schema(schemas.FEED_FILES).option("maxFilesPerTrigger", max_files or DEFAULT_MAX_FILES)
+    reader = spark.readStream.schema(LANDED_MANIFEST).option("maxFilesPerTrigger", max_files or DEFAULT_MAX_FILES)
     return reader.parquet(manifest_folder(landing))
 
 
@@ -155,17 +181,7 @@ def follow_manifest(
 def batch_of_files(spark: SparkSession, landing: str, files: DataFrame, archive: str | None = None) -> LandedBatch:
     """A landed batch of the manifest rows ``files`` and their split lines.
 
-    Only file ids travel to the driver (one per landed file in the micro-batch); the
-    lines are read from those files' folders by the executors.
+    Only the names of their folders travel to the driver; the lines are read by the executors.
     """
-    files = files.select(*schemas.names(schemas.FEED_FILES))
-    ids = {feed: [] for feed in FEED_TABLES}
-    for row in files.select("feed", "file_id").collect():
-        if row["feed"] in ids:
-            ids[row["feed"]].append(row["file_id"])
-    return LandedBatch(
-        feed_files=files,
-        price_feed=read_files(spark, landing, "price_feed", ids[config.FEED_PRICES], archive),
-        dispatch_feed=read_files(spark, landing, "dispatch_feed", ids[config.FEED_DISPATCH], archive),
-        register_feed=read_files(spark, landing, "register_feed", ids[config.FEED_REGISTER], archive),
-    )
+    lines = {table: _read_folders(spark, table, folders, landing, archive) for table, folders in _folders(files, landing).items()}
+    return LandedBatch(feed_files=files.select(*schemas.names(schemas.FEED_FILES)), **lines)

@@ -176,3 +176,17 @@ def test_refresh_survives_a_crash_after_the_register_write(spark, area, monkeypa
     handler(_manifest(spark, 5), 1)
     stored = T.read_table(spark, area["root"], T.SILVER_DISPATCH).select("duid", "station_name", "region_id")
     assert sorted(map(tuple, stored.collect())) == [("UNIT1", "Ridge Wind", "NSW1"), ("UNIT2", "Flat Solar", "VIC1")]
+
+
+def test_files_that_share_a_bundle_load_and_move_together(spark, area):
+    for table, rows in (("price_feed", PRICES), ("dispatch_feed", DISPATCH), ("register_feed", REGISTER)):
+        spark.createDataFrame(rows, L.split_schema(table)).write.parquet(L.bundle_folder(area["landing"], table, "a"))
+    files = spark.createDataFrame(FILES, schemas.FEED_FILES).withColumn("bundle", F.lit("a"))
+    files.coalesce(1).write.parquet(L.manifest_folder(area["landing"]))
+    for _ in range(2):
+        got = ingest.ingest_and_archive(spark, area["landing"], area["root"], area["checkpoint"], area["archive"])
+        expected = _lines_per_file()
+        assert {r["file_id"]: (r["rows_loaded"], r["archived_rows"]) for r in got.collect()} == {i: (n, n) for i, n in expected.items()}
+    assert not L.exists(spark, L.bundle_folder(area["landing"], "price_feed", "a"))
+    # A batch that is replayed after its files were moved finds them in the archive.
+    assert L.batch_of_files(spark, area["landing"], files, area["archive"]).price_feed.count() == len(PRICES)
