@@ -8,14 +8,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: Partitions that one task writes side by side.  Spark sorts the rows of a task that meets more.
+OPEN_PARTITIONS = 100
+
+
 def use_market_session(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC.
+    """Pin the session to UTC, and let tasks write several days at once.
 
     Market wall-clock times are stored as ``timestamp_ntz`` and never shifted; audit times
     (file arrival, validity, run time) are instants.  A UTC session makes their text form,
     day boundaries and casts independent of the machine's zone.
+
+    By default a task sorts all its rows by day before it writes them, which takes gigabytes where
+    input splits are large.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", str(OPEN_PARTITIONS))
     return spark
 
 

@@ -26,6 +26,9 @@ from gridledger import schemas
 #: Spark's folder name for rows whose partition column is NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+#: Raw rows that a load may have to be gathered by day before it is written: some 64 MB when shuffled.
+GATHERED_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Table:
@@ -160,19 +163,22 @@ def append_new_files(spark: SparkSession, df: DataFrame, root: str, table: Table
     Files that were withdrawn stay out.  Rewrites of the table that were cut short are finished first.
 
     The days that the incoming rows fall on are collected, one value per day, so the check reads
-    one column of those day folders alone.  The paths found are broadcast, one per file, so the incoming
-    rows are shuffled once, to be written by day.  Returns the number of rows added.
+    one column of those day folders alone.  The paths found are broadcast, one per file.  A small load is
+    gathered by day, to leave few files.  In a large one each task writes its rows to their days as it reads
+    them, without a shuffle or a sort (see :func:`gridledger.session.use_market_session`).  Returns the
+    number of rows added.
     """
     finish_rewrites(spark, root, table)
     incoming = _conform(df, table)
-    days = [r[0] for r in incoming.select(table.partition).distinct().collect()] if table.partition else None
-    existing = read_table(spark, root, table, days)
+    counts = incoming.groupBy(table.partition).count().collect() if table.partition else None
+    existing = read_table(spark, root, table, None if counts is None else [r[0] for r in counts])
     withdrawn = read_table(spark, root, WITHDRAWN_FILES).select("file_path")
     loaded = existing.select("source_file_path").union(withdrawn).distinct()
     fresh = incoming.join(F.broadcast(loaded), "source_file_path", "left_anti").select(*schemas.names(table.schema))
     counter = Observation()
     fresh = fresh.observe(counter, F.count(F.lit(1)).alias("rows"))
-    writer = _writer(fresh, table).mode("append")
+    large = counts is not None and sum(r["count"] for r in counts) > GATHERED_ROWS
+    writer = (fresh.write if large else _writer(fresh, table)).mode("append")
     if table.partition:
         writer = writer.partitionBy(table.partition)
     writer.parquet(table_path(root, table))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from gridledger import schemas
 from gridledger.operators.dedup import keep_first
 from gridledger.operators.enrich import enrich_from_register
+from gridledger.session import use_market_session
 from gridledger.sources import feeds
+from gridledger.sources import tables as T
 from gridledger.streaming import landing as L
 
 
@@ -36,6 +38,20 @@ def test_rows_are_sorted_after_they_are_dealt_out(spark, range_key):
     assert {(r.unit, r.t): r.id for r in kept.collect()} == {(i % 3, i % 5): i for i in range(45, 60)}
 
 
+@pytest.mark.parametrize("gathered, files", [(40, 1), (39, 4)])
+def test_large_raw_loads_are_written_without_a_shuffle(spark, tmp_path, monkeypatch, gathered, files):
+    use_market_session(spark)
+    monkeypatch.setattr(T, "GATHERED_ROWS", gathered)
+    columns = {f.name: F.lit(None).cast(f.dataType) for f in T.BRONZE_DISPATCH.schema.fields}
+    columns["source_file_path"] = F.concat(F.lit("landed/"), F.col("id").cast("string"))
+    columns["interval_date"] = F.date_add(F.lit("2024-08-01").cast("date"), (F.col("id") % 2).cast("int"))
+    rows = spark.range(0, 40, 1, 4).select(*[value.alias(name) for name, value in columns.items()])
+    assert T.append_new_files(spark, rows, str(tmp_path), T.BRONZE_DISPATCH) == 40
+    # A shuffle by day gathers each day in one file; without it, each of the four tasks writes its own.
+    assert [(r.row_count, r.files) for r in T.partition_files(spark, str(tmp_path), T.BRONZE_DISPATCH).collect()] == [(20, files)] * 2
+    assert T.append_new_files(spark, rows, str(tmp_path), T.BRONZE_DISPATCH) == 0
+
+
 def test_large_manifests_and_registers_leave_the_lines_in_place(spark, no_automatic_broadcast):
     files = spark.createDataFrame([], schemas.FEED_FILES)
     empty = {table: spark.createDataFrame([], L.split_schema(table)) for table in L.FEED_TABLES.values()}
