@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,16 +52,21 @@ def row_counts_by_day(
     )
 
 
-def _duplicates(df: DataFrame, feed: str, key_1: str, key_2, payload: list[str]) -> DataFrame:
+def _duplicates(df: DataFrame, feed: str, key_1: str, key_2: str, text: Column, payload: list[str]) -> DataFrame:
+    """Keys of ``df`` with several rows; ``text`` is the form in which ``key_2`` is reported.
+
+    Each distinct count copies its input rows, so the many rows whose key is seen once are dropped before.
+    """
+    rows = df.select(*dict.fromkeys([key_1, key_2, "file_id", *payload])).repartition(key_1, key_2)
+    repeated = rows.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(key_1, key_2))).where("_copies > 1")
     return (
-        df.groupBy(F.col(key_1).alias("key_1"), key_2.alias("key_2"))
+        repeated.groupBy(F.col(key_1).alias("key_1"), F.col(key_2))
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("file_id").alias("files"),
             F.count_distinct(F.struct(*payload)).alias("distinct_values"),
         )
-        .where(F.col("copies") > 1)
-        .select(F.lit(feed).alias("feed"), "key_1", "key_2", "copies", "files", "distinct_values")
+        .select(F.lit(feed).alias("feed"), "key_1", text.alias("key_2"), "copies", "files", "distinct_values")
     )
 
 
@@ -69,18 +74,18 @@ def duplicate_keys(raw_prices: DataFrame, raw_dispatch: DataFrame, raw_register:
     """Keys seen more than once among valid rows, before deduplication (never blocks a load)."""
     text_ts = F.date_format("interval_datetime", "yyyy-MM-dd HH:mm:ss")
     prices = _duplicates(
-        valid_prices(raw_prices), config.FEED_PRICES, "region_id", text_ts,
+        valid_prices(raw_prices), config.FEED_PRICES, "region_id", "interval_datetime", text_ts,
         ["rrp", "total_demand_mw", "scheduled_generation_mw"],
     )
     dispatch = _duplicates(
-        valid_dispatch(raw_dispatch), config.FEED_DISPATCH, "duid", text_ts,
+        valid_dispatch(raw_dispatch), config.FEED_DISPATCH, "duid", "interval_datetime", text_ts,
         ["region_id", "dispatch_mw", "availability_mw", "fuel_type"],
     )
     register_rows = raw_register.where(F.col("_corrupt_record").isNull() & ~is_blank("duid")).withColumn(
         "duid", canonical_code("duid")
     )
     register = _duplicates(
-        register_rows, config.FEED_REGISTER, "duid", F.col("file_id").cast("string"), list(ATTRIBUTES)
+        register_rows, config.FEED_REGISTER, "duid", "file_id", F.col("file_id").cast("string"), list(ATTRIBUTES)
     )
     return prices.unionByName(dispatch).unionByName(register)
 

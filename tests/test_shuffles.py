@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridledger import schemas
 from gridledger.operators.dedup import keep_first
 from gridledger.operators.enrich import enrich_from_register
+from gridledger.plans.checks import duplicate_keys
 from gridledger.session import use_market_session
 from gridledger.sources import feeds
 from gridledger.sources import tables as T
@@ -52,6 +53,14 @@ def test_large_raw_loads_are_written_without_a_shuffle(spark, tmp_path, monkeypa
     assert T.append_new_files(spark, rows, str(tmp_path), T.BRONZE_DISPATCH) == 0
 
 
+def test_keys_seen_once_are_dropped_before_distinct_counts(spark):
+    raw = [schemas.BRONZE_PRICES, schemas.BRONZE_DISPATCH, schemas.BRONZE_REGISTER]
+    found = duplicate_keys(*[spark.createDataFrame([], schema).withColumn("file_id", F.lit(1)) for schema in raw])
+    # A distinct count copies its rows in an Expand step; the first steps of a plan come last.
+    assert len(steps(found, "Window")) == 3
+    assert all(any(window > expand for window in steps(found, "Window")) for expand in steps(found, "Expand"))
+
+
 def test_large_manifests_and_registers_leave_the_lines_in_place(spark, no_automatic_broadcast):
     files = spark.createDataFrame([], schemas.FEED_FILES)
     empty = {table: spark.createDataFrame([], L.split_schema(table)) for table in L.FEED_TABLES.values()}
