@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridledger import schemas
 from gridledger.functions import canonical_code, interval_date, mw_to_mwh
-from gridledger.operators.dedup import keep_first, newest_first
+from gridledger.operators.dedup import keep_newest
 from gridledger.operators.enrich import enrich_from_register
 from gridledger.operators.history import register_snapshots, unit_versions
 from gridledger.operators.validation import dispatch_reject_reason, price_reject_reason
@@ -26,10 +26,13 @@ def silver_prices(bronze_prices: DataFrame, run_ts: RunTime, by_day: bool = Fals
 
     ``by_day`` keeps days together, for writing; see :func:`deduplicated_dispatch`.
     """
-    deduped = keep_first(
-        valid_prices(bronze_prices).withColumn("interval_date", interval_date("interval_datetime")),
+    columns = ["rrp", "total_demand_mw", "scheduled_generation_mw"]
+    valid = valid_prices(bronze_prices).withColumn("interval_date", interval_date("interval_datetime"))
+    deduped = keep_newest(
+        valid.select("interval_date", "region_id", "interval_datetime", *columns, *LINEAGE),
+        bronze_prices,
         ["interval_date", "region_id", "interval_datetime"],
-        newest_first("rrp", "total_demand_mw", "scheduled_generation_mw"),
+        columns,
         "interval_datetime" if by_day else None,
     )
     return deduped.select(
@@ -60,10 +63,13 @@ def deduplicated_dispatch(bronze_dispatch: DataFrame, by_day: bool = False) -> D
     With ``by_day``, each task holds the rows of neighbouring intervals, sorted by day: they can be
     written to a table of days as they are, without a second shuffle.
     """
-    return keep_first(
-        valid_dispatch(bronze_dispatch).withColumn("interval_date", interval_date("interval_datetime")),
+    columns = ["dispatch_mw", "availability_mw", "region_id", "fuel_type"]
+    valid = valid_dispatch(bronze_dispatch).withColumn("interval_date", interval_date("interval_datetime"))
+    return keep_newest(
+        valid.select("interval_date", "duid", "interval_datetime", *columns, *LINEAGE),
+        bronze_dispatch,
         ["interval_date", "duid", "interval_datetime"],
-        newest_first("dispatch_mw", "availability_mw", "region_id", "fuel_type"),
+        columns,
         "interval_datetime" if by_day else None,
     ).select(
         "interval_datetime",

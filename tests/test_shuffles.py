@@ -7,6 +7,7 @@ from gridledger import schemas
 from gridledger.operators.dedup import keep_first
 from gridledger.operators.enrich import enrich_from_register
 from gridledger.plans.checks import duplicate_keys
+from gridledger.plans.silver import deduplicated_dispatch
 from gridledger.session import use_market_session
 from gridledger.sources import feeds
 from gridledger.sources import tables as T
@@ -39,6 +40,19 @@ def test_rows_are_sorted_after_they_are_dealt_out(spark, range_key):
     assert {(r.unit, r.t): r.id for r in kept.collect()} == {(i % 3, i % 5): i for i in range(45, 60)}
 
 
+def test_rows_are_dealt_out_without_the_names_of_their_files(spark):
+    files = [(1, "a", "x"), (1, "b", None), (1, "b", "x"), (1, None, "z"), (None, "c", "z")]
+    rows = [("2024-08-01 00:05:00", "U1", "NSW1", float(i), None, "wind", *file) for i, file in enumerate(files)]
+    raw = spark.createDataFrame(rows, "t string, duid string, region_id string, dispatch_mw double, availability_mw double, fuel_type string, s long, source_file_name string, source_file_path string")
+    raw = raw.select(F.col("t").cast("timestamp_ntz").alias("interval_datetime"), *raw.columns[1:6], F.timestamp_seconds("s").alias("ingestion_timestamp"), "source_file_name", "source_file_path", F.lit(None).cast("string").alias("_corrupt_record"))
+    clean = deduplicated_dispatch(raw)
+    sorts = [line for line in plan(clean) if "Sort [" in line and "duid" in line]
+    assert sorts and not any("source_file" in line for line in sorts)
+    for left, winner in ((5, 2), (2, 1), (1, 0)):
+        row = deduplicated_dispatch(raw.where(F.col("dispatch_mw") < left)).first() if left < 5 else clean.first()
+        assert (row.dispatch_mw, row.source_file_name, row.source_file_path) == (winner, *files[winner][1:])
+
+
 @pytest.mark.parametrize("gathered, files", [(40, 1), (39, 4)])
 def test_large_raw_loads_are_written_without_a_shuffle(spark, tmp_path, monkeypatch, gathered, files):
     use_market_session(spark)
