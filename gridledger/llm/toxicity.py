@@ -90,22 +90,19 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.array(totals, float)))
 
 
-def _telling(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Hashes of the features whose share of toxic documents stands out most."""
+def _counted(rows: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct features of some documents, and how many documents and toxic ones have each."""
     if not len(rows):
-        return np.zeros(0, np.uint64)
-    every, toxic = np.concatenate(rows), np.repeat(labels > 0, [len(r) for r in rows])
-    share, found = labels.mean(), []
-    # A sixteenth of all hashes at a time, which keeps the driver's memory low.
-    for part in range(16):
-        own = every >> np.uint64(60) == part
-        hashes, which, seen = np.unique(every[own], return_inverse=True, return_counts=True)
-        hits = np.bincount(which, toxic[own], len(hashes))
-        strength = np.abs(hits - share * seen) / np.sqrt(seen * share * (1 - share) + 1e-9)
-        good = (seen >= LEAST_DOCUMENTS) & (hashes > 0) & (strength > 3)
-        found.append((hashes[good], strength[good]))
-    hashes, strength = (np.concatenate(x) for x in zip(*found))
-    return np.sort(hashes[np.argsort(-strength, kind="stable")[:FEATURES]])
+        return np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0)
+    hashes, which, seen = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
+    return hashes, seen, np.bincount(which, np.repeat(toxic, [len(r) for r in rows]), len(hashes))
+
+
+def _telling(hashes: np.ndarray, seen: np.ndarray, hits: np.ndarray, share: float) -> np.ndarray:
+    """Those of the sorted features whose share of toxic documents stands out most from that of all."""
+    strength = np.abs(hits - share * seen) / np.sqrt(seen * share * (1 - share) + 1e-9)
+    good = (seen >= LEAST_DOCUMENTS) & (hashes > 0) & (strength > 3)
+    return np.sort(hashes[good][np.argsort(-strength[good], kind="stable")[:FEATURES]])
 
 
 def fit_toxic(rows: list[np.ndarray], labels: np.ndarray, places: np.ndarray, others: list[np.ndarray]) -> ToxicityModel:
@@ -118,7 +115,7 @@ def fit_toxic(rows: list[np.ndarray], labels: np.ndarray, places: np.ndarray, ot
     model = ToxicityModel(float(np.log(share / (1 - share))), np.zeros(0, np.uint64), np.zeros(0, np.float32))
     if len(np.unique(labels)) < 2:
         return model
-    model.hashes = _telling(rows, labels)
+    model.hashes = _telling(*_counted(rows, labels > 0), labels.mean())
     values = model.design(rows)
     change = values[places] - model.design(others)
     weights, speed, base, drift = np.zeros(values.shape[1], np.float32), 0.0, model.base, 0.0
@@ -139,20 +136,42 @@ def fit_toxic(rows: list[np.ndarray], labels: np.ndarray, places: np.ndarray, ot
     return model
 
 
+def _telling_features(sample: DataFrame) -> np.ndarray:
+    """The features that a model of the (text, label) rows of `sample` uses, counted by the executors."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, seen, hits = _counted(list(features(batch.column("text"))), batch.column("label").to_numpy() > 0)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(seen), pa.array(hits.astype(np.int64))], ["feature", "seen", "hits"])
+
+    rows, toxic = sample.agg(F.count("*"), F.sum("label")).first()
+    counts = sample.mapInArrow(count, "feature long, seen long, hits long").groupBy("feature").agg(F.sum("seen").alias("seen"), F.sum("hits").alias("hits"))
+    table = counts.where(F.col("seen") >= LEAST_DOCUMENTS).toArrow()
+    hashes, seen, hits = (table[c].to_numpy() for c in ("feature", "seen", "hits"))
+    order = np.argsort(hashes.view(np.uint64))
+    return _telling(hashes.view(np.uint64)[order], seen[order], hits[order], np.float32(toxic or 0) / np.float32(max(1, rows)))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, parts: int = 4, held_out: int = 2, rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fit the model on up to `rows` labelled documents; those with crc32(doc_id) mod `parts` = `held_out` are never used."""
+    """Fit the model on up to `rows` labelled documents; those with crc32(doc_id) mod `parts` = `held_out` are never used.
+
+    Only the features that the model uses reach the driver, which keeps its memory low.
+    """
     V.use_small_batches(docs.sparkSession)
+    sample = training_sample(docs, labels, "toxic", parts, held_out, rows).select(F.col("text").cast("binary"), "label")
+    telling = _telling_features(sample)
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         swaps = _swaps()
+
+        def used(texts: pa.Array) -> Iterator[bytes]:
+            return (np.intersect1d(own, telling, assume_unique=True).tobytes() for own in features(texts))
+
         for batch in batches:
             texts = batch.column("text")
             copies = [swapped(t or b"", swaps) for t in texts.to_pylist()]
-            own = [f.tobytes() for f in features(texts)]
-            other = [f.tobytes() if c is not None else None for c, f in zip(copies, features(pa.array([c or b"" for c in copies], pa.binary())))]
-            yield pa.RecordBatch.from_arrays([pa.array(own, pa.binary()), pa.array(other, pa.binary()), batch.column("label")], ["own", "other", "label"])
+            other = [f if c is not None else None for c, f in zip(copies, used(pa.array([c or b"" for c in copies], pa.binary())))]
+            yield pa.RecordBatch.from_arrays([pa.array(used(texts), pa.binary()), pa.array(other, pa.binary()), batch.column("label")], ["own", "other", "label"])
 
-    sample = training_sample(docs, labels, "toxic", parts, held_out, rows).select(F.col("text").cast("binary"), "label")
     table = sample.mapInArrow(prepare, "own binary, other binary, label int").toArrow()
     own = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["own"]]
     other = table["other"].to_pylist()

@@ -43,6 +43,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert len(found) == len(texts) and np.mean([r.predicted == int(r.doc_id % 4 == 0) for r in held]) > 0.95
 
 
+def test_only_telling_features_reach_the_driver(spark, monkeypatch):
+    # The insults are made up for the test.
+    texts = [f"{prose(i, 40)} {'grumblewort' if i % 4 == 0 else 'pleasant'}" for i in range(200)]
+    fit, given = toxicity.fit_toxic, []
+    monkeypatch.setattr(toxicity, "FEATURES", 3)
+    monkeypatch.setattr(toxicity, "fit_toxic", lambda rows, *others: given.extend(rows) or fit(rows, *others))
+    model = toxicity.fit_toxicity(documents(spark, texts), _labels(spark, [(i, 1, int(i % 4 == 0)) for i in range(200)]))
+    assert len(model.hashes) == 3 and len(given) > 100
+    assert {int(x) for row in given for x in row} == {int(x) for x in model.hashes}
+
+
 def test_group_names_alone_hardly_count(monkeypatch):
     """One group is named in most toxic texts of the sample; neutral mentions must not suffer."""
     texts, labels = [], []
